@@ -16,8 +16,10 @@ from groveprep.functions.timestamps import (
     bin_start,
     calendar_parts,
     cutoff_instant,
+    epoch_micros,
     epoch_seconds,
     floor_to_step,
+    from_epoch_micros,
     from_epoch_seconds,
     interval_seconds,
     parse_mixed_timestamps,
@@ -29,7 +31,7 @@ from groveprep.functions.timestamps import (
 __all__ = [
     "ORCHARD_CURVES", "RetentionCurve", "WEATHER_TIMESTAMP_LAYOUTS", "anchor_at", "bin_index",
     "bin_start", "calendar_parts", "composite_key", "cutoff_instant", "date_text",
-    "epoch_seconds", "floor_to_step", "from_epoch_seconds", "integer_of_text", "integer_text",
+    "epoch_micros", "epoch_seconds", "from_epoch_micros", "floor_to_step", "from_epoch_seconds", "integer_of_text", "integer_text",
     "interval_seconds", "last_token", "parse_mixed_timestamps", "pressure_to_head",
     "round_to_step", "shift_days", "to_calendar_date", "value_by_rule", "water_retention",
 ]

@@ -39,43 +39,69 @@ def epoch_seconds(ts: str | Column) -> Column:
     return (t - epoch()).cast("decimal(18,6)")
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Whole microseconds since 1970-01-01 00:00 of a zone-less timestamp or date.
+
+    The interval difference is exact and zone-free (``timestampdiff`` on ``timestamp_ntz``
+    is not: it moves times in a daylight-saving gap); all later arithmetic is on longs.
+    """
+    return (epoch_seconds(ts) * F.lit(1000000)).cast("long")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """Inverse of :func:`epoch_micros`; adding to a zone-less timestamp involves no zone."""
+    return F.timestamp_add("MICROSECOND", micros, epoch())
+
+
 def from_epoch_seconds(sec: Column) -> Column:
     """Inverse of :func:`epoch_seconds`, again without any zone conversion."""
     return epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), sec.cast("decimal(18,6)"))
 
 
+def _floor_div(m: Column, step: int) -> Column:
+    """Floor of ``m / step`` for longs (also below the epoch), exact."""
+    return ((m - F.pmod(m, F.lit(step))) / F.lit(step)).cast("long")
+
+
 def round_to_step(ts: str | Column, step_seconds: int) -> Column:
     """Nearest multiple of ``step_seconds`` since the epoch; exact ties go to the even multiple."""
-    idx = F.bround(epoch_seconds(ts) / F.lit(step_seconds), 0)
-    return from_epoch_seconds(idx * F.lit(step_seconds))
+    step = step_seconds * 1000000
+    m = epoch_micros(ts)
+    q = _floor_div(m, step)
+    twice_r = (m - q * F.lit(step)) * F.lit(2)
+    idx = (F.when(twice_r > F.lit(step), q + 1)
+           .when((twice_r == F.lit(step)) & (F.pmod(q, F.lit(2)) == 1), q + 1)
+           .otherwise(q))
+    return from_epoch_micros(idx * F.lit(step))
 
 
-def floor_to_step(ts: str | Column, step_seconds: int, origin_seconds: Column | None = None) -> Column:
-    """Start of the left-closed bin of width ``step_seconds`` holding ``ts``.
+def bin_index(ts: str | Column, step_seconds: int, origin_seconds: Column | None = None) -> Column:
+    """Integer number of the left-closed bin of width ``step_seconds`` holding ``ts``.
 
     Bins start at ``origin_seconds`` (seconds since the epoch); by default at the epoch,
     which equals midnight alignment whenever the step divides a day.
     """
-    sec = epoch_seconds(ts)
-    origin = F.lit(0) if origin_seconds is None else origin_seconds
-    idx = F.floor((sec - origin) / F.lit(step_seconds))
-    return from_epoch_seconds(idx * F.lit(step_seconds) + origin)
+    m = epoch_micros(ts)
+    if origin_seconds is not None:
+        m = m - origin_seconds.cast("long") * F.lit(1000000)
+    return _floor_div(m, step_seconds * 1000000)
 
 
-def bin_index(ts: str | Column, step_seconds: int, origin_seconds: Column | None = None) -> Column:
-    """Integer number of the left-closed bin holding ``ts`` (see :func:`floor_to_step`)."""
-    origin = F.lit(0) if origin_seconds is None else origin_seconds
-    return F.floor((epoch_seconds(ts) - origin) / F.lit(step_seconds)).cast("long")
+def bin_start(index: Column, step_seconds: int, origin_seconds: Column | None = None) -> Column:
+    m = index.cast("long") * F.lit(step_seconds * 1000000)
+    if origin_seconds is not None:
+        m = m + origin_seconds.cast("long") * F.lit(1000000)
+    return from_epoch_micros(m)
 
 
-def bin_start(index: Column, step_seconds: int, origin_seconds: Column | None = None) -> Column:
-    origin = F.lit(0) if origin_seconds is None else origin_seconds
-    return from_epoch_seconds(index * F.lit(step_seconds) + origin)
+def floor_to_step(ts: str | Column, step_seconds: int, origin_seconds: Column | None = None) -> Column:
+    """Start of the left-closed bin of width ``step_seconds`` holding ``ts`` (see :func:`bin_index`)."""
+    return bin_start(bin_index(ts, step_seconds, origin_seconds), step_seconds, origin_seconds)
 
 
 def midnight_origin(ts: str | Column) -> Column:
     """Seconds since the epoch of midnight of the day of ``ts``."""
-    return F.floor(epoch_seconds(ts) / F.lit(SECONDS_PER_DAY)) * F.lit(SECONDS_PER_DAY)
+    return _floor_div(epoch_micros(ts), SECONDS_PER_DAY * 1000000) * F.lit(SECONDS_PER_DAY)
 
 
 def to_calendar_date(ts: str | Column) -> Column:

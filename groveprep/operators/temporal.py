@@ -45,7 +45,7 @@ def _aggregate(name: str, how: AggSpec, order: Column) -> Column:
 
 
 def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mapping[str, AggSpec],
-             order_by: Sequence[str], dense: bool = True) -> DataFrame:
+             order_by: Sequence[str], dense: bool = True, constant: Sequence[str] = ()) -> DataFrame:
     """Aggregate each series ``key`` into left-closed bins of ``every_seconds`` labelled by their start.
 
     Bins start at midnight of the series' first day. ``scheme`` maps a column to ``mean``,
@@ -54,6 +54,10 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
     read the total order ``order_by``. With ``dense`` every bin between a series' first and
     last non-empty bin is a row: ``sum`` and ``count`` are 0 there and everything else null.
 
+    ``constant`` names attributes that never change within a series (e.g. derived from its
+    key): they are grouped on rather than aggregated, which keeps the aggregation hash-based
+    (``last`` over text needs a sort-based aggregate), and are null on empty bins.
+
     The aggregation is partial (map-side) before its shuffle, so a series holding a large
     share of all rows does not land whole in one task; after it, a series has at most one
     row per bin, which bounds the per-series window that finds the gaps.
@@ -69,19 +73,22 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
     binned = rows.withColumn("_bin", bin_index(ts, every_seconds, origin))
     group = [key, "_bin"] + (["_origin"] if origin is not None else [])
     aggs = [_aggregate(c, how, order) for c, how in scheme.items() if c != key]
-    out = binned.groupBy(*group).agg(*aggs)
+    out = binned.groupBy(*group, *constant).agg(*aggs)
     sum_cols = [c for c, how in scheme.items() if how in ("sum", "count") and c != key]
+    value_cols = [c for c in scheme if c not in (key, ts)]
     if dense:
+        # one pass: each bin row also emits the empty bins up to the next non-empty one;
+        # only the bin's own row keeps its values
         w = Window.partitionBy(key).orderBy("_bin")
-        nxt = out.select(*group, F.lead("_bin").over(w).alias("_next"))
-        gaps = (nxt.where(F.col("_next") - F.col("_bin") > 1)
-                .select(*[c for c in group if c != "_bin"],
-                        F.explode(F.sequence(F.col("_bin") + 1, F.col("_next") - 1)).alias("_bin")))
-        out = out.unionByName(gaps, allowMissingColumns=True)
+        nxt = F.coalesce(F.lead("_bin").over(w) - 1, F.col("_bin"))
+        out = (out.withColumn("_last", nxt)
+               .withColumn("_own", F.col("_bin"))
+               .withColumn("_bin", F.explode(F.sequence(F.col("_bin"), F.col("_last")))))
+        own = F.col("_bin") == F.col("_own")
+        out = out.withColumns({c: F.when(own, F.col(c)) for c in (*constant, *value_cols)})
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in sum_cols})
     start = bin_start(F.col("_bin"), every_seconds, origin)
-    value_cols = [c for c in scheme if c not in (key, ts)]
-    return out.select(key, start.alias(ts), *value_cols)
+    return out.select(key, start.alias(ts), *constant, *value_cols)
 
 
 def label_bounds(df: DataFrame, time_col: str, label_col: str) -> Column:

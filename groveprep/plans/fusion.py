@@ -114,8 +114,8 @@ def daily_rollup(curated: DataFrame, trees: DataFrame, daily_meteo: DataFrame) -
     therefore aggregates readings per (tree, day) before any join - the join then sees one
     row per tree-day instead of one per reading - and aggregates weather per (day, field).
     """
-    per_day = curated.groupBy("tree_id", "date").agg(
-        F.max("treatment").alias("treatment"), F.max("field_id").alias("field_id"),
+    # treatment and field derive from the tree id: grouping on them keeps a hash aggregate
+    per_day = curated.groupBy("tree_id", "date", "treatment", "field_id").agg(
         *[F.avg(c).alias(c) for c in PROBE_CHANNELS])
     weather = daily_meteo.groupBy(F.col("date").alias("_wdate"), F.col("field_id").alias("_wfield")).agg(
         F.avg("temp").alias("temp"), F.avg("precip_mm").alias("precip_mm"), F.avg("eto_mm").alias("eto_mm"))
@@ -131,13 +131,17 @@ def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
 
     Means of the channels and weather measures, summed precipitation (0 for empty bins),
     and the last non-null treatment, field, day and plot in (half-hour, raw time, id) order.
+    Treatment and field derive from the tree id and the plot comes from the one-row-per-tree
+    list, so they are constant per tree and grouped on; the day derives from the raw time,
+    so the last one in time order is the latest. That keeps the aggregation hash-based.
     """
     readings = join_halfhourly_weather(with_tree_plots(curated, trees), weather)
-    scheme = {c: "last" for c in ("treatment", "field_id", "date", "plot_id")}
+    scheme = {"date": "max"}
     scheme.update({c: "mean" for c in (*PROBE_CHANNELS, *WEATHER_MEASURES[:-1])})
     scheme["precipitation"] = "sum"
     binned = resample(readings, "tree_id", "datetime", interval_seconds(sample_rate), scheme,
-                      order_by=["datetime", "raw_datetime", "id"], dense=True)
+                      order_by=["datetime", "raw_datetime", "id"], dense=True,
+                      constant=("treatment", "field_id", "plot_id"))
     return binned.select(*BIN_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groveprep.functions.timestamps import epoch_seconds, floor_to_step, interval_seconds
+from groveprep.functions.timestamps import epoch_micros, floor_to_step, interval_seconds
 from groveprep.plans.fusion import curate_probe_feed
 from groveprep.sources.tables import PROBE_CHANNELS, SCHEMAS
 
@@ -43,7 +43,7 @@ def bins_of(feed: DataFrame, sample_rate: str = "4h", lateness: str = "40 days")
     curated = curate_probe_feed(feed)
     bin_start = floor_to_step("datetime", interval_seconds(sample_rate))
     # watermarks need an instant: the bin start read as UTC, independent of the session zone
-    binned = curated.withColumns({"bin": bin_start, "_event": F.timestamp_seconds(epoch_seconds(bin_start))})
+    binned = curated.withColumns({"bin": bin_start, "_event": F.timestamp_micros(epoch_micros(bin_start))})
     return (binned.withWatermark("_event", lateness).groupBy("tree_id", "_event", "bin")
             .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in PROBE_CHANNELS])
             .drop("_event"))
