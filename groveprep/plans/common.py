@@ -34,10 +34,13 @@ class TrainingSet:
 
 
 def encode(df: DataFrame, cols: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Fit first-appearance codes on the whole table (before the split) and apply them."""
+    """Fit first-appearance codes on the whole table (before the split) and apply them.
+
+    The ranking inside the fit is checkpointed, so the dictionary is cheap to re-derive.
+    """
     if not cols:
         return df, None
-    dictionary = materialize(fit_ordinal(df, cols, order_by))
+    dictionary = fit_ordinal(df, cols, order_by)
     return apply_ordinal(df, dictionary, cols), dictionary
 
 
@@ -45,9 +48,10 @@ def split_and_scale(df: DataFrame, time_col: str, label_col: str, cutoff: str,
                     scaled_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Time split with half-month label masking, then min-max scaling fitted on train only.
 
-    The split table is checkpointed because it feeds both the scaler fit and its application.
+    The split table is checkpointed because it feeds both the scaler fit and its application;
+    the scaler itself is one small aggregate over it, evaluated once as a scalar subquery.
     """
     split = half_month_label_mask(time_split(df, time_col, cutoff), time_col, label_col)
     split = materialize(split)
-    scaler = materialize(fit_minmax(split.where(F.col("split") == "train"), scaled_cols))
+    scaler = fit_minmax(split.where(F.col("split") == "train"), scaled_cols)
     return apply_minmax(split, scaler, scaled_cols), scaler

@@ -31,6 +31,7 @@ from groveprep.operators.quality import (
 )
 from groveprep.operators.reshape import pivot_wide, rejoin_attributes
 from groveprep.plans.common import TrainingSet, encode, split_and_scale
+from groveprep.runtime import materialize
 
 DEPTHS = (30, 60, 90)
 DAY_KEYS = ("orchard_id", "plot_id", "depth_cm", "measurement_year", "measurement_date")
@@ -183,7 +184,7 @@ def to_water_content(df: DataFrame, curves: Mapping[str, RetentionCurve] = ORCHA
 def training_set(tables: Mapping[str, DataFrame], cutoff: str = "2009", vwc: bool = False,
                  curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES, strict: bool = False) -> TrainingSet:
     """Depth job end to end: wide table, codes, month, time index, optional conversion, split, scaling."""
-    wide = wide_table(tables, strict)
+    wide = materialize(wide_table(tables, strict))
     coded, dictionary = encode(wide, ENCODED, list(WIDE_KEYS))
     dated = coded.withColumn("month", F.month("measurement_date"))
     indexed = time_index(dated, SERIES, ["measurement_date", LABEL, "irrigation_amount", "ETo", "precip_daily"])
