@@ -22,6 +22,9 @@ def _csv_options() -> dict[str, str]:
         "dateFormat": CSV_DATE_FORMAT,
         "nullValue": "",
         "emptyValue": "",
+        # ids may carry meaningful leading or trailing spaces: never trim
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
     }
 
