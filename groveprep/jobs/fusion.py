@@ -316,3 +316,14 @@ def training_set_write(spark: SparkSession, root: str, out_root: str | None = No
 
 def saved_dataset_paths(spark: SparkSession, out_root: str | None = None, name: str = "fusion_daily") -> dict:
     return dataset_paths(out_root or f"{checkpoint_root(spark)}/groveprep/datasets", name)
+
+
+def fusion_daily_holdout_training_set(spark: SparkSession, root: str, held_out: str = "0") -> DataFrame:
+    """The daily training set split by held-out field instead of by time."""
+    tables = read_tables(spark, root, fusion_tables())
+    return fusion.daily_pipeline(tables, DAILY_CUTOFF, held_out_field=held_out).splits
+
+
+def probe_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per tree: half-hour slots covered by valid readings, slots expected, longest gap."""
+    return fusion.coverage_report(fusion.curate_probe_feed(_t(spark, root, "vol_water_content")))

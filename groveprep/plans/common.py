@@ -14,6 +14,7 @@ from groveprep.operators.ml import (
     fit_minmax,
     fit_ordinal,
     half_month_label_mask,
+    holdout_split,
     time_split,
 )
 from groveprep.runtime import materialize
@@ -55,3 +56,18 @@ def split_and_scale(df: DataFrame, time_col: str, label_col: str, cutoff: str,
     split = materialize(split)
     scaler = fit_minmax(split.where(F.col("split") == "train"), scaled_cols)
     return apply_minmax(split, scaler, scaled_cols), scaler
+
+
+def holdout_split_and_scale(df: DataFrame, series_col: str, field_col: str, held_out: str,
+                            scaled_cols: Sequence[str], seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Split by held-out field instead of time: other fields train; the held-out field's series
+    are halved into val and test (seeded order). Labels are not masked. Then min-max scaling
+    fitted on train only.
+
+    The per-series assignment has one row per series; joining it back is an equi-join on the
+    series id that the planner broadcasts only while it is small.
+    """
+    assignment = holdout_split(df, series_col, field_col, held_out, seed).select(series_col, "split")
+    split = materialize(df.join(assignment, series_col))
+    scaler = fit_minmax(split.where(F.col("split") == "train"), scaled_cols)
+    return apply_minmax(split, scaler, scaled_cols), scaler

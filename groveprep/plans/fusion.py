@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from groveprep.functions.keys import composite_key, integer_of_text, integer_text, last_token, value_by_rule
 from groveprep.functions.timestamps import (
     anchor_at,
+    from_epoch_micros,
     calendar_parts,
     interval_seconds,
     parse_mixed_timestamps,
@@ -28,7 +29,7 @@ from groveprep.functions.timestamps import (
 from groveprep.operators.clean import drop_null_rows, mask_below, nan_to_null, patch_timestamps, sentinel_filter
 from groveprep.operators.ml import time_index
 from groveprep.operators.temporal import resample, trim_to_label_span
-from groveprep.plans.common import TrainingSet, encode, split_and_scale
+from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
 from groveprep.runtime import materialize
 from groveprep.sources.tables import PROBE_CHANNELS
 
@@ -201,21 +202,59 @@ def prepare(features: DataFrame, time_col: str = "date", window_size: str = "120
 
 
 def training_set(prepared: DataFrame, time_col: str = "date", cutoff: str = "2010-07",
-                 scaled: Sequence[str] = DAILY_SCALED, encoded: Sequence[str] = ENCODED) -> TrainingSet:
-    """Time index, first-appearance codes, time split with label masks, min-max scaling."""
+                 scaled: Sequence[str] = DAILY_SCALED, encoded: Sequence[str] = ENCODED,
+                 held_out_field: str | None = None) -> TrainingSet:
+    """Time index, first-appearance codes, split, min-max scaling.
+
+    By default the split is by time (train up to ``cutoff``, later rows in both val and test
+    with half-month label masks). With ``held_out_field`` the split is by field instead: the
+    other fields train, the held-out field's series are halved into val and test.
+    """
     prepared = materialize(prepared)
     indexed = time_index(prepared, SERIES, [time_col, LABEL, "irr_mm"])
+    if held_out_field is not None:
+        # codes are taken before the split in both modes; series ids stay text for the hold-out order
+        splits, scaler = holdout_split_and_scale(indexed, SERIES, "field_id", held_out_field, scaled)
+        coded, dictionary = encode(splits, encoded, ["tree_id", time_col])
+        return TrainingSet(coded, scaler, dictionary, SERIES, time_col)
     coded, dictionary = encode(indexed, encoded, ["tree_id", time_col])
     splits, scaler = split_and_scale(coded, time_col, LABEL, cutoff, scaled)
     return TrainingSet(splits, scaler, dictionary, SERIES, time_col)
 
 
-def daily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", window_size: str = "120h") -> TrainingSet:
+def daily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", window_size: str = "120h",
+                   held_out_field: str | None = None) -> TrainingSet:
     """Sub-daily probes rolled up per tree and day with daily weather, irrigation and labels."""
     curated = curate_probe_feed(tables["vol_water_content"])
     rollup = daily_rollup(curated, tables["trees"], tables["daily_meteo"])
     features = daily_features(rollup, tables["irrigation"], tables["tree_swp"])
-    return training_set(prepare(features, "date", window_size), "date", cutoff, DAILY_SCALED)
+    return training_set(prepare(features, "date", window_size), "date", cutoff, DAILY_SCALED,
+                        held_out_field=held_out_field)
+
+
+def coverage_report(curated: DataFrame, step_seconds: int = HALF_HOUR_SECONDS) -> DataFrame:
+    """Per tree: first and last grid slot with a reading, slots covered, slots expected between
+    them, and the longest run of empty slots. Readings are reduced to distinct (tree, slot)
+    pairs first, so a high-rate logger weighs no more than any other tree."""
+    from pyspark.sql import Window
+
+    from groveprep.functions.timestamps import epoch_micros
+
+    step = step_seconds * 1000000
+    slots = curated.select("tree_id", (epoch_micros("datetime") / F.lit(step)).cast("long").alias("slot")).distinct()
+    w = Window.partitionBy("tree_id").orderBy("slot")
+    gaps = slots.withColumn("gap", F.col("slot") - F.lag("slot").over(w) - 1)
+    return gaps.groupBy("tree_id").agg(
+        F.min("slot").alias("_first"), F.max("slot").alias("_last"), F.count(F.lit(1)).alias("slots_covered"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_slots"),
+    ).select(
+        "tree_id",
+        from_epoch_micros(F.col("_first") * F.lit(step)).alias("first_slot"),
+        from_epoch_micros(F.col("_last") * F.lit(step)).alias("last_slot"),
+        "slots_covered",
+        (F.col("_last") - F.col("_first") + 1).alias("slots_expected"),
+        "longest_gap_slots",
+    )
 
 
 def subdaily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", sample_rate: str = "4h",

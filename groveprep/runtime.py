@@ -11,17 +11,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Every executor must be able to read and write it, so it is the only place where jobs
-    put intermediate files. A session without one is a configuration error.
+    put intermediate files. When the session names none, a ``_checkpoints`` folder under the
+    session's warehouse directory (``spark.sql.warehouse.dir``, shared storage on a cluster)
+    is set as the checkpoint directory.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by all executors"
-        )
-    return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            base = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(base)
+        current = spark.sparkContext.getCheckpointDir()
+    # Spark checkpoints into a fresh per-context folder under the configured one; jobs use
+    # the configured folder itself so their tables keep one path across sessions
+    return current.rstrip("/").rsplit("/", 1)[0]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -66,6 +66,7 @@ JOBS = {
     "missing_indicators_impute": dj.missing_indicators_impute,
     "pivot_not_null_check": dj.pivot_not_null_check,
     "depth_rejoin_after_pivot": dj.depth_rejoin_after_pivot,
+    "probe_coverage_report": fj.probe_coverage_report,
 }
 
 

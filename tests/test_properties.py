@@ -79,3 +79,16 @@ def test_odd_tables_run_through_the_pipelines(spark, odd):
     assert fj.fusion_daily_training_set(spark, odd).count() >= 0
     assert dj.depth_training_set(spark, odd).count() >= 0
     assert fj.fusion_subdaily_bins(spark, odd).count() >= 0
+
+
+def test_holdout_training_set(spark, sf001):
+    from groveprep.operators import ml
+    splits = fj.fusion_daily_holdout_training_set(spark, sf001).cache()
+    per_series = splits.groupBy("composite_group_id").agg(F.countDistinct("split").alias("k"))
+    assert per_series.where("k <> 1").count() == 0
+    train = splits.where("split = 'train'")
+    assert train.where("field_id = '0'").count() == 0
+    held = splits.where("split <> 'train'").select("composite_group_id", "split").distinct()
+    n_val = held.where("split = 'val'").count()
+    assert n_val == held.count() // 2
+    splits.unpersist()
