@@ -14,8 +14,9 @@ daily AS (
     GROUP BY orchard_id, plot_id, depth_cm, measurement_year, measurement_date
 ),
 orchard AS (
-    SELECT DISTINCT orchard_id, orchard_name, soil_text_0to30cm
+    SELECT orchard_id, MAX(orchard_name) AS orchard_name, MAX(soil_text_0to30cm) AS soil_text_0to30cm
     FROM field_sensor WHERE orchard_id IS NOT NULL
+    GROUP BY orchard_id
 ),
 eto AS (
     SELECT CAST(measurement_date AS DATE) AS measurement_date, eto AS ETo

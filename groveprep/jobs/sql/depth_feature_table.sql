@@ -5,7 +5,8 @@ WITH means AS (
     WHERE s.plot_id IS NOT NULL
     GROUP BY s.orchard_id, s.plot_id, m.depth_cm, m.measurement_year, m.measurement_date
 ),
-orchard AS (SELECT DISTINCT orchard_id, orchard_name, soil_text_0to30cm FROM field_sensor WHERE orchard_id IS NOT NULL),
+orchard AS (SELECT orchard_id, max(orchard_name) AS orchard_name, max(soil_text_0to30cm) AS soil_text_0to30cm
+                FROM field_sensor WHERE orchard_id IS NOT NULL GROUP BY orchard_id),
 ft AS (
     SELECT m.orchard_id, m.plot_id, m.depth_cm, m.measurement_year, m.measurement_date, m.avg_moist, m.avg_soil_temp,
            o.orchard_name, o.soil_text_0to30cm, e.eto AS ETo, r.precip_daily,

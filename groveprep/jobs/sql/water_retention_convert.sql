@@ -5,7 +5,7 @@ WITH means AS (
     WHERE s.plot_id IS NOT NULL
     GROUP BY s.orchard_id, s.plot_id, m.depth_cm, m.measurement_year, m.measurement_date
 ),
-sites AS (SELECT DISTINCT orchard_id, orchard_name FROM field_sensor WHERE orchard_id IS NOT NULL),
+sites AS (SELECT orchard_id, max(orchard_name) AS orchard_name FROM field_sensor WHERE orchard_id IS NOT NULL GROUP BY orchard_id),
 params AS (SELECT * FROM (VALUES ('bierbeek', 0.005, 1.70, 0.42, 0.11), ('meensel', 0.011, 1.47, 0.45, 0.15),
                                  ('sint_truiden', 0.015, 1.40, 0.50, 0.06)) p(name, alpha, n, theta_s, theta_r))
 SELECT m.orchard_id, m.plot_id, m.depth_cm, m.measurement_date, s.orchard_name, m.avg_moist,

@@ -71,9 +71,14 @@ def daily_means(soil_moisture: DataFrame, field_sensor: DataFrame, with_count: b
 
 
 def orchard_attributes(field_sensor: DataFrame) -> DataFrame:
-    """Name and soil texture per orchard."""
-    return (field_sensor.where(F.col("orchard_id").isNotNull())
-            .select("orchard_id", "orchard_name", "soil_text_0to30cm").distinct())
+    """One row per orchard: its name and soil texture, taken from its sensors.
+
+    A sensor with the value missing does not make a second orchard row; the non-null value
+    is used (the greatest one, should sensors ever disagree).
+    """
+    return (field_sensor.where(F.col("orchard_id").isNotNull()).groupBy("orchard_id")
+            .agg(F.max("orchard_name").alias("orchard_name"),
+                 F.max("soil_text_0to30cm").alias("soil_text_0to30cm")))
 
 
 def eto_by_date(station_daily: DataFrame) -> DataFrame:

@@ -78,3 +78,9 @@ def test_job_matches_sql(spark, sf001, name):
 
 def test_sql_text_source_equals_feature_table(spark, sf001):
     assert_same(dj.sql_text_source(spark, sf001), sf001, "depth_feature_table")
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_odd_rows(spark, odd, name):
+    """The same statements over the small tables with nulls, repeated rows and repeated keys."""
+    assert_same(JOBS[name](spark, odd), odd, name)
