@@ -19,7 +19,7 @@ from groveprep.functions.timestamps import (
 from groveprep.operators import clean, ml, quality, temporal
 from groveprep.plans import fusion
 from groveprep.plans.common import TrainingSet
-from groveprep.runtime import checkpoint_root
+from groveprep.runtime import checkpoint_root, materialize
 from groveprep.sources.files import SPLITS, dataset_paths, write_dataset
 from groveprep.sources.tables import PROBE_CHANNELS, read_table, read_tables
 
@@ -185,7 +185,8 @@ def label_span(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_span_trim(spark: SparkSession, root: str) -> DataFrame:
-    trimmed = temporal.trim_to_label_span(_daily_features(spark, root), "date", fusion.LABEL, 120 * 3600)
+    features = materialize(_daily_features(spark, root))
+    trimmed = temporal.trim_to_label_span(features, "date", fusion.LABEL, 120 * 3600)
     return trimmed.withColumns(calendar_parts("date", ("month", "year")))
 
 

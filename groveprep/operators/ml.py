@@ -1,8 +1,8 @@
 """ML preparation: global ordering, first-appearance codes, splits, label masks and min-max scaling.
 
 Fitted state (the category dictionary and the scaler) is always a small table that can be
-saved and applied to new data. Nothing is collected to the driver: bounds and statistics
-reach the rows through scalar subqueries, which Spark runs once per query.
+saved and applied to new data. Only values bounded by the number of columns or groups reach
+the driver (a fitted scaler row per column, a split size); dictionaries stay distributed.
 """
 
 from __future__ import annotations
@@ -131,17 +131,17 @@ def fit_minmax(train: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def apply_minmax(df: DataFrame, scaler: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``2 * (x - min) / (max - min) - 1`` per fitted column; no clipping; null stays null;
-    a column constant in train (max = min) gives null instead of a division error."""
-    fields = []
-    for c in cols:
-        sel = F.col("column") == F.lit(c)
-        fields += [F.max(F.when(sel, F.col("min"))).alias(f"{c}__min"),
-                   F.max(F.when(sel, F.col("max"))).alias(f"{c}__max")]
-    stats = scaler.agg(F.struct(*fields).alias("s")).select("s").scalar()
+    a column constant in train (max = min) gives null instead of a division error.
+
+    The fitted table has one row per column, so it is read once and applied as literals,
+    keeping the scaling inside whole-stage code generation.
+    """
+    fitted = {r["column"]: (r["min"], r["max"]) for r in scaler.where(F.col("column").isin(*cols)).collect()}
     updates = {}
     for c in cols:
-        lo, hi = stats.getField(f"{c}__min"), stats.getField(f"{c}__max")
-        updates[c] = F.lit(2.0) * F.try_divide(F.col(c) - lo, hi - lo) - F.lit(1.0)
+        lo, hi = fitted.get(c, (None, None))
+        lo_c, hi_c = F.lit(lo).cast("double"), F.lit(hi).cast("double")
+        updates[c] = F.lit(2.0) * F.try_divide(F.col(c) - lo_c, hi_c - lo_c) - F.lit(1.0)
     return df.withColumns(updates)
 
 

@@ -91,13 +91,6 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
     return out.select(key, start.alias(ts), *constant, *value_cols)
 
 
-def label_bounds(df: DataFrame, time_col: str, label_col: str) -> Column:
-    """Scalar subquery: struct ``(lo, hi)`` of the earliest and latest time with a non-null label."""
-    bounds = df.where(F.col(label_col).isNotNull()).agg(
-        F.struct(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).alias("b"))
-    return bounds.select("b").scalar()
-
-
 def label_span(df: DataFrame, time_col: str, label_col: str) -> DataFrame:
     """One row: first and last time carrying a non-null label (both null when there is none)."""
     return df.where(F.col(label_col).isNotNull()).agg(
@@ -107,12 +100,15 @@ def label_span(df: DataFrame, time_col: str, label_col: str) -> DataFrame:
 def trim_to_label_span(df: DataFrame, time_col: str, label_col: str, lookback_seconds: int) -> DataFrame:
     """Keep rows with ``first label - lookback <= t <= last label``; bounds are global.
 
-    The bounds are one scalar subquery over the same input, so no cross join, collect or
-    driver round trip is needed; no label at all gives no rows.
+    The two bounds are evaluated once (one small aggregation; only two values reach the
+    driver) and applied as literal predicates, which Catalyst pushes through the joins into
+    every source scan. Materialize an expensive input first, as the pipelines do, so it is
+    not computed twice. No label at all gives no rows.
     """
-    b = label_bounds(df, time_col, label_col)
-    lo = b.getField("lo").cast("timestamp_ntz") - F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), F.lit(lookback_seconds).cast("decimal(18,6)"))
-    hi = b.getField("hi").cast("timestamp_ntz")
+    lo, hi = label_span(df, time_col, label_col).first()
+    if lo is None:
+        return df.where(F.lit(False))
     t = F.col(time_col).cast("timestamp_ntz")
-    return df.where((t >= lo) & (t <= hi))
+    lo_t = F.lit(lo).cast("timestamp_ntz") - F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.lit(lookback_seconds).cast("decimal(18,6)"))
+    return df.where((t >= lo_t) & (t <= F.lit(hi).cast("timestamp_ntz")))

@@ -194,8 +194,11 @@ def subdaily_features(bins: DataFrame, irrigation: DataFrame, tree_swp: DataFram
 
 def prepare(features: DataFrame, time_col: str = "date", window_size: str = "120h",
             hourly: bool = False) -> DataFrame:
-    """Trim to ``[first label - window, last label]`` (global bounds), add calendar columns and the series id."""
-    trimmed = trim_to_label_span(features, time_col, LABEL, interval_seconds(window_size))
+    """Trim to ``[first label - window, last label]`` (global bounds), add calendar columns and the series id.
+
+    The features are checkpointed first: they feed both the bounds and the kept rows.
+    """
+    trimmed = trim_to_label_span(materialize(features), time_col, LABEL, interval_seconds(window_size))
     parts = calendar_parts(time_col, ("month", "year", "hour") if hourly else ("month", "year"))
     out = trimmed.withColumns(parts)
     return out.withColumn(SERIES, composite_key(["tree_id", "year"]))
