@@ -170,3 +170,8 @@ def depth_training_set_vwc(spark: SparkSession, root: str) -> DataFrame:
 def sql_text_source(spark: SparkSession, root: str) -> DataFrame:
     """The depth extract written as Spark SQL text in a file, run over the named source tables."""
     return sql_source(spark, _tables(spark, root), query_path=str(DEPTH_EXTRACT_SQL))
+
+
+def depth_run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per split of the depth training set and wide series dropped for blank rows."""
+    return depth.run_counts(_tables(spark, root))

@@ -197,3 +197,19 @@ def training_set(tables: Mapping[str, DataFrame], cutoff: str = "2009", vwc: boo
         indexed = to_water_content(indexed, curves)
     splits, scaler = split_and_scale(indexed, "measurement_date", LABEL, cutoff, SCALED)
     return TrainingSet(splits, scaler, dictionary, SERIES, "measurement_date")
+
+
+def run_counts(tables: Mapping[str, DataFrame], cutoff: str = "2009") -> DataFrame:
+    """Rows per split of the depth training set (val and test hold the same rows, so the total
+    counts them twice) and the number of wide series dropped because a day lacked every depth."""
+    screened = screen(fill_defaults(feature_table(tables)))
+    wide = materialize(pivot_depths(screened))
+    n_before = wide.select(SERIES).distinct().count()
+    n_after = drop_blank_rows(wide).select(SERIES).distinct().count()
+    splits = training_set(tables, cutoff).splits
+    row = splits.agg(*[F.count_if(F.col("split") == s).alias(f"rows_{s}") for s in ("train", "val", "test")],
+                     F.count(F.lit(1)).alias("rows_total"))
+    row = row.withColumn("series_dropped_blank_rows", F.lit(n_before - n_after).cast("long"))
+    names = ["rows_train", "rows_val", "rows_test", "rows_total", "series_dropped_blank_rows"]
+    stack = ", ".join(f"'{n}', cast(`{n}` as bigint)" for n in names)
+    return row.selectExpr(f"stack({len(names)}, {stack}) as (metric, value)")

@@ -26,7 +26,15 @@ from groveprep.functions.timestamps import (
     round_to_step,
     to_calendar_date,
 )
-from groveprep.operators.clean import drop_null_rows, mask_below, nan_to_null, patch_timestamps, sentinel_filter
+from groveprep.operators.clean import (
+    drop_null_rows,
+    fill_constants,
+    mask_below,
+    nan_to_null,
+    patch_timestamps,
+    sentinel_filter,
+)
+from groveprep.operators.quality import duplicate_keys, enforce_empty
 from groveprep.operators.ml import time_index
 from groveprep.operators.temporal import resample, trim_to_label_span
 from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
@@ -225,14 +233,39 @@ def training_set(prepared: DataFrame, time_col: str = "date", cutoff: str = "201
     return TrainingSet(splits, scaler, dictionary, SERIES, time_col)
 
 
+def curated_feeds(tables: Mapping[str, DataFrame], extra_feeds: Sequence[DataFrame] = (),
+                  keep_order_columns: bool = False) -> DataFrame:
+    """The database feed plus any probe exports (e.g. read with ``sources.read_csv_layouts``),
+    each curated and appended by column name."""
+    out = curate_probe_feed(tables["vol_water_content"], keep_order_columns=keep_order_columns)
+    for feed in extra_feeds:
+        out = out.unionByName(curate_probe_feed(feed, keep_order_columns=keep_order_columns))
+    return out
+
+
+def check_irrigation_keys(df: DataFrame, time_col: str, strict: bool) -> None:
+    """Strict mode: fail when a (tree, time, treatment) key repeats after the irrigation join."""
+    if strict:
+        enforce_empty(duplicate_keys(df, ["tree_id", time_col, "treatment"]),
+                      "repeated (tree, time, treatment) keys after the irrigation join")
+
+
 def daily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", window_size: str = "120h",
-                   held_out_field: str | None = None) -> TrainingSet:
-    """Sub-daily probes rolled up per tree and day with daily weather, irrigation and labels."""
-    curated = curate_probe_feed(tables["vol_water_content"])
+                   held_out_field: str | None = None, extra_feeds: Sequence[DataFrame] = (),
+                   fill_missing: Mapping[str, object] | None = None, strict: bool = False) -> TrainingSet:
+    """Sub-daily probes rolled up per tree and day with daily weather, irrigation and labels.
+
+    ``fill_missing`` fills nulls of the prepared table per column before encoding;
+    ``strict`` fails the run when a tree-day key repeats after the irrigation join.
+    """
+    curated = curated_feeds(tables, extra_feeds)
     rollup = daily_rollup(curated, tables["trees"], tables["daily_meteo"])
+    check_irrigation_keys(attach_irrigation(rollup, tables["irrigation"]), "date", strict)
     features = daily_features(rollup, tables["irrigation"], tables["tree_swp"])
-    return training_set(prepare(features, "date", window_size), "date", cutoff, DAILY_SCALED,
-                        held_out_field=held_out_field)
+    prepared = prepare(features, "date", window_size)
+    if fill_missing:
+        prepared = fill_constants(prepared, fill_missing)
+    return training_set(prepared, "date", cutoff, DAILY_SCALED, held_out_field=held_out_field)
 
 
 def coverage_report(curated: DataFrame, step_seconds: int = HALF_HOUR_SECONDS) -> DataFrame:
@@ -261,11 +294,16 @@ def coverage_report(curated: DataFrame, step_seconds: int = HALF_HOUR_SECONDS) -
 
 
 def subdaily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", sample_rate: str = "4h",
-                      window_size: str = "120h") -> TrainingSet:
+                      window_size: str = "120h", extra_feeds: Sequence[DataFrame] = (),
+                      fill_missing: Mapping[str, object] | None = None, strict: bool = False,
+                      held_out_field: str | None = None) -> TrainingSet:
     """Probes and half-hourly weather resampled per tree, with irrigation and noon labels."""
-    curated = curate_probe_feed(tables["vol_water_content"], keep_order_columns=True)
+    curated = curated_feeds(tables, extra_feeds, keep_order_columns=True)
     weather = curate_halfhourly_weather(tables["halfhourly_meteo"])
     bins = subdaily_bins(curated, tables["trees"], weather, sample_rate)
+    check_irrigation_keys(attach_irrigation(bins, tables["irrigation"]), "datetime", strict)
     features = subdaily_features(bins, tables["irrigation"], tables["tree_swp"])
     prepared = prepare(features, "datetime", window_size, hourly=True)
-    return training_set(prepared, "datetime", cutoff, SUBDAILY_SCALED)
+    if fill_missing:
+        prepared = fill_constants(prepared, fill_missing)
+    return training_set(prepared, "datetime", cutoff, SUBDAILY_SCALED, held_out_field=held_out_field)

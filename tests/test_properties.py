@@ -92,3 +92,24 @@ def test_holdout_training_set(spark, sf001):
     n_val = held.where("split = 'val'").count()
     assert n_val == held.count() // 2
     splits.unpersist()
+
+
+def test_extra_feeds_fill_and_strict_mode(spark, sf001, odd):
+    import datetime as dt
+
+    import pytest
+    from pyspark.sql import types as T
+
+    from groveprep.operators.quality import DataCheckError
+
+    tables = read_tables(spark, sf001, NAMES)
+    # an extra probe export with its own treatment column (values made up for the test)
+    schema = T.StructType([T.StructField("tree_id", T.StringType()), T.StructField("datetime", T.TimestampNTZType()),
+                           T.StructField("treatment", T.DoubleType())]
+                          + [T.StructField(c, T.DoubleType()) for c in ("vmc_10", "vmc_30", "vmc_50", "vmc_70")])
+    extra = spark.createDataFrame([("99_1_0", dt.datetime(2009, 6, 20, 10, 0), 1.0, 0.2, 0.2, 0.2, 0.2)], schema)
+    ts = fusion.daily_pipeline(tables, extra_feeds=[extra], fill_missing={"temp": 0.0})
+    rows = ts.splits.where("tree_id = '99_1_0'").collect()
+    assert len(rows) == 1 and rows[0].temp is not None
+    with pytest.raises(DataCheckError):
+        fusion.daily_pipeline(read_tables(spark, odd, NAMES), strict=True)
