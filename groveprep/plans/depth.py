@@ -21,6 +21,7 @@ from groveprep.functions.keys import composite_key
 from groveprep.functions.soil import ORCHARD_CURVES, RetentionCurve, water_retention
 from groveprep.functions.timestamps import to_calendar_date
 from groveprep.operators.clean import fill_constants, impute_by_pattern, missing_indicators
+from groveprep.operators.enrich import broadcast_if_small
 from groveprep.operators.ml import time_index
 from groveprep.operators.quality import (
     drop_failing_series,
@@ -115,7 +116,9 @@ def feature_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     treatment on (plot, year); irrigation and label on (plot, date), all left.
     """
     means = daily_means(tables["soil_moisture"], tables["field_sensor"], with_count=False)
-    eto = eto_by_date(tables["station_daily"]).select(F.col("date").alias("measurement_date"), "ETo")
+    # joined on the date alone: few keys, so broadcast it once its size is checked
+    eto = broadcast_if_small(eto_by_date(tables["station_daily"]).select(
+        F.col("date").alias("measurement_date"), "ETo"))
     rain = rain_by_orchard(tables["station_daily"]).select(
         "orchard_id", F.col("date").alias("measurement_date"), "precip_daily")
     out = (means.join(orchard_attributes(tables["field_sensor"]), "orchard_id")

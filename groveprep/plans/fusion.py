@@ -35,6 +35,7 @@ from groveprep.operators.clean import (
     sentinel_filter,
 )
 from groveprep.operators.quality import duplicate_keys, enforce_empty
+from groveprep.operators.enrich import broadcast_if_small
 from groveprep.operators.ml import time_index
 from groveprep.operators.temporal import resample, trim_to_label_span
 from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
@@ -100,8 +101,12 @@ def curate_halfhourly_weather(weather: DataFrame,
 
 
 def with_tree_plots(curated: DataFrame, trees: DataFrame) -> DataFrame:
-    """Each reading with its tree's ``plot_id`` (left, exact id match; unknown trees get null)."""
-    return curated.join(trees.select("tree_id", "plot_id"), "tree_id", "left")
+    """Each reading with its tree's ``plot_id`` (left, exact id match; unknown trees get null).
+
+    The tree list is broadcast once its size is checked: a shuffle join on the tree id would
+    put every reading of a high-rate logger in one task.
+    """
+    return curated.join(broadcast_if_small(trees.select("tree_id", "plot_id")), "tree_id", "left")
 
 
 def join_halfhourly_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
