@@ -107,7 +107,7 @@ def project_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def between_dates(spark: SparkSession, root: str, lo: str = "2010-01-01", hi: str = "2010-03-31") -> DataFrame:
     d = _t(spark, root, "daily_meteo")
-    return d.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    return clean.between(d, "date", F.lit(lo).cast("date"), F.lit(hi).cast("date"))
 
 
 def normalize_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +129,7 @@ def anchor_at_noon(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_labels(spark: SparkSession, root: str) -> DataFrame:
     s = _t(spark, root, "tree_swp")
-    return s.select(to_calendar_date("date").alias("date"), "tree_id", "avg_swp", "treatment").distinct()
+    return clean.distinct_rows(s.select(to_calendar_date("date").alias("date"), "tree_id", "avg_swp", "treatment"))
 
 
 def mask_label_outliers(spark: SparkSession, root: str) -> DataFrame:

@@ -89,7 +89,9 @@ def impute_by_pattern(df: DataFrame, fills: Mapping[str, float], exclude_suffix:
 
 def between(df: DataFrame, col: str, lo, hi) -> DataFrame:
     """Rows with ``lo <= col <= hi``, both ends included; null never qualifies."""
-    return df.where(F.col(col).between(F.lit(lo), F.lit(hi)))
+    lo_c = lo if isinstance(lo, Column) else F.lit(lo)
+    hi_c = hi if isinstance(hi, Column) else F.lit(hi)
+    return df.where(F.col(col).between(lo_c, hi_c))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Operators against plain pandas on random small frames (values made up for the tests)."""
 
-import datetime as dt
-
 import numpy as np
 import pandas as pd
 import pytest
