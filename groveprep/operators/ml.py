@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveprep.functions.timestamps import cutoff_instant
-from groveprep.operators.enrich import broadcast_if_small
+from groveprep.operators.enrich import BROADCAST_ROW_LIMIT
 from groveprep.runtime import materialize, shuffle_partitions
 
 
@@ -61,13 +61,18 @@ def fit_ordinal(df: DataFrame, cols: Sequence[str], order_by: Sequence[str]) ->
 def apply_ordinal(df: DataFrame, dictionary: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace each of ``cols`` by its code (null-safe match, so the null category is coded).
 
-    A column's dictionary is broadcast when its checked size allows: a low-cardinality
-    category would otherwise send all rows of one value to one task.
+    A column's dictionary is broadcast when its checked size allows (all columns are sized in
+    one small job): a low-cardinality category would otherwise send all rows of one value to
+    one task. Larger dictionaries use the planner's shuffle join.
     """
+    sizes = {r["column"]: r["n"] for r in
+             dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in cols:
-        d = broadcast_if_small(dictionary.where(F.col("column") == F.lit(c)).select(
-            F.col("value").alias("_value"), F.col("code").alias("_code")))
+        d = dictionary.where(F.col("column") == F.lit(c)).select(
+            F.col("value").alias("_value"), F.col("code").alias("_code"))
+        if sizes.get(c, 0) <= BROADCAST_ROW_LIMIT:
+            d = F.broadcast(d)
         out = (out.join(d, out[c].cast("string").eqNullSafe(d["_value"]), "left")
                .withColumn(c, F.col("_code")).drop("_value", "_code"))
     return out.select(*df.columns)
