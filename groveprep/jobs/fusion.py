@@ -20,7 +20,14 @@ from groveprep.operators import clean, ml, quality, temporal
 from groveprep.plans import fusion
 from groveprep.plans.common import TrainingSet
 from groveprep.runtime import checkpoint_root, materialize
-from groveprep.sources.files import SPLITS, dataset_paths, write_dataset
+from groveprep.sources.files import (
+    DICTIONARY_SCHEMA,
+    SCALER_SCHEMA,
+    SPLITS,
+    dataset_paths,
+    write_dataset,
+    write_fitted,
+)
 from groveprep.sources.tables import PROBE_CHANNELS, read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -199,8 +206,11 @@ def time_index(spark: SparkSession, root: str) -> DataFrame:
     return indexed.select("tree_id", "date", fusion.SERIES, "time_idx")
 
 
-def ordinal_encode_categories(spark: SparkSession, root: str) -> DataFrame:
-    return ml.fit_ordinal(_prepared(spark, root), fusion.ENCODED, ["tree_id", "date"])
+def ordinal_encode_categories(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Fit first-appearance codes, save the dictionary as JSON and return it as stored."""
+    dictionary = ml.fit_ordinal(_prepared(spark, root), fusion.ENCODED, ["tree_id", "date"])
+    path = saved_dataset_paths(spark, out_root)["dictionary"]
+    return write_fitted(dictionary, path, DICTIONARY_SCHEMA)
 
 
 def _split(spark, root) -> DataFrame:
@@ -219,9 +229,11 @@ def half_month_label_mask(spark: SparkSession, root: str) -> DataFrame:
     return _masked(spark, root).select("tree_id", "date", "avg_swp", "split")
 
 
-def minmax_fit(spark: SparkSession, root: str) -> DataFrame:
+def minmax_fit(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Fit the scaler on train rows, save it as JSON and return it as stored."""
     train = _split(spark, root).where(F.col("split") == "train")
-    return ml.fit_minmax(train, fusion.DAILY_SCALED)
+    path = saved_dataset_paths(spark, out_root)["scaler"]
+    return write_fitted(ml.fit_minmax(train, fusion.DAILY_SCALED), path, SCALER_SCHEMA)
 
 
 def minmax_apply(spark: SparkSession, root: str) -> DataFrame:

@@ -116,3 +116,10 @@ def read_fitted(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, D
     paths = dataset_paths(root, name)
     return (spark.read.schema(SCALER_SCHEMA).json(paths["scaler"]),
             spark.read.schema(DICTIONARY_SCHEMA).json(paths["dictionary"]))
+
+
+def write_fitted(table: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Save a small fitted table (scaler or dictionary) as JSON, replacing earlier output, and
+    return it read back from storage with its declared schema."""
+    table.write.mode("overwrite").json(path)
+    return table.sparkSession.read.schema(schema).json(path)
