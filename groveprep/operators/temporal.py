@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from groveprep.functions.timestamps import (
     SECONDS_PER_DAY,
@@ -91,6 +92,23 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
     return out.select(key, start.alias(ts), *constant, *value_cols)
 
 
+def rollup_by_type(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` (only keys that occur): text columns take their last non-null value
+    in ``order_by`` order, every other column its mean. The aggregation is built from the schema,
+    so new measure columns need no code change."""
+    order = F.struct(*[F.col(c) for c in order_by])
+    aggs = []
+    for field in df.schema.fields:
+        if field.name in keys:
+            continue
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            aggs.append(F.max_by(c, F.when(c.isNotNull(), order)).alias(field.name))
+        else:
+            aggs.append(F.avg(c).alias(field.name))
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def label_span(df: DataFrame, time_col: str, label_col: str) -> DataFrame:
     """One row: first and last time carrying a non-null label (both null when there is none)."""
     return df.where(F.col(label_col).isNotNull()).agg(

@@ -217,3 +217,12 @@ def test_parse_mixed_timestamps_floor_and_bad_text(spark):
     got = [r[0] for r in df.select(parse_mixed_timestamps("s")).collect()]
     assert got == [ts("2010-06-01 00:30:00"), ts("2010-06-01 00:29:59"), ts("2010-06-01 01:00:00"),
                    ts("2010-06-01 01:30:00"), None, None]
+
+
+def test_rollup_by_type_last_text_and_mean(spark):
+    df = frame(spark, [("t", dt.date(2010, 1, 1), 1, "a", 1.0), ("t", dt.date(2010, 1, 1), 2, None, 3.0),
+                       ("t", dt.date(2010, 1, 2), 3, "b", None)],
+               [("k", T.StringType()), ("d", T.DateType()), ("o", T.IntegerType()), ("s", T.StringType()),
+                ("v", T.DoubleType())])
+    out = temporal.rollup_by_type(df.drop("o"), ["k", "d"], ["k"]).orderBy("d").collect()
+    assert [(r.s, r.v) for r in out] == [("a", 2.0), ("b", None)]

@@ -113,3 +113,10 @@ def test_extra_feeds_fill_and_strict_mode(spark, sf001, odd):
     assert len(rows) == 1 and rows[0].temp is not None
     with pytest.raises(DataCheckError):
         fusion.daily_pipeline(read_tables(spark, odd, NAMES), strict=True)
+
+
+def test_fact_row_jobs_never_funnel_into_one_partition(spark, sf001):
+    for df in (fj.fusion_subdaily_bins(spark, sf001), dj.depth_feature_table(spark, sf001),
+               dj.drop_gapped_series(spark, sf001), fj.fusion_daily_rollup(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan
