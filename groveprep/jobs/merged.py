@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groveprep.operators.ml import union_splits
+from groveprep.operators.ml import merge_datasets, union_splits
 from groveprep.plans import depth, fusion, merged
 from groveprep.sources.tables import DEPTH_TABLES, read_tables
 
@@ -32,7 +32,6 @@ def merged_training_set_vwc(spark: SparkSession, root: str) -> DataFrame:
 def merge_split_datasets(spark: SparkSession, root: str) -> DataFrame:
     """The merge step alone: depth splits' shared columns appended with offset ids and a crop tag."""
     own = merged.harmonize(_fusion_daily(spark, root)).splits
-    from groveprep.operators.ml import merge_datasets
     return merge_datasets(own, _depth(spark, root).splits, merged.SHARED, "composite_group_id")
 
 

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveprep.functions.keys import composite_key, integer_of_text, integer_text, last_token, value_by_rule
 from groveprep.functions.timestamps import (
     anchor_at,
+    epoch_micros,
     from_epoch_micros,
     calendar_parts,
     interval_seconds,
@@ -277,10 +278,6 @@ def coverage_report(curated: DataFrame, step_seconds: int = HALF_HOUR_SECONDS) -
     """Per tree: first and last grid slot with a reading, slots covered, slots expected between
     them, and the longest run of empty slots. Readings are reduced to distinct (tree, slot)
     pairs first, so a high-rate logger weighs no more than any other tree."""
-    from pyspark.sql import Window
-
-    from groveprep.functions.timestamps import epoch_micros
-
     step = step_seconds * 1000000
     slots = curated.select("tree_id", (epoch_micros("datetime") / F.lit(step)).cast("long").alias("slot")).distinct()
     w = Window.partitionBy("tree_id").orderBy("slot")
