@@ -34,14 +34,17 @@ def _means(spark, root, with_count=True) -> DataFrame:
 
 
 def depth_daily_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean moisture and temperature per orchard, plot, depth and day, with the number of readings."""
     return _means(spark, root)
 
 
 def station_rain_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rain of every station allocated to an orchard."""
     return depth.rain_by_orchard(_t(spark, root, "station_daily"))
 
 
 def eto_daily_global(spark: SparkSession, root: str) -> DataFrame:
+    """Reference evapotranspiration per day and station, with how many such rows share the day."""
     eto = depth.eto_by_date(_t(spark, root, "station_daily"))
     return eto.withColumn("n_on_date", F.count(F.lit(1)).over(Window.partitionBy("date")))
 
@@ -51,6 +54,7 @@ def _day_keys(spark, root) -> DataFrame:
 
 
 def yearly_treatment_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Irrigation and pruning treatment of each plot-depth-day from the plot's yearly treatment, with defaults."""
     joined = enrich.attach(_day_keys(spark, root), depth.yearly_treatments(_t(spark, root, "treatment")),
                            ["plot_id", "measurement_year"], "left",
                            {"irrigation_treatment": "FI", "pruning_treatment": "NRP"})
@@ -58,18 +62,21 @@ def yearly_treatment_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plot_irrigation_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Irrigation gifts of each plot-depth-day (0 when none)."""
     joined = enrich.attach(_day_keys(spark, root), depth.daily_irrigation(_t(spark, root, "irrigation_intervention")),
                            ["plot_id", "measurement_date"], "left", {"irrigation_amount": 0.0})
     return joined.select(*depth.DAY_KEYS, "irrigation_amount")
 
 
 def plot_label_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Stem water potential labels of each plot-depth-day."""
     joined = enrich.attach(_day_keys(spark, root), depth.daily_labels(_t(spark, root, "swp")),
                            ["plot_id", "measurement_date"], "left")
     return joined.select(*depth.DAY_KEYS, "swp_mpa")
 
 
 def composite_key_job(spark: SparkSession, root: str) -> DataFrame:
+    """Series id of each plot-depth-day: orchard, plot, depth and year joined by underscores."""
     keys = _day_keys(spark, root)
     return keys.withColumn("composite_group_id", composite_key(list(depth.SERIES_KEYS)))
 
@@ -83,12 +90,14 @@ def select_series(spark: SparkSession, root: str, min_rows: int = 30) -> DataFra
 
 
 def pressure_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Each soil water potential reading also in centimetres of water."""
     sm = _t(spark, root, "soil_moisture")
     return sm.select("sensor_id", "measurement_date", "depth_cm", "soil_moisture",
                      head_cm("soil_moisture").alias("head_cm"))
 
 
 def water_retention_convert(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean soil water potential converted to water content with the orchard's retention curve."""
     means = _means(spark, root, with_count=False)
     sites = depth.orchard_attributes(_t(spark, root, "field_sensor")).select("orchard_id", "orchard_name")
     return means.join(sites, "orchard_id", "left").select(
@@ -97,14 +106,17 @@ def water_retention_convert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def depth_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Daily depth rows with site, ETo, rain, treatment, irrigation and label attached."""
     return depth.feature_table(_tables(spark, root))
 
 
 def fill_constants(spark: SparkSession, root: str) -> DataFrame:
+    """The depth extract with missing treatments and irrigation amounts set to their defaults."""
     return depth.fill_defaults(depth_feature_table(spark, root))
 
 
 def time_step(spark: SparkSession, root: str) -> DataFrame:
+    """Days since the previous row of each depth series (0 for a repeated day)."""
     ft = depth_feature_table(spark, root)
     w = Window.partitionBy(*depth.SERIES_KEYS).orderBy("measurement_date")
     return ft.select(*depth.DAY_KEYS,
@@ -112,22 +124,27 @@ def time_step(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_saturated_series(spark: SparkSession, root: str) -> DataFrame:
+    """Depth rows of series that never reach the probe's saturation floor."""
     return depth.screen(depth_feature_table(spark, root), ["saturated"])
 
 
 def drop_all_null_series(spark: SparkSession, root: str) -> DataFrame:
+    """Depth rows of series with at least one moisture value."""
     return depth.screen(depth_feature_table(spark, root), ["all_null"])
 
 
 def drop_short_series(spark: SparkSession, root: str) -> DataFrame:
+    """Depth rows of series with at least 20 rows."""
     return depth.screen(depth_feature_table(spark, root), ["short"])
 
 
 def drop_gapped_series(spark: SparkSession, root: str) -> DataFrame:
+    """Depth rows of series with one row per consecutive day."""
     return depth.screen(depth_feature_table(spark, root), ["gapped"])
 
 
 def depth_series_screening_report(spark: SparkSession, root: str) -> DataFrame:
+    """Depth series counted under the first screening rule they fail, plus kept and total."""
     return depth.screening_report(depth_feature_table(spark, root))
 
 
@@ -136,34 +153,41 @@ def _screened_filled(spark, root) -> DataFrame:
 
 
 def depth_pivot_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Screened depth rows as one row per plot and day with a moisture column per depth."""
     return depth.pivot_depths(_screened_filled(spark, root))
 
 
 def drop_blank_row_series(spark: SparkSession, root: str) -> DataFrame:
+    """Wide series without a day that lacks moisture at every depth."""
     return depth.drop_blank_rows(depth_pivot_wide(spark, root))
 
 
 def missing_indicators_impute(spark: SparkSession, root: str) -> DataFrame:
+    """Wide rows with missing-moisture flags, then moisture filled with 1 and temperature with -10."""
     imputed = depth.impute(drop_blank_row_series(spark, root))
     return imputed.select(*depth.WIDE_KEYS, *depth.WIDE_VALUE_COLUMNS,
                           *[f"{c}_missing" for c in depth.MOIST_COLUMNS])
 
 
 def pivot_not_null_check(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Wide columns still holding nulls after filling (none in a correct run); strict mode fails on any."""
     imputed = depth.impute(drop_blank_row_series(spark, root))
     return depth.not_null_report(imputed, strict)
 
 
 def depth_rejoin_after_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Wide rows with the depth-independent columns restored from the long table."""
     screened = _screened_filled(spark, root)
     return depth.rejoin(depth.pivot_depths(screened), screened)
 
 
 def depth_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Train, val and test rows of the depth job, encoded and scaled."""
     return depth.training_set(_tables(spark, root)).splits
 
 
 def depth_training_set_vwc(spark: SparkSession, root: str) -> DataFrame:
+    """The depth job with moisture converted to water content before the split."""
     return depth.training_set(_tables(spark, root), vwc=True).splits
 
 

@@ -64,61 +64,73 @@ def halfhourly_weather_ingest(spark: SparkSession, root: str, out_root: str | No
 
 
 def sentinel_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Probe readings whose four channels are all present and none is the invalid marker -1 (NaN passes)."""
     return clean.sentinel_filter(_t(spark, root, "vol_water_content"), PROBE_CHANNELS)
 
 
 def round_half_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading's raw time next to its nearest half hour, exact quarter-hour ties to the even half hour."""
     v = _t(spark, root, "vol_water_content")
     return v.select("id", "datetime", round_to_step("datetime", fusion.HALF_HOUR_SECONDS).alias("rounded"))
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Month, year, hour and day of month of each reading's raw time, without zone conversion."""
     v = _t(spark, root, "vol_water_content")
     parts = calendar_parts("datetime", ("month", "year", "hour", "day"))
     return v.select("id", *[c.alias(n) for n, c in parts.items()])
 
 
 def treatment_by_tree_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Irrigation treatment of each database-feed tree from the per-tree rule (the listed tree is 1, others 3)."""
     trees = _t(spark, root, "vol_water_content").select("tree_id").distinct()
     return trees.select("tree_id", value_by_rule("tree_id", fusion.TREATMENT_BY_TREE,
                                                  fusion.DEFAULT_TREATMENT).alias("treatment"))
 
 
 def last_token_field(spark: SparkSession, root: str) -> DataFrame:
+    """Field of each tree: the text after the last underscore of its id, white space kept."""
     trees = _t(spark, root, "vol_water_content").select("tree_id").distinct()
     return trees.select("tree_id", last_token("tree_id").alias("field_id"))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Null count per column of the raw probe feed, to see how complete each channel is."""
     return quality.null_counts(_t(spark, root, "vol_water_content"))
 
 
 def parse_mixed_timestamps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weather timestamp text parsed from any of the accepted layouts, floored to the second."""
     w = _t(spark, root, "halfhourly_meteo")
     return w.select("id", "datetime", parse_mixed_timestamps("datetime").alias("parsed"))
 
 
 def patch_known_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed weather times with the known bad records moved by their correction."""
     w = _t(spark, root, "halfhourly_meteo").select("id", parse_mixed_timestamps("datetime").alias("datetime"))
     return clean.patch_timestamps(w, "id", "datetime", fusion.WEATHER_CORRECTIONS)
 
 
 def drop_incomplete_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Half-hourly weather records that carry both temperature and humidity."""
     w = _t(spark, root, "halfhourly_meteo")
     return clean.drop_null_rows(w, ["avg_temp", "avg_humidity"]).select(
         "id", "field_id", "datetime", "avg_temp", "avg_humidity")
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather reduced to the columns the daily join needs, in a fixed order."""
     return clean.project(_t(spark, root, "daily_meteo"), ["date", "field_id", "temp", "precip_mm", "eto_mm"])
 
 
 def between_dates(spark: SparkSession, root: str, lo: str = "2010-01-01", hi: str = "2010-03-31") -> DataFrame:
+    """Daily weather rows in a date range, both ends included."""
     d = _t(spark, root, "daily_meteo")
     return clean.between(d, "date", F.lit(lo).cast("date"), F.lit(hi).cast("date"))
 
 
 def normalize_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Irrigation keys written as canonical text (plain integers, ISO dates) so they match keys built elsewhere."""
     irr = _t(spark, root, "irrigation")
     return irr.select(date_text("date").alias("date"), integer_text("plot_id").alias("plot_id"),
                       integer_text("field_id").alias("field_id"), integer_text("treatment").alias("treatment"),
@@ -126,16 +138,19 @@ def normalize_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def to_calendar_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Label timestamps truncated to their calendar day."""
     s = _t(spark, root, "tree_swp")
     return s.select(to_calendar_date("date").alias("date"), "tree_id", "avg_swp", "treatment")
 
 
 def anchor_at_noon(spark: SparkSession, root: str) -> DataFrame:
+    """Each label stamped at noon of its day, the time of the sub-daily bin it belongs to."""
     s = _t(spark, root, "tree_swp")
     return s.select("tree_id", "treatment", "avg_swp", anchor_at("date", 12).alias("datetime"))
 
 
 def distinct_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels reduced to calendar days with exact repeats removed; differing values on a day both stay."""
     s = _t(spark, root, "tree_swp")
     return clean.distinct_rows(s.select(to_calendar_date("date").alias("date"), "tree_id", "avg_swp", "treatment"))
 
@@ -152,11 +167,13 @@ def mask_label_outliers(spark: SparkSession, root: str) -> DataFrame:
 # -- alignment ------------------------------------------------------------------------------
 
 def tree_attributes_join(spark: SparkSession, root: str) -> DataFrame:
+    """Curated readings with the plot of their tree; unknown trees keep their readings with a null plot."""
     curated = fusion.curate_probe_feed(_t(spark, root, "vol_water_content"))
     return fusion.with_tree_plots(curated, _t(spark, root, "trees")).select(*curated.columns, "plot_id")
 
 
 def subdaily_weather_join(spark: SparkSession, root: str) -> DataFrame:
+    """Curated readings with the half-hourly weather of their field and half hour."""
     curated = fusion.curate_probe_feed(_t(spark, root, "vol_water_content"))
     weather = fusion.curate_halfhourly_weather(_t(spark, root, "halfhourly_meteo"))
     return fusion.join_halfhourly_weather(curated, weather).select(
@@ -169,6 +186,7 @@ def _rollup(spark, root) -> DataFrame:
 
 
 def fusion_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per tree and day: mean probe channels and mean daily weather of the tree's field."""
     return _rollup(spark, root)
 
 
@@ -178,6 +196,7 @@ def _daily_features(spark, root, masked_flag=None) -> DataFrame:
 
 
 def fusion_daily_features(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tree rows with the day's irrigation (0 when none) and the label, implausible labels masked."""
     return _daily_features(spark, root)
 
 
@@ -189,10 +208,12 @@ def irrigation_key_check(spark: SparkSession, root: str, strict: bool = False) -
 
 
 def label_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last day that carries a usable label."""
     return temporal.label_span(_daily_features(spark, root), "date", fusion.LABEL)
 
 
 def label_span_trim(spark: SparkSession, root: str) -> DataFrame:
+    """Daily features from the look-back before the first label to the last label, with month and year."""
     features = materialize(_daily_features(spark, root))
     trimmed = temporal.trim_to_label_span(features, "date", fusion.LABEL, 120 * 3600)
     return trimmed.withColumns(calendar_parts("date", ("month", "year")))
@@ -203,6 +224,7 @@ def _prepared(spark, root) -> DataFrame:
 
 
 def time_index(spark: SparkSession, root: str) -> DataFrame:
+    """Position of each row in its tree-year series, counting rows, not elapsed days."""
     indexed = ml.time_index(_prepared(spark, root), fusion.SERIES, ["date", "avg_swp", "irr_mm"])
     return indexed.select("tree_id", "date", fusion.SERIES, "time_idx")
 
@@ -219,6 +241,7 @@ def _split(spark, root) -> DataFrame:
 
 
 def time_split_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Rows up to the cutoff as train; later rows as both val and test."""
     return _split(spark, root).select("tree_id", "date", "avg_swp", "split")
 
 
@@ -227,6 +250,7 @@ def _masked(spark, root) -> DataFrame:
 
 
 def half_month_label_mask(spark: SparkSession, root: str) -> DataFrame:
+    """Split rows with val labels kept on days 1-14 and test labels on days 15-31."""
     return _masked(spark, root).select("tree_id", "date", "avg_swp", "split")
 
 
@@ -238,6 +262,7 @@ def minmax_fit(spark: SparkSession, root: str, out_root: str | None = None) -> D
 
 
 def minmax_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Every split scaled to [-1, 1] by the training range, without clipping."""
     split = _split(spark, root)
     scaler = ml.fit_minmax(split.where(F.col("split") == "train"), fusion.DAILY_SCALED)
     masked = ml.half_month_label_mask(split, "date", fusion.LABEL)
@@ -247,15 +272,18 @@ def minmax_apply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_field_split(spark: SparkSession, root: str, held_out: str = "0") -> DataFrame:
+    """Series of the held-out field halved into val and test in a seeded order; other fields train."""
     return ml.holdout_split(_prepared(spark, root), fusion.SERIES, "field_id", held_out)
 
 
 def series_sort(spark: SparkSession, root: str) -> DataFrame:
+    """Position of val and test rows in (series, day) order, as the saved files are ordered."""
     masked = _masked(spark, root).select("split", fusion.SERIES, "date")
     return ml.series_positions(masked, "split", fusion.SERIES, "date")
 
 
 def harmonize_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed daily rows renamed to the depth dataset's column names, with missing-moisture flags."""
     trimmed = label_span_trim(spark, root)
     return ml.harmonize_schema(trimmed, TO_DEPTH_NAMES, FLAGGED)
 
@@ -282,28 +310,34 @@ def _bins(spark, root) -> DataFrame:
 
 
 def fusion_subdaily_bins(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with half-hourly weather resampled per tree into dense 4-hour bins."""
     return _bins(spark, root)
 
 
 def fusion_subdaily_features(spark: SparkSession, root: str) -> DataFrame:
+    """4-hour bins with the day's irrigation and noon labels; bins without weather removed."""
     return fusion.subdaily_features(_bins(spark, root), _t(spark, root, "irrigation"), _t(spark, root, "tree_swp"))
 
 
 # -- training sets --------------------------------------------------------------------------
 
 def daily_training(spark: SparkSession, root: str) -> TrainingSet:
+    """The daily training set with its fitted scaler and dictionary."""
     return fusion.daily_pipeline(read_tables(spark, root, fusion_tables()), DAILY_CUTOFF)
 
 
 def fusion_tables():
+    """Source tables read by the sub-daily jobs."""
     return ["vol_water_content", "trees", "daily_meteo", "halfhourly_meteo", "irrigation", "tree_swp"]
 
 
 def fusion_daily_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Train, val and test rows of the daily job, encoded and scaled."""
     return daily_training(spark, root).splits
 
 
 def fusion_subdaily_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Train, val and test rows of the 4-hour job, encoded and scaled."""
     return fusion.subdaily_pipeline(read_tables(spark, root, fusion_tables()), DAILY_CUTOFF).splits
 
 
@@ -323,11 +357,13 @@ def write_training_set(ts: TrainingSet, out_root: str, name: str) -> DataFrame:
 
 def training_set_write(spark: SparkSession, root: str, out_root: str | None = None,
                        name: str = "fusion_daily") -> DataFrame:
+    """Write the daily training set (splits, scaler, dictionary) and report the rows stored per artifact."""
     out = out_root or f"{checkpoint_root(spark)}/groveprep/datasets"
     return write_training_set(daily_training(spark, root), out, name)
 
 
 def saved_dataset_paths(spark: SparkSession, out_root: str | None = None, name: str = "fusion_daily") -> dict:
+    """Where the daily training set and its fitted state are saved by default."""
     return dataset_paths(out_root or f"{checkpoint_root(spark)}/groveprep/datasets", name)
 
 

@@ -22,10 +22,12 @@ def _depth(spark, root, vwc=False):
 
 
 def merged_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Daily orange training set in the depth schema with the depth training set appended per split."""
     return merged.merged_training_set(_fusion_daily(spark, root), _depth(spark, root).splits).splits
 
 
 def merged_training_set_vwc(spark: SparkSession, root: str) -> DataFrame:
+    """As the merged training set, appending the water-content depth training set."""
     return merged.merged_training_set(_fusion_daily(spark, root), _depth(spark, root, vwc=True).splits).splits
 
 
