@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from groveprep.operators.enrich import broadcast_if_small
 from groveprep.functions.timestamps import (
     SECONDS_PER_DAY,
     bin_index,
@@ -67,8 +68,9 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
         origin = None
         rows = df
     else:
+        # one row per series; broadcast once its size is checked so a hot series is not one task
         starts = df.groupBy(key).agg(F.min(midnight_origin(ts)).alias("_origin"))
-        rows = df.join(starts, key)
+        rows = df.join(broadcast_if_small(starts), key)
         origin = F.col("_origin")
     order = F.struct(*[F.col(c) for c in order_by])
     binned = rows.withColumn("_bin", bin_index(ts, every_seconds, origin))

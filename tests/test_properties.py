@@ -120,3 +120,16 @@ def test_fact_row_jobs_never_funnel_into_one_partition(spark, sf001):
                dj.drop_gapped_series(spark, sf001), fj.fusion_daily_rollup(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan
+
+
+def test_subdaily_pipeline_at_a_rate_not_dividing_a_day(spark, sf001):
+    from groveprep.functions.timestamps import epoch_micros
+
+    tables = read_tables(spark, sf001, ["vol_water_content", "trees", "halfhourly_meteo", "irrigation", "tree_swp"])
+    ts = fusion.subdaily_pipeline(tables, sample_rate="5h")
+    rows = ts.splits.select("tree_id", "datetime").distinct()
+    # bins start 5 h apart from midnight of each tree's first day
+    first = (rows.groupBy("tree_id").agg(F.min("datetime").alias("t0"))
+             .join(rows, "tree_id")
+             .select(((epoch_micros("datetime") - epoch_micros("t0")) % (5 * 3600 * 1000000)).alias("r")))
+    assert first.where("r <> 0").count() == 0
