@@ -100,7 +100,7 @@ def water_retention_convert(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean soil water potential converted to water content with the orchard's retention curve."""
     means = _means(spark, root, with_count=False)
     sites = depth.orchard_attributes(_t(spark, root, "field_sensor")).select("orchard_id", "orchard_name")
-    return means.join(sites, "orchard_id", "left").select(
+    return means.join(enrich.broadcast_if_small(sites), "orchard_id", "left").select(
         "orchard_id", "plot_id", "depth_cm", "measurement_date", "orchard_name", "avg_moist",
         water_retention("avg_moist", "orchard_name").alias("vwc"))
 

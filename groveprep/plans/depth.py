@@ -64,7 +64,8 @@ def daily_means(soil_moisture: DataFrame, field_sensor: DataFrame, with_count: b
     Saturated values are averaged like any other; repeated rows weigh as often as they
     occur. The aggregation runs partially before its shuffle.
     """
-    located = soil_moisture.join(placed_sensors(field_sensor), "sensor_id")
+    # one row per sensor; broadcast after a size check so a sensor with most readings is not one task
+    located = soil_moisture.join(broadcast_if_small(placed_sensors(field_sensor)), "sensor_id")
     aggs = [F.avg("soil_moisture").alias("avg_moist"), F.avg("soil_temp").alias("avg_soil_temp")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("n_rows"))
@@ -121,7 +122,8 @@ def feature_table(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.col("date").alias("measurement_date"), "ETo"))
     rain = rain_by_orchard(tables["station_daily"]).select(
         "orchard_id", F.col("date").alias("measurement_date"), "precip_daily")
-    out = (means.join(orchard_attributes(tables["field_sensor"]), "orchard_id")
+    # a handful of orchards: a shuffle join on orchard_id would use as many tasks as orchards
+    out = (means.join(broadcast_if_small(orchard_attributes(tables["field_sensor"])), "orchard_id")
            .join(eto, "measurement_date")
            .join(rain, ["measurement_date", "orchard_id"], "left")
            .join(yearly_treatments(tables["treatment"]), ["plot_id", "measurement_year"], "left")
