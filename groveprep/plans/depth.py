@@ -31,7 +31,7 @@ from groveprep.operators.quality import (
     screening_report as _screening_report,
 )
 from groveprep.operators.reshape import pivot_wide, rejoin_attributes
-from groveprep.plans.common import TrainingSet, encode, split_and_scale
+from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
 from groveprep.runtime import materialize
 
 DEPTHS = (30, 60, 90)
@@ -192,15 +192,23 @@ def to_water_content(df: DataFrame, curves: Mapping[str, RetentionCurve] = ORCHA
 
 
 def training_set(tables: Mapping[str, DataFrame], cutoff: str = "2009", vwc: bool = False,
-                 curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES, strict: bool = False) -> TrainingSet:
-    """Depth job end to end: wide table, codes, month, time index, optional conversion, split, scaling."""
+                 curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES, strict: bool = False,
+                 held_out_orchard: str | None = None) -> TrainingSet:
+    """Depth job end to end: wide table, codes, month, time index, optional conversion, split, scaling.
+
+    By default the split is by time; with ``held_out_orchard`` the other orchards train and the
+    held-out orchard's series are halved into val and test.
+    """
     wide = materialize(wide_table(tables, strict))
     coded, dictionary = encode(wide, ENCODED, list(WIDE_KEYS))
     dated = coded.withColumn("month", F.month("measurement_date"))
     indexed = time_index(dated, SERIES, ["measurement_date", LABEL, "irrigation_amount", "ETo", "precip_daily"])
     if vwc:
         indexed = to_water_content(indexed, curves)
-    splits, scaler = split_and_scale(indexed, "measurement_date", LABEL, cutoff, SCALED)
+    if held_out_orchard is not None:
+        splits, scaler = holdout_split_and_scale(indexed, SERIES, "orchard_id", held_out_orchard, SCALED)
+    else:
+        splits, scaler = split_and_scale(indexed, "measurement_date", LABEL, cutoff, SCALED)
     return TrainingSet(splits, scaler, dictionary, SERIES, "measurement_date")
 
 

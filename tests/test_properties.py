@@ -133,3 +133,14 @@ def test_subdaily_pipeline_at_a_rate_not_dividing_a_day(spark, sf001):
              .join(rows, "tree_id")
              .select(((epoch_micros("datetime") - epoch_micros("t0")) % (5 * 3600 * 1000000)).alias("r")))
     assert first.where("r <> 0").count() == 0
+
+
+def test_depth_holdout_orchard(spark, sf001):
+    from groveprep.plans import depth
+    from groveprep.sources.tables import DEPTH_TABLES
+    splits = depth.training_set(read_tables(spark, sf001, DEPTH_TABLES), held_out_orchard="1").splits.cache()
+    assert splits.where("split = 'train' AND orchard_id = 1").count() == 0
+    held = splits.where("split <> 'train'").select("composite_group_id", "split").distinct()
+    assert held.where("split = 'val'").count() == held.count() // 2
+    assert splits.where("split = 'train'").count() > 0
+    splits.unpersist()
