@@ -177,8 +177,7 @@ def pivot_not_null_check(spark: SparkSession, root: str, strict: bool = False) -
 
 def depth_rejoin_after_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Wide rows with the depth-independent columns restored from the long table."""
-    screened = _screened_filled(spark, root)
-    return depth.rejoin(depth.pivot_depths(screened), screened)
+    return depth.restore_attributes(depth.pivot_depths(_screened_filled(spark, root), carry=depth.ATTRIBUTES))
 
 
 def depth_training_set(spark: SparkSession, root: str) -> DataFrame:

@@ -73,12 +73,13 @@ def screening_report(df: DataFrame, keys: Sequence[str], time_col: str, value_co
     return row.selectExpr(f"stack({len(names) + 1}, {stack}) as (reason, n_series)")
 
 
-def drop_series_with_blank_row(df: DataFrame, series_col: str, value_cols: Sequence[str]) -> DataFrame:
-    """Drop a whole series when any one row has all ``value_cols`` null."""
+def drop_series_with_blank_row(df: DataFrame, series: str | Sequence[str], value_cols: Sequence[str]) -> DataFrame:
+    """Drop a whole series (one key column or several) when any one row has all ``value_cols`` null."""
     blank = None
     for c in value_cols:
         blank = F.col(c).isNull() if blank is None else blank & F.col(c).isNull()
-    w = Window.partitionBy(series_col)
+    keys = [series] if isinstance(series, str) else list(series)
+    w = Window.partitionBy(*keys)
     return (df.withColumn("_blank", F.max(blank).over(w))
             .where(~F.col("_blank")).drop("_blank"))
 

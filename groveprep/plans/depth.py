@@ -30,7 +30,7 @@ from groveprep.operators.quality import (
     nulls_remaining,
     screening_report as _screening_report,
 )
-from groveprep.operators.reshape import pivot_wide, rejoin_attributes
+from groveprep.operators.reshape import CARRIED, explode_carried, pivot_wide, rejoin_attributes
 from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
 from groveprep.runtime import materialize
 
@@ -147,18 +147,33 @@ def screening_report(df: DataFrame, floor: float = -199.0, min_rows: int = 20) -
     return _screening_report(df, SERIES_KEYS, "measurement_date", "avg_moist", floor=floor, min_rows=min_rows)
 
 
-def pivot_depths(screened: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFrame:
-    """One row per (orchard, plot, day): moisture per depth and temperature at the shallowest depth."""
+def pivot_depths(screened: DataFrame, depths: Sequence[int] = DEPTHS, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per (orchard, plot, day): moisture per depth and temperature at the shallowest depth.
+
+    ``carry`` keeps the distinct combinations of depth-independent columns per day for
+    :func:`restore_attributes`.
+    """
     wide = pivot_wide(screened, WIDE_KEYS, "depth_cm",
-                      {"avg_moist": list(depths), "avg_soil_temp": [depths[0]]})
+                      {"avg_moist": list(depths), "avg_soil_temp": [depths[0]]}, carry=carry)
     year = F.year("measurement_date")
+    extra = [CARRIED] if carry else []
     return wide.select(*WIDE_KEYS, year.alias("measurement_year"), *MOIST_COLUMNS, "avg_soil_temp_30",
-                       composite_key(["orchard_id", "plot_id", year]).alias(SERIES))
+                       composite_key(["orchard_id", "plot_id", year]).alias(SERIES), *extra)
+
+
+def restore_attributes(wide: DataFrame) -> DataFrame:
+    """Wide rows times the distinct depth-independent combinations of their day (carried
+    through the pivot), as a left join on (orchard, plot, day) to those combinations would give."""
+    return explode_carried(wide)
 
 
 def drop_blank_rows(wide: DataFrame) -> DataFrame:
-    """Drop a wide series when any single day lacks moisture at every depth."""
-    return drop_series_with_blank_row(wide, SERIES, MOIST_COLUMNS)
+    """Drop a wide series when any single day lacks moisture at every depth.
+
+    The series is identified by its key parts (orchard, plot, year), which name the same
+    series as its text id and let the window reuse a partitioning by (orchard, plot).
+    """
+    return drop_series_with_blank_row(wide, ["orchard_id", "plot_id", "measurement_year"], MOIST_COLUMNS)
 
 
 def impute(wide: DataFrame) -> DataFrame:
@@ -177,12 +192,19 @@ def rejoin(wide: DataFrame, screened_filled: DataFrame) -> DataFrame:
 
 
 def wide_table(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
-    """Extract, fill, screen, pivot, drop blank-row series, flag and fill, rejoin."""
-    screened = screen(fill_defaults(feature_table(tables)))
-    wide = impute(drop_blank_rows(pivot_depths(screened)))
+    """Extract, fill, screen, pivot, drop blank-row series, flag and fill, rejoin.
+
+    The daily table is hash-partitioned once by (orchard, plot): the screening windows, the
+    pivot and the blank-row window all key on supersets of it, so none of them shuffles again,
+    and the depth-independent columns travel through the pivot instead of being re-joined.
+    A partition holds whole plots, bounded by days x depths, not by the raw reading volume
+    (readings were aggregated per day before).
+    """
+    daily = fill_defaults(feature_table(tables)).repartition("orchard_id", "plot_id")
+    wide = impute(drop_blank_rows(pivot_depths(screen(daily), carry=ATTRIBUTES)))
     if strict:
-        not_null_report(wide, strict=True)
-    return rejoin(wide, screened)
+        not_null_report(wide.drop(CARRIED), strict=True)
+    return restore_attributes(wide)
 
 
 def to_water_content(df: DataFrame, curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES,
