@@ -6,7 +6,7 @@ Stages (each usable alone):
 1. ``daily_means`` - readings located in plots, averaged per plot, depth and day
 2. ``feature_table`` - plus orchard, ETo (on the date alone), rain, treatment, irrigation, label
 3. ``screen`` / ``screening_report`` - drop saturated, all-null, short and gapped series
-4. ``pivot_depths`` / ``drop_blank_rows`` / ``impute`` / ``rejoin`` - the wide table
+4. ``pivot_depths`` / ``drop_blank_rows`` / ``impute`` / ``restore_attributes`` - the wide table
 5. ``training_set`` - codes, month, time index, optional water-content conversion, split, scaling
 """
 
@@ -30,7 +30,7 @@ from groveprep.operators.quality import (
     nulls_remaining,
     screening_report as _screening_report,
 )
-from groveprep.operators.reshape import CARRIED, explode_carried, pivot_wide, rejoin_attributes
+from groveprep.operators.reshape import CARRIED, explode_carried, pivot_wide
 from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
 from groveprep.runtime import materialize
 
@@ -186,11 +186,6 @@ def not_null_report(imputed: DataFrame, strict: bool = False) -> DataFrame:
     return enforce_empty(report, "nulls after filling the wide depth table") if strict else report
 
 
-def rejoin(wide: DataFrame, screened_filled: DataFrame) -> DataFrame:
-    """Restore the depth-independent columns from the long table (distinct combinations)."""
-    return rejoin_attributes(wide, screened_filled, WIDE_KEYS, ATTRIBUTES)
-
-
 def wide_table(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
     """Extract, fill, screen, pivot, drop blank-row series, flag and fill, rejoin.
 
