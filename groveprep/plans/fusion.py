@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from groveprep.functions.keys import composite_key, integer_of_text, integer_text, last_token, value_by_rule
 from groveprep.functions.timestamps import (
     anchor_at,
-    epoch_micros,
+    bin_index,
     from_epoch_micros,
     calendar_parts,
     interval_seconds,
@@ -279,7 +279,7 @@ def coverage_report(curated: DataFrame, step_seconds: int = HALF_HOUR_SECONDS) -
     them, and the longest run of empty slots. Readings are reduced to distinct (tree, slot)
     pairs first, so a high-rate logger weighs no more than any other tree."""
     step = step_seconds * 1000000
-    slots = curated.select("tree_id", (epoch_micros("datetime") / F.lit(step)).cast("long").alias("slot")).distinct()
+    slots = curated.select("tree_id", bin_index("datetime", step_seconds).alias("slot")).distinct()
     w = Window.partitionBy("tree_id").orderBy("slot")
     gaps = slots.withColumn("gap", F.col("slot") - F.lag("slot").over(w) - 1)
     return gaps.groupBy("tree_id").agg(
