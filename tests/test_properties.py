@@ -144,3 +144,19 @@ def test_depth_holdout_orchard(spark, sf001):
     assert held.where("split = 'val'").count() == held.count() // 2
     assert splits.where("split = 'train'").count() > 0
     splits.unpersist()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = {}
+        for zone in ("UTC", "Europe/Madrid", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            bins = fj.fusion_subdaily_bins(spark, sf001).select("tree_id", "datetime", "date", "vmc_10")
+            feats = fj.fusion_daily_features(spark, sf001).select("tree_id", "date", "avg_swp", "irr_mm")
+            weather = fj.patch_known_timestamps(spark, sf001)
+            out[zone] = (sorted(map(tuple, bins.collect())), sorted(map(tuple, feats.collect()), key=repr),
+                         sorted(map(tuple, weather.collect()), key=repr))
+        assert out["UTC"] == out["Europe/Madrid"] == out["America/Los_Angeles"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
