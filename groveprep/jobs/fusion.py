@@ -26,7 +26,6 @@ from groveprep.sources.files import (
     SCALER_SCHEMA,
     SPLITS,
     dataset_paths,
-    write_dataset,
     write_fitted,
 )
 from groveprep.sources.tables import PROBE_CHANNELS, read_table, read_tables
@@ -344,8 +343,7 @@ def fusion_subdaily_training_set(spark: SparkSession, root: str) -> DataFrame:
 def write_training_set(ts: TrainingSet, out_root: str, name: str) -> DataFrame:
     """Write splits, scaler and dictionary; return one row per artifact with the row count read back."""
     spark = ts.splits.sparkSession
-    paths = write_dataset(ts.splits, ts.scaler, ts.dictionary, out_root, name,
-                          sort_by=[ts.series_col, ts.time_col])
+    paths = ts.save(out_root, name)
     counts = None
     for artifact in (*SPLITS, "scaler", "dictionary"):
         reader = spark.read.parquet if artifact in SPLITS else spark.read.json

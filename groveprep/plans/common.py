@@ -18,6 +18,7 @@ from groveprep.operators.ml import (
     time_split,
 )
 from groveprep.runtime import materialize
+from groveprep.sources.files import write_dataset
 
 
 @dataclass
@@ -31,8 +32,15 @@ class TrainingSet:
     time_col: str
 
     def split(self, name: str) -> DataFrame:
+        """Rows of one split (``train``, ``val`` or ``test``) without the split column."""
         return self.splits.where(F.col("split") == name).drop("split")
 
+    def save(self, root: str, name: str) -> dict[str, str]:
+        """Write the splits (val and test in series, time order), scaler and dictionary under
+        ``root``; a rerun replaces earlier output. Returns the paths written."""
+        return write_dataset(self.splits, self.scaler, self.dictionary, root, name,
+                             sort_by=[self.series_col, self.time_col])
+
 
 def encode(df: DataFrame, cols: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Fit first-appearance codes on the whole table (before the split) and apply them.
