@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from groveprep.functions.timestamps import cutoff_instant
 from groveprep.operators.enrich import BROADCAST_ROW_LIMIT
-from groveprep.runtime import materialize, shuffle_partitions
+from groveprep.runtime import materialize
 
 
 def rank_in_order(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
@@ -27,9 +27,9 @@ def rank_in_order(df: DataFrame, groups: Sequence[str], order: Sequence[str | Co
     broadcast. The ranged rows are checkpointed first so both uses see the same partitions.
     ``order`` must be a total order for the numbering to be deterministic.
     """
-    spark = df.sparkSession
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(shuffle_partitions(spark), *[F.col(g) for g in groups], *order_cols)
+    # no explicit count: AQE merges adjacent small ranges, so partitions follow the data size
+    ranged = (df.repartitionByRange(*[F.col(g) for g in groups], *order_cols)
               .withColumn("_part", F.spark_partition_id()))
     ranged = materialize(ranged)
     local = Window.partitionBy("_part", *groups).orderBy(*order_cols)

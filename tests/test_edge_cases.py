@@ -226,3 +226,19 @@ def test_rollup_by_type_last_text_and_mean(spark):
                 ("v", T.DoubleType())])
     out = temporal.rollup_by_type(df.drop("o"), ["k", "d"], ["k"]).orderBy("d").collect()
     assert [(r.s, r.v) for r in out] == [("a", 2.0), ("b", None)]
+
+
+@pytest.mark.parametrize("aqe", ["true", "false"])
+def test_distributed_rank_matches_global_row_number(spark, aqe):
+    from pyspark.sql import Window
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", aqe)
+    try:
+        df = spark.range(50_000).select((F.col("id") % 3).cast("string").alias("g"),
+                                        F.xxhash64("id").alias("k"), "id")
+        got = ml.rank_in_order(df, ["g"], ["k", "id"], "pos")
+        want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("k", "id")) - 1)
+        bad = got.join(want, ["g", "k", "id"]).where(F.col("pos") != F.col("want"))
+        assert bad.count() == 0 and got.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
