@@ -117,7 +117,10 @@ def join_halfhourly_weather(readings: DataFrame, weather: DataFrame) -> DataFram
     """
     w = weather.withColumnRenamed("datetime", "_wtime").withColumnRenamed("field_id", "_wfield")
     keyed = readings.withColumn("_field_key", integer_of_text("field_id"))
-    cond = (keyed["datetime"] == w["_wtime"]) & (keyed["_field_key"] == w["_wfield"])
+    # SQL equality written as a null-safe match guarded on the reading side: no not-null filter
+    # is inferred for the weather side, so its parsed time is computed once, not twice
+    cond = (keyed["datetime"].eqNullSafe(w["_wtime"]) & keyed["_field_key"].eqNullSafe(w["_wfield"])
+            & keyed["datetime"].isNotNull() & keyed["_field_key"].isNotNull())
     return keyed.join(w, cond, "left").drop("_wtime", "_wfield", "_field_key")
 
 
