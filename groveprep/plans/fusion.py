@@ -230,8 +230,8 @@ def training_set(prepared: DataFrame, time_col: str = "date", cutoff: str = "201
     with half-month label masks). With ``held_out_field`` the split is by field instead: the
     other fields train, the held-out field's series are halved into val and test.
     """
-    prepared = materialize(prepared)
-    indexed = time_index(prepared, SERIES, [time_col, LABEL, "irr_mm"])
+    # checkpoint after the time index: it feeds the dictionary fit, the codes and the split
+    indexed = materialize(time_index(prepared, SERIES, [time_col, LABEL, "irr_mm"]))
     if held_out_field is not None:
         # codes are taken before the split in both modes; series ids stay text for the hold-out order
         splits, scaler = holdout_split_and_scale(indexed, SERIES, "field_id", held_out_field, scaled)
