@@ -217,6 +217,13 @@ def training_set(tables: Mapping[str, DataFrame], cutoff: str = "2009", vwc: boo
     held-out orchard's series are halved into val and test.
     """
     wide = materialize(wide_table(tables, strict))
+    return training_set_from_wide(wide, cutoff, vwc, curves, held_out_orchard)
+
+
+def training_set_from_wide(wide: DataFrame, cutoff: str = "2009", vwc: bool = False,
+                           curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES,
+                           held_out_orchard: str | None = None) -> TrainingSet:
+    """Codes, month, time index, optional conversion, split and scaling of a (materialized) wide table."""
     coded, dictionary = encode(wide, ENCODED, list(WIDE_KEYS))
     dated = coded.withColumn("month", F.month("measurement_date"))
     indexed = time_index(dated, SERIES, ["measurement_date", LABEL, "irrigation_amount", "ETo", "precip_daily"])
@@ -231,12 +238,14 @@ def training_set(tables: Mapping[str, DataFrame], cutoff: str = "2009", vwc: boo
 
 def run_counts(tables: Mapping[str, DataFrame], cutoff: str = "2009") -> DataFrame:
     """Rows per split of the depth training set (val and test hold the same rows, so the total
-    counts them twice) and the number of wide series dropped because a day lacked every depth."""
-    screened = screen(fill_defaults(feature_table(tables)))
-    wide = materialize(pivot_depths(screened))
-    n_before = wide.select(SERIES).distinct().count()
-    n_after = drop_blank_rows(wide).select(SERIES).distinct().count()
-    splits = training_set(tables, cutoff).splits
+    counts them twice) and the number of wide series dropped because a day lacked every depth.
+    The depth chain is built once and shared by the counts and the training set."""
+    daily = fill_defaults(feature_table(tables)).repartition("orchard_id", "plot_id")
+    pivot = materialize(pivot_depths(screen(daily), carry=ATTRIBUTES))
+    wide = materialize(restore_attributes(impute(drop_blank_rows(pivot))))
+    n_before = pivot.select("orchard_id", "plot_id", "measurement_year").distinct().count()
+    n_after = wide.select("orchard_id", "plot_id", "measurement_year").distinct().count()
+    splits = training_set_from_wide(wide, cutoff).splits
     row = splits.agg(*[F.count_if(F.col("split") == s).alias(f"rows_{s}") for s in ("train", "val", "test")],
                      F.count(F.lit(1)).alias("rows_total"))
     row = row.withColumn("series_dropped_blank_rows", F.lit(n_before - n_after).cast("long"))

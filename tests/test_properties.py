@@ -160,3 +160,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert out["UTC"] == out["Europe/Madrid"] == out["America/Los_Angeles"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_depth_run_counts_agree_with_the_jobs(spark, sf001):
+    rc = {r.metric: r.value for r in dj.depth_run_counts(spark, sf001).collect()}
+    ts = {r.split: r["count"] for r in dj.depth_training_set(spark, sf001).groupBy("split").count().collect()}
+    before = dj.depth_pivot_wide(spark, sf001).select("composite_group_id").distinct().count()
+    after = dj.drop_blank_row_series(spark, sf001).select("composite_group_id").distinct().count()
+    assert [rc[f"rows_{s}"] for s in ("train", "val", "test")] == [ts.get(s, 0) for s in ("train", "val", "test")]
+    assert rc["rows_total"] == sum(ts.values())
+    assert rc["series_dropped_blank_rows"] == before - after
