@@ -33,4 +33,8 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    """Small copies of the tables with nulls, repeated rows and repeated keys, beside the scales."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path
