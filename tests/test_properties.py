@@ -170,3 +170,26 @@ def test_depth_run_counts_agree_with_the_jobs(spark, sf001):
     assert [rc[f"rows_{s}"] for s in ("train", "val", "test")] == [ts.get(s, 0) for s in ("train", "val", "test")]
     assert rc["rows_total"] == sum(ts.values())
     assert rc["series_dropped_blank_rows"] == before - after
+
+
+def test_results_do_not_depend_on_input_order(spark, sf001):
+    tables = read_tables(spark, sf001, NAMES)
+    shuffled = dict(tables)
+    shuffled["vol_water_content"] = tables["vol_water_content"].repartition(7).orderBy(F.rand(seed=3))
+    shuffled["tree_swp"] = tables["tree_swp"].repartition(3).orderBy(F.rand(seed=5))
+
+    def snapshot(t):
+        ts = fusion.daily_pipeline(t)
+        rows = ts.splits.select("split", "tree_id", "date", "composite_group_id", "treatment", "time_idx",
+                                "vmc_10", "avg_swp", "irr_mm").collect()
+        return (sorted(map(tuple, ts.dictionary.collect())), sorted(map(tuple, rows), key=repr),
+                sorted(map(tuple, ts.scaler.collect()), key=repr))
+
+    a, b = snapshot(tables), snapshot(shuffled)
+    assert a[0] == b[0]
+    for (c1, lo1, hi1, n1), (c2, lo2, hi2, n2) in zip(a[2], b[2]):  # means differ only in the last bits
+        assert c1 == c2 and n1 == n2 and abs(lo1 - lo2) < 1e-9 and abs(hi1 - hi2) < 1e-9
+    assert len(a[1]) == len(b[1])
+    for x, y in zip(a[1], b[1]):
+        assert x[:6] == y[:6]
+        assert all((u is None and v is None) or abs(u - v) < 1e-9 for u, v in zip(x[6:], y[6:]))
