@@ -193,3 +193,22 @@ def test_results_do_not_depend_on_input_order(spark, sf001):
     for x, y in zip(a[1], b[1]):
         assert x[:6] == y[:6]
         assert all((u is None and v is None) or abs(u - v) < 1e-9 for u, v in zip(x[6:], y[6:]))
+
+
+def test_depth_results_do_not_depend_on_input_order(spark, sf001):
+    from groveprep.plans import depth
+    from groveprep.sources.tables import DEPTH_TABLES
+    tables = read_tables(spark, sf001, DEPTH_TABLES)
+    shuffled = dict(tables)
+    shuffled["soil_moisture"] = tables["soil_moisture"].repartition(5).orderBy(F.rand(seed=7))
+    shuffled["station_daily"] = tables["station_daily"].repartition(3).orderBy(F.rand(seed=11))
+
+    def snapshot(t):
+        ts = depth.training_set(t)
+        keys = ts.splits.select("split", "orchard_id", "plot_id", "measurement_date", "composite_group_id",
+                                "irrigation_treatment", "pruning_treatment", "time_idx", "swp_mpa")
+        return sorted(map(tuple, ts.dictionary.collect())), sorted(map(tuple, keys.collect()), key=repr)
+
+    a, b = snapshot(tables), snapshot(shuffled)
+    assert a[0] == b[0]
+    assert [r[:8] for r in a[1]] == [r[:8] for r in b[1]]
