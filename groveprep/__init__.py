@@ -8,6 +8,7 @@ The package is a set of plain ``DataFrame -> DataFrame`` building blocks:
 * ``groveprep.plans``     - the depth and fusion pipelines composed from the operators
 * ``groveprep.streaming`` - Structured Streaming curation of the probe feed
 * ``groveprep.jobs``      - one function per named job, ``(spark, root) -> DataFrame``
+* ``groveprep.runtime``   - the shared checkpoint folder and lineage cuts
 """
 
 __version__ = "0.1.0"
