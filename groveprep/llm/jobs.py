@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveprep.llm import decontaminate, line_dedup, near_duplicates
+from groveprep.llm import decontaminate, language, line_dedup, near_duplicates, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +28,24 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def _remainder(by: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % by
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document's text, learned from three quarters of the labelled documents; ``held_out`` marks the others."""
+    docs = table(spark, root, "documents")
+    model = language.train(docs.where(_remainder(4) != 2))
+    return (language.identify(docs.select("doc_id", "text"), model)
+            .select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled documents; ``held_out`` marks the others."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    labels = table(spark, root, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
+    model = toxicity.train(docs.where(_remainder(5) != 0).join(labels, "doc_id"))
+    return toxicity.score(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                                              (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
