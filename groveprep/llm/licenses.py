@@ -18,7 +18,7 @@ from groveprep.llm.license_texts import WORDINGS
 #: Every wording has one of these, so sentences without any need no comparison.
 CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warrant", "public domain")
 #: The wordings with the largest size reductions are compared word by word.
-RANKED = 4
+RANKED = 8
 #: Sentences or lines without a cue that a license may have in a row.
 AROUND = 3
 #: Part of a wording's words that may be missing, and that may be added.
@@ -56,8 +56,11 @@ class Scanner:
     def scan(self, text: str) -> list[Found]:
         """All license statements of a text, in order."""
         out = []
-        for start, block in _blocks(text):
-            out += [Found(f.license, f.start + start, f.end + start, f.reduction, f.missing, f.added) for f in self.scan_block(block)]
+        for run, wider in _blocks(text):
+            at, found = run.start, self.scan_block(text[run])
+            if not found:
+                at, found = wider.start, self.scan_block(text[wider])
+            out += [Found(f.license, f.start + at, f.end + at, f.reduction, f.missing, f.added) for f in found]
         return out
 
     def _scan_block(self, block: str) -> tuple[Found, ...]:
@@ -131,20 +134,13 @@ def _has_cue(text: str) -> bool:
     return any(cue in text for cue in CUES)
 
 
-def _blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Runs of sentences or lines with cues, with up to ``AROUND`` others between and around them."""
-    start = end = None
-    before: list[int] = []
-    gap = 0
-    for unit in _UNIT.finditer(text):
-        if _has_cue(unit[0]):
-            start, end, gap = min([*before, unit.start()]) if start is None else start, unit.end(), 0
-        elif start is None:
-            before = [*before, unit.start()][-AROUND:]
-        elif gap == AROUND:
-            yield start, text[start:end]
-            start, before = None, [unit.start()]
-        else:
-            gap, end = gap + 1, unit.end()
-    if start is not None:
-        yield start, text[start:end]
+def _blocks(text: str) -> Iterator[tuple[slice, slice]]:
+    """Runs of sentences or lines with cues, with up to ``AROUND`` others between them; and the same with as many around them."""
+    units = [(m.start(), m.end(), _has_cue(m[0])) for m in _UNIT.finditer(text)]
+    cues = [i for i, (_, _, cue) in enumerate(units) if cue]
+    first = 0
+    for k, i in enumerate(cues):
+        if k + 1 == len(cues) or cues[k + 1] - i > AROUND + 1:
+            a, b = cues[first], i
+            yield (slice(units[a][0], units[b][1]), slice(units[max(0, a - AROUND)][0], units[min(len(units) - 1, b + AROUND)][1]))
+            first = k + 1
