@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveprep.llm import decontaminate, language, line_dedup, near_duplicates, toxicity
+from groveprep.llm import decontaminate, language, licenses, line_dedup, mixing, near_duplicates, search, toxicity, url_filter
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,30 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs.where(_remainder(5) != 0).join(labels, "doc_id"))
     return toxicity.score(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for every hundredth document, whose whole text is the query."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    queries = docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
+    return search.search(search.build_index(docs), queries)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The appearances of all documents in a mix that uses no source more than twice for one pass through the largest."""
+    docs = table(spark, root, "documents")
+    return mixing.mix_sources(docs).select("doc_id", "source", "epoch", "place")
+
+
+#: Sections of the crawl that are wanted or unwanted.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(table(spark, root, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every license statement in the documents, with its place and how its wording differs from the known one."""
+    return licenses.find_licenses(table(spark, root, "documents"))
