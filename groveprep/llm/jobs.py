@@ -45,8 +45,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is toxic, learned from four fifths of the labelled documents; ``held_out`` marks the others."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    labels = table(spark, root, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
-    model = toxicity.train(docs.where(_remainder(5) != 0).join(labels, "doc_id"))
+    model = toxicity.train(docs, table(spark, root, "labels").where(_remainder(5) != 0))
     return toxicity.score(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groveprep.runtime import materialize
+
 #: Letters of other scripts, and digits and signs, that stand in for Latin letters.
 LOOKALIKES = {
     "a": "аαɑ4@", "b": "вβь", "c": "сϲ", "d": "ԁ", "e": "еεє3", "g": "ɡ", "h": "нһ", "i": "іιı1!|", "j": "јϳ", "k": "кκ", "l": "ӏⅼ",
@@ -60,19 +62,21 @@ class ToxicityModel:
     offset: float
 
 
-def train(labelled: DataFrame, per_label: int = 4000, lexicon_size: int = 3000, harmless: Sequence[str] = HARMLESS) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000, lexicon_size: int = 3000, harmless: Sequence[str] = HARMLESS) -> ToxicityModel:
     """Learn the lexicon and the scale of the scores from a bounded sample of labelled texts.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows with a null are ignored. About
-    ``per_label`` texts of either label are drawn by a hash of their ids. Words and beginnings of words weigh the logarithm of how
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null are ignored. About
+    ``per_label`` documents of either label are drawn by a hash of their ids. Words and beginnings of words weigh the logarithm of how
     many times likelier they are in a toxic text, at the lower end of its confidence interval; the ``lexicon_size`` most telling ones are kept.
     """
-    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(counts) < 2:  # nothing to tell apart
         return ToxicityModel({}, tuple(harmless), 1.0, 5.0 if counts.get(1) else -5.0)
     chance = F.when(F.col("toxic") == 1, per_label / counts[1]).otherwise(per_label / counts[0])
-    sample = labelled.where((F.xxhash64("doc_id", F.lit("toxicity")) / 2.0**64 + 0.5) < chance)
+    # the drawn ids number about twice per_label whatever the input, so they can go to the texts instead of the texts to them
+    drawn = labels.where((F.xxhash64("doc_id", F.lit("toxicity")) / 2.0**64 + 0.5) < chance)
+    sample = materialize(docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
 
     terms = sample.select("toxic", F.explode(F.pandas_udf(_terms, "array<string>")("text")).alias("term"))
