@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import logging
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ log = logging.getLogger(__name__)
 DAILY_CUTOFF = "2010-07"
 
 
-def curated_tables_root(spark: SparkSession) -> str:
-    """Where curated tables are written: a fixed folder under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/groveprep/tables"
+def curated_tables_root(spark: SparkSession, root: str) -> str:
+    """Where the tables curated from ``root`` are written: a folder of their own under the shared checkpoint root."""
+    return f"{checkpoint_root(spark)}/groveprep/tables/{sha256(root.encode()).hexdigest()[:16]}"
 
 
 def _t(spark, root, name):
@@ -49,7 +50,7 @@ def _t(spark, root, name):
 def probe_feed_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Curate the probe feed and write it as a table (replaced on rerun); return the table."""
     curated = fusion.curate_probe_feed(_t(spark, root, "vol_water_content"))
-    path = f"{out_root or curated_tables_root(spark)}/probe_readings"
+    path = f"{out_root or curated_tables_root(spark, root)}/probe_readings"
     curated.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -57,7 +58,7 @@ def probe_feed_ingest(spark: SparkSession, root: str, out_root: str | None = Non
 def halfhourly_weather_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Curate half-hourly weather and write it as a table (replaced on rerun); return the table."""
     curated = fusion.curate_halfhourly_weather(_t(spark, root, "halfhourly_meteo"))
-    path = f"{out_root or curated_tables_root(spark)}/halfhourly_weather"
+    path = f"{out_root or curated_tables_root(spark, root)}/halfhourly_weather"
     curated.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -231,7 +232,7 @@ def time_index(spark: SparkSession, root: str) -> DataFrame:
 def ordinal_encode_categories(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Fit first-appearance codes, save the dictionary as JSON and return it as stored."""
     dictionary = ml.fit_ordinal(_prepared(spark, root), fusion.ENCODED, ["tree_id", "date"])
-    path = saved_dataset_paths(spark, out_root)["dictionary"]
+    path = saved_dataset_paths(spark, out_root, "daily_categories")["dictionary"]
     return write_fitted(dictionary, path, DICTIONARY_SCHEMA)
 
 
@@ -256,7 +257,7 @@ def half_month_label_mask(spark: SparkSession, root: str) -> DataFrame:
 def minmax_fit(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Fit the scaler on train rows, save it as JSON and return it as stored."""
     train = _split(spark, root).where(F.col("split") == "train")
-    path = saved_dataset_paths(spark, out_root)["scaler"]
+    path = saved_dataset_paths(spark, out_root, "daily_ranges")["scaler"]
     return write_fitted(ml.fit_minmax(train, fusion.DAILY_SCALED), path, SCALER_SCHEMA)
 
 
@@ -374,3 +375,11 @@ def fusion_daily_holdout_training_set(spark: SparkSession, root: str, held_out:
 def probe_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Per tree: half-hour slots covered by valid readings, slots expected, longest gap."""
     return fusion.coverage_report(fusion.curate_probe_feed(_t(spark, root, "vol_water_content")))
+
+
+def fusion_feeds_training_set(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The daily training set from the database feed and the probe exports together; saved with its scaler and dictionary."""
+    tables = read_tables(spark, root, fusion_tables())
+    ts = fusion.daily_pipeline(tables, DAILY_CUTOFF, extra_feeds=[_t(spark, root, "probe_export")])
+    ts.save(out_root or f"{checkpoint_root(spark)}/groveprep/datasets", "fusion_feeds")
+    return ts.splits

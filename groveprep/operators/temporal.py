@@ -83,7 +83,8 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
         # one pass: each bin row also emits the empty bins up to the next non-empty one;
         # only the bin's own row keeps its values
         w = Window.partitionBy(key).orderBy("_bin")
-        nxt = F.coalesce(F.lead("_bin").over(w) - 1, F.col("_bin"))
+        # never before the bin itself, where a series has several rows for one
+        nxt = F.greatest(F.coalesce(F.lead("_bin").over(w) - 1, F.col("_bin")), F.col("_bin"))
         out = (out.withColumn("_last", nxt)
                .withColumn("_own", F.col("_bin"))
                .withColumn("_bin", F.explode(F.sequence(F.col("_bin"), F.col("_last")))))

@@ -12,6 +12,7 @@ Stages (each a function of DataFrames, composable on its own):
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ WEATHER_CORRECTIONS = {112546: -1}
 # Stem water potential labels below this (MPa) are implausible and masked.
 LABEL_FLOOR = -2.0
 LABEL = "avg_swp"
+# How far a row's treatment counts where several feeds describe one tree.
+CLAIM = "_claim"
 SERIES = "composite_group_id"
 ENCODED = ("composite_group_id", "treatment")
 DAILY_SCALED = ("vmc_10", "vmc_30", "vmc_50", "vmc_70", "temp", "avg_swp", "precip_mm", "eto_mm", "irr_mm")
@@ -67,16 +70,17 @@ BIN_COLUMNS = ("tree_id", "datetime", "treatment", "field_id", "date", "plot_id"
 
 def curate_probe_feed(readings: DataFrame, treatment_by_tree: Mapping[str, str] = TREATMENT_BY_TREE,
                       default_treatment: str = DEFAULT_TREATMENT, sentinel: float = -1.0,
-                      keep_order_columns: bool = False) -> DataFrame:
+                      keep_order_columns: bool = False, drop_invalid: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """Valid readings on the half-hour grid with day, treatment and field.
 
     Drops rows with a missing or ``-1`` channel; NaN passes the filter and becomes null.
     ``date`` is taken from the raw time, before rounding. ``treatment`` comes from the feed
     when it carries one, else from the per-tree rule. ``field_id`` is the last ``_`` part of
-    the tree id, as it stands. ``keep_order_columns`` also keeps the raw time and record id,
+    the tree id, as it stands. ``drop_invalid=False`` keeps every row, and ``also`` names
+    further columns to keep. ``keep_order_columns`` also keeps the raw time and record id,
     which order readings that round to the same half hour.
     """
-    kept = sentinel_filter(readings, PROBE_CHANNELS, sentinel)
+    kept = sentinel_filter(readings, PROBE_CHANNELS, sentinel) if drop_invalid else readings
     rule = value_by_rule("tree_id", treatment_by_tree, default_treatment)
     treatment = F.coalesce(integer_text("treatment"), rule) if "treatment" in readings.columns else rule
     cols = [
@@ -87,6 +91,7 @@ def curate_probe_feed(readings: DataFrame, treatment_by_tree: Mapping[str, str]
         treatment.alias("treatment"),
         last_token("tree_id").alias("field_id"),
     ]
+    cols += [F.col(c) for c in also]
     if keep_order_columns:
         rid = F.col("id") if "id" in readings.columns else F.lit(None).cast("long")
         cols += [F.col("datetime").alias("raw_datetime"), rid.alias("id")]
@@ -132,9 +137,12 @@ def daily_rollup(curated: DataFrame, trees: DataFrame, daily_meteo: DataFrame) -
     therefore aggregates readings per (tree, day) before any join - the join then sees one
     row per tree-day instead of one per reading - and aggregates weather per (day, field).
     """
-    # treatment and field derive from the tree id: grouping on them keeps a hash aggregate
-    per_day = curated.groupBy("tree_id", "date", "treatment", "field_id").agg(
-        *[F.avg(c).alias(c) for c in PROBE_CHANNELS])
+    means = [F.avg(c).alias(c) for c in PROBE_CHANNELS]
+    if CLAIM in curated.columns:  # feeds may state different treatments for one tree-day
+        per_day = curated.groupBy("tree_id", "date", "field_id").agg(F.max_by("treatment", CLAIM).alias("treatment"), *means)
+    else:
+        # treatment and field derive from the tree id: grouping on them keeps a hash aggregate
+        per_day = curated.groupBy("tree_id", "date", "treatment", "field_id").agg(*means)
     weather = daily_meteo.groupBy(F.col("date").alias("_wdate"), F.col("field_id").alias("_wfield")).agg(
         F.avg("temp").alias("temp"), F.avg("precip_mm").alias("precip_mm"), F.avg("eto_mm").alias("eto_mm"))
     keyed = per_day.withColumn("_field_key", integer_of_text("field_id"))
@@ -144,22 +152,26 @@ def daily_rollup(curated: DataFrame, trees: DataFrame, daily_meteo: DataFrame) -
 
 
 def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
-                  sample_rate: str = "4h") -> DataFrame:
-    """Readings joined to half-hourly weather, resampled per tree into dense bins.
+                  sample_rate: str = "4h", dense: bool = True) -> DataFrame:
+    """Readings joined to half-hourly weather, resampled per tree into bins, dense by default.
 
     Means of the channels and weather measures, summed precipitation (0 for empty bins),
     and the last non-null treatment, field, day and plot in (half-hour, raw time, id) order.
     Treatment and field derive from the tree id and the plot comes from the one-row-per-tree
     list, so they are constant per tree and grouped on; the day derives from the raw time,
-    so the last one in time order is the latest. That keeps the aggregation hash-based.
+    so the last one in time order is the latest. That keeps the aggregation hash-based. Where
+    several feeds describe the trees, a bin takes the last treatment stated in it instead.
     """
     readings = join_halfhourly_weather(with_tree_plots(curated, trees), weather)
     scheme = {"date": "max"}
     scheme.update({c: "mean" for c in (*PROBE_CHANNELS, *WEATHER_MEASURES[:-1])})
     scheme["precipitation"] = "sum"
+    constant = ("treatment", "field_id", "plot_id")
+    order = ["datetime", "raw_datetime", "id"]
+    if CLAIM in curated.columns:
+        scheme["treatment"], constant, order = "last", constant[1:], [*order, CLAIM]
     binned = resample(readings, "tree_id", "datetime", interval_seconds(sample_rate), scheme,
-                      order_by=["datetime", "raw_datetime", "id"], dense=True,
-                      constant=("treatment", "field_id", "plot_id"))
+                      order_by=order, dense=dense, constant=constant)
     return binned.select(*BIN_COLUMNS)
 
 
@@ -245,13 +257,35 @@ def training_set(prepared: DataFrame, time_col: str = "date", cutoff: str = "201
 def curated_feeds(tables: Mapping[str, DataFrame], extra_feeds: Sequence[DataFrame] = (),
                   keep_order_columns: bool = False) -> DataFrame:
     """The database feed plus any probe exports (e.g. read with ``sources.read_csv_layouts``),
-    each curated and appended by column name."""
+    appended by column name.
+
+    Exports come without invalid readings marked, so all their rows stay. With exports, the rows carry how far their
+    treatment counts where feeds disagree: the database feed's first, then that of the export's highest ``line``.
+    """
     out = curate_probe_feed(tables["vol_water_content"], keep_order_columns=keep_order_columns)
+    if extra_feeds:
+        out = out.withColumn(CLAIM, F.lit(2**62))
     for feed in extra_feeds:
-        out = out.unionByName(curate_probe_feed(feed, keep_order_columns=keep_order_columns))
+        line = F.coalesce(F.col("line").cast("long"), F.lit(-1)) if "line" in feed.columns else F.lit(-1).cast("long")
+        curated = curate_probe_feed(feed.withColumn(CLAIM, line), keep_order_columns=keep_order_columns, drop_invalid=False, also=(CLAIM,))
+        out = out.unionByName(curated)
     return out
 
 
+def near_labels(feed: DataFrame, tree_swp: DataFrame, window_size: str) -> DataFrame:
+    """The readings that the trim to the labelled span can keep, with a day to spare on either side.
+
+    The label table is small and its usable dates enclose those that survive the joins, so its two bounds can be applied to the
+    source, where they reach the scan as pushed filters.
+    """
+    usable = tree_swp.where(F.col(LABEL) >= LABEL_FLOOR).agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+    if usable.a is None:
+        return feed
+    spare = timedelta(days=1)
+    first = usable.a - timedelta(seconds=interval_seconds(window_size)) - 2 * spare
+    return feed.where(F.col("datetime").between(F.lit(first).cast("timestamp_ntz"), F.lit(usable.b + 2 * spare).cast("timestamp_ntz")))
+
+
 def check_irrigation_keys(df: DataFrame, time_col: str, strict: bool) -> None:
     """Strict mode: fail when a (tree, time, treatment) key repeats after the irrigation join."""
     if strict:
@@ -267,6 +301,8 @@ def daily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", win
     ``fill_missing`` fills nulls of the prepared table per column before encoding;
     ``strict`` fails the run when a tree-day key repeats after the irrigation join.
     """
+    tables = {**tables, "vol_water_content": near_labels(tables["vol_water_content"], tables["tree_swp"], window_size)}
+    extra_feeds = [near_labels(feed, tables["tree_swp"], window_size) for feed in extra_feeds]
     curated = curated_feeds(tables, extra_feeds)
     rollup = daily_rollup(curated, tables["trees"], tables["daily_meteo"])
     check_irrigation_keys(attach_irrigation(rollup, tables["irrigation"]), "date", strict)
@@ -305,7 +341,8 @@ def subdaily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07",
     """Probes and half-hourly weather resampled per tree, with irrigation and noon labels."""
     curated = curated_feeds(tables, extra_feeds, keep_order_columns=True)
     weather = curate_halfhourly_weather(tables["halfhourly_meteo"])
-    bins = subdaily_bins(curated, tables["trees"], weather, sample_rate)
+    # empty bins have no weather and would be dropped with the features
+    bins = subdaily_bins(curated, tables["trees"], weather, sample_rate, dense=False)
     check_irrigation_keys(attach_irrigation(bins, tables["irrigation"]), "datetime", strict)
     features = subdaily_features(bins, tables["irrigation"], tables["tree_swp"])
     prepared = prepare(features, "datetime", window_size, hourly=True)

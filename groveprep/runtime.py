@@ -11,14 +11,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Every executor must be able to read and write it, so it is the only place where jobs
-    put intermediate files. When the session names none, a ``_checkpoints`` folder under the
-    session's warehouse directory (``spark.sql.warehouse.dir``, shared storage on a cluster)
-    is set as the checkpoint directory.
+    put intermediate files. When a local session names none, a ``_checkpoints`` folder under its
+    warehouse directory (``spark.sql.warehouse.dir``) is set as the checkpoint directory; on a
+    cluster that folder may be one machine's own, so the setting is required there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             base = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(base)

@@ -23,6 +23,8 @@ SCHEMAS: dict[str, T.StructType] = {
     # sub-daily dataset
     "vol_water_content": _schema(("id", _L), ("tree_id", _S), ("datetime", _TS),
                                  *[(c, _D) for c in PROBE_CHANNELS]),
+    "probe_export": _schema(("line", _L), ("tree_id", _S), ("datetime", _TS), *[(c, _D) for c in PROBE_CHANNELS],
+                            ("treatment", _I)),
     "trees": _schema(("tree_id", _S), ("plot_id", _L), ("variety", _S), ("planting_year", _I)),
     "halfhourly_meteo": _schema(("id", _L), ("date", _DT), ("datetime", _S), ("field_id", _L),
                                 ("avg_temp", _D), ("avg_humidity", _D), ("wind_speed", _D),

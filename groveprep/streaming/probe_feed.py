@@ -44,7 +44,9 @@ def bins_of(feed: DataFrame, sample_rate: str = "4h", lateness: str = "40 days")
     bin_start = floor_to_step("datetime", interval_seconds(sample_rate))
     # watermarks need an instant: the bin start read as UTC, independent of the session zone
     binned = curated.withColumns({"bin": bin_start, "_event": F.timestamp_micros(epoch_micros(bin_start))})
-    return (binned.withWatermark("_event", lateness).groupBy("tree_id", "_event", "bin")
+    # a reading's event time is its bin's start, up to a bin length before it: the watermark waits as much longer
+    delay = f"{lateness} {interval_seconds(sample_rate)} seconds"
+    return (binned.withWatermark("_event", delay).groupBy("tree_id", "_event", "bin")
             .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in PROBE_CHANNELS])
             .drop("_event"))
 
