@@ -122,9 +122,9 @@ def trim_to_label_span(df: DataFrame, time_col: str, label_col: str, lookback_se
     """Keep rows with ``first label - lookback <= t <= last label``; bounds are global.
 
     The two bounds are evaluated once (one small aggregation; only two values reach the
-    driver) and applied as literal predicates, which Catalyst pushes through the joins into
-    every source scan. Materialize an expensive input first, as the pipelines do, so it is
-    not computed twice. No label at all gives no rows.
+    driver) and applied as literal predicates. Materialize an expensive input first, as the
+    pipelines do, so it is not computed twice; the predicates then filter the stored rows and
+    do not reach the sources. No label at all gives no rows.
     """
     lo, hi = label_span(df, time_col, label_col).first()
     if lo is None:
