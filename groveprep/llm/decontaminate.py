@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveprep.llm import sieve
+from groveprep.llm.identity import document_key, given_id, match
 from groveprep.llm.wordhash import Words, gram_hashes, words_of
 from groveprep.runtime import materialize
 
@@ -31,12 +32,23 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns one row per document: ``doc_id``, ``n_words``, ``items`` (distinct ids, as strings, in
     order) and ``spans`` (word ranges ``start, end`` with ``end`` excluded, disjoint and in order).
-    Null and empty texts have no words; documents without a passage have empty arrays.
+    Null and empty texts have no words; documents without a passage have empty arrays. Documents without an id keep a null.
+    An item without an id is found like others, but not listed. Rows that repeat an id share their spans and items.
     """
+    return _passages(docs, items).withColumn("doc_id", given_id())
+
+
+def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, without the documents that hold a benchmark passage."""
+    return match(docs, _passages(docs, items).where(F.size("spans") > 0).select("doc_id"), "left_anti").select(docs.columns)
+
+
+def _passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The passages by document key."""
     item_prints = materialize(items.select(F.col("item_id").cast("string"), "text").mapInArrow(_item_prints, f"item_id string, {_PRINTS}"))
     lengths = sorted(r.size for r in item_prints.where(F.col("size") < SPAN).select("size").distinct().collect())
     cells = docs.sparkSession.sparkContext.broadcast(sieve.as_array(sieve.build(item_prints.select("hash"))))
-    found = materialize(docs.select("doc_id", "text").mapInArrow(_doc_prints(cells, lengths), f"doc_id long, n_words long, prints array<struct<{_PRINTS.replace(' ', ':').replace(',:', ',')}>>"))
+    found = materialize(docs.select(document_key().alias("doc_id"), "text").mapInArrow(_doc_prints(cells, lengths), f"doc_id long, n_words long, prints array<struct<{_PRINTS.replace(' ', ':').replace(',:', ',')}>>"))
 
     prints = found.select("doc_id", F.inline("prints"))
     met = prints.join(item_prints.select("item_id", "hash", F.col("around").alias("item_around")), "hash")
@@ -57,12 +69,6 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"))
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the documents that hold a benchmark passage."""
-    leaks = find_passages(docs, items).where(F.size("spans") > 0).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
-
-
 def _fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hash and position, within the slice, of all fingerprints."""
     h = gram_hashes(words.hashes, GRAM)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from groveprep.llm.identity import document_key, given_id
 from groveprep.llm.wordhash import words_of
 from groveprep.runtime import materialize
 
@@ -32,9 +33,10 @@ def build_index(docs: DataFrame) -> DataFrame:
     """The inverted index of ``docs`` (``doc_id`` long, ``text``), a row per shard, kept in the shared checkpoint folder.
 
     A shard has its documents' ids and lengths in words, its terms as sorted 64-bit hashes, and for
-    each term the places and counts of the documents that have it. Every document is in one shard.
+    each term the places and counts of the documents that have it. Every row is one document in one shard, also if its id is null
+    or repeated.
     """
-    return materialize(docs.select("doc_id", "text").mapInArrow(_index, _SHARD))
+    return materialize(docs.select(document_key().alias("doc_id"), "text").mapInArrow(_index, _SHARD))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -43,7 +45,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``queries`` has ``query_id`` (long, unique) and ``text``, of which every distinct word counts once. Scores are BM25 with
     the number of documents, their mean length and the terms' document frequencies taken over
     the whole index. Equal scores (to 4 digits) rank by ``doc_id``. A query finds no document that shares no word with it; null and empty queries
-    find nothing.
+    find nothing. Queries without an id are left out, and of those that repeat an id, one is asked.
 
     Each shard is searched by itself, block by block: rare terms are scored first, and frequent
     ones only where their largest contributions in the block, added to what the block's documents have, can still lead into the query's best
@@ -51,7 +53,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     totals = index.mapInArrow(_totals, "docs long, words long").agg(F.sum("docs"), F.sum("words")).first()
     spark = index.sparkSession
-    asked = materialize(queries.select("query_id", "text").mapInArrow(_query_terms, "query_id long, terms binary"))
+    terms = queries.where("query_id IS NOT NULL").select("query_id", "text").mapInArrow(_query_terms, "query_id long, terms binary")
+    asked = materialize(terms.groupBy("query_id").agg(F.min("terms").alias("terms")))
     n_terms = asked.agg(F.sum(F.octet_length("terms"))).first()[0] or 0
     found = None
     blocks = ceil(n_terms / 8 / QUERY_TERMS)
@@ -71,7 +74,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     if found is None:
         return spark.createDataFrame([], "query_id long, doc_id long, rank int, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "doc_id", "rank", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", given_id().alias("doc_id"), "rank", "score")
 
 
 @dataclass(frozen=True)
