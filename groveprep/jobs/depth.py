@@ -82,11 +82,10 @@ def composite_key_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_series(spark: SparkSession, root: str, min_rows: int = 30) -> DataFrame:
-    """Rows of the depth series with at least ``min_rows`` rows (semi join against the list)."""
+    """Rows of the depth series with at least ``min_rows`` days, counted over the daily means in the same pass."""
     means = _means(spark, root)
-    listed = (means.groupBy(*depth.SERIES_KEYS).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= min_rows))
-    return enrich.select_series(means, listed, depth.SERIES_KEYS)
+    counted = means.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*depth.SERIES_KEYS)))
+    return counted.where(F.col("_rows") >= min_rows).drop("_rows")
 
 
 def pressure_to_head(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,9 @@
 
 from __future__ import annotations
 
-import logging
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from groveprep.functions.keys import date_text, integer_text, last_token, value_by_rule
@@ -31,8 +30,6 @@ from groveprep.sources.files import (
 )
 from groveprep.sources.tables import PROBE_CHANNELS, read_table, read_tables
 
-log = logging.getLogger(__name__)
-
 DAILY_CUTOFF = "2010-07"
 
 
@@ -155,12 +152,15 @@ def distinct_labels(spark: SparkSession, root: str) -> DataFrame:
     return clean.distinct_rows(s.select(to_calendar_date("date").alias("date"), "tree_id", "avg_swp", "treatment"))
 
 
-def mask_label_outliers(spark: SparkSession, root: str) -> DataFrame:
-    """Labels below the floor nulled (rows kept); the number masked is logged."""
+def mask_label_outliers(spark: SparkSession, root: str, counted: Observation | None = None) -> DataFrame:
+    """Labels below the floor nulled (rows kept).
+
+    The number of masked labels is ``labels_masked`` in the metrics of ``counted``, filled when the result is first computed.
+    """
     s = _t(spark, root, "tree_swp").select("date", "tree_id", "treatment", "avg_swp")
     masked = clean.mask_below(s, "avg_swp", fusion.LABEL_FLOOR, flag="_masked")
-    n = masked.agg(F.sum("_masked")).first()[0] or 0
-    log.info("labels below %s masked: %d", fusion.LABEL_FLOOR, n)
+    if counted is not None:
+        masked = masked.observe(counted, F.coalesce(F.sum("_masked"), F.lit(0)).alias("labels_masked"))
     return masked.drop("_masked")
 
 
@@ -290,9 +290,10 @@ def harmonize_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per split (val and test hold the same rows, so the total counts them twice) and masked labels."""
-    row = _masked(spark, root).agg(*[F.count_if(F.col("split") == s).alias(f"rows_{s}") for s in SPLITS],
+    flagged = materialize(_daily_features(spark, root, masked_flag="_masked"))
+    split = ml.time_split(fusion.prepare(flagged, stored=True), "date", DAILY_CUTOFF)
+    row = split.agg(*[F.count_if(F.col("split") == s).alias(f"rows_{s}") for s in SPLITS],
                                    F.count(F.lit(1)).alias("rows_total"))
-    flagged = _daily_features(spark, root, masked_flag="_masked")
     n_masked = flagged.agg(F.coalesce(F.sum("_masked"), F.lit(0)).cast("long")).scalar()
     out = row.withColumn("labels_masked", n_masked)
     names = [f"rows_{s}" for s in SPLITS] + ["rows_total", "labels_masked"]

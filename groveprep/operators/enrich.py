@@ -1,4 +1,4 @@
-"""Joins used to enrich fact rows: lookups with defaults, series selection and exclusion.
+"""Joins used to enrich fact rows: lookups with defaults.
 
 Spark's planner broadcasts a side when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and AQE re-plans at run time from actual shuffle sizes,
@@ -38,13 +38,3 @@ def attach(df: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left"
     if defaults:
         out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
     return out
-
-
-def exclude_series(df: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose series is not listed (anti join)."""
-    return df.join(series.select(*keys), list(keys), "left_anti")
-
-
-def select_series(df: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose series is listed, each returned once however often the list repeats it."""
-    return df.join(series.select(*keys), list(keys), "left_semi")

@@ -41,15 +41,6 @@ def pivot_wide(df: DataFrame, index: Sequence[str], by: str, values: Mapping[str
     return wide.where(any_value)
 
 
-def rejoin_attributes(wide: DataFrame, long: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """Left join wide rows to the distinct ``keys + attributes`` combinations of the long table.
-
-    Each distinct combination gives a row, so differing attributes on one key fan out.
-    """
-    attrs = long.select(*keys, *attributes).distinct()
-    return wide.join(attrs, list(keys), "left")
-
-
 def explode_carried(df: DataFrame) -> DataFrame:
     """One row per carried combination (see :func:`pivot_wide`), its columns appended."""
     rest = [c for c in df.columns if c != CARRIED]

@@ -49,6 +49,8 @@ WIDE_VALUE_COLUMNS = (*MOIST_COLUMNS, "avg_soil_temp_30")
 ATTRIBUTES = ("orchard_name", "soil_text_0to30cm", "ETo", "precip_daily", "irrigation_treatment",
               "pruning_treatment", "irrigation_amount", LABEL)
 FEATURE_COLUMNS = (*DAY_KEYS, "avg_moist", "avg_soil_temp", *ATTRIBUTES)
+# The same for one row per depth.
+LONG_SCALED = ("avg_moist", "avg_soil_temp", "ETo", LABEL, "precip_daily", "irrigation_amount")
 ENCODED = ("composite_group_id", "pruning_treatment", "irrigation_treatment")
 SCALED = (*MOIST_COLUMNS, "avg_soil_temp_30", "ETo", LABEL, "precip_daily", "irrigation_amount")
 
@@ -202,6 +204,13 @@ def wide_table(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFra
     return restore_attributes(wide)
 
 
+def long_table(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Extract, fill, screen, flag and fill, without the pivot: one row per plot, depth and day, and a series per depth."""
+    daily = screen(fill_defaults(feature_table(tables)).repartition("orchard_id", "plot_id"))
+    filled = impute_by_pattern(missing_indicators(daily, ["avg_moist"]), WIDE_FILLS)
+    return filled.withColumn(SERIES, composite_key(list(SERIES_KEYS)))
+
+
 def to_water_content(df: DataFrame, curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES,
                      cols: Sequence[str] = MOIST_COLUMNS, site_col: str = "orchard_name") -> DataFrame:
     """Convert soil water potential columns (kPa) to volumetric water content by site curve."""
@@ -210,29 +219,34 @@ def to_water_content(df: DataFrame, curves: Mapping[str, RetentionCurve] = ORCHA
 
 def training_set(tables: Mapping[str, DataFrame], cutoff: str = "2009", vwc: bool = False,
                  curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES, strict: bool = False,
-                 held_out_orchard: str | None = None) -> TrainingSet:
+                 held_out_orchard: str | None = None, pivot: bool = True, scaled: Sequence[str] | None = None,
+                 encoded: Sequence[str] = ENCODED) -> TrainingSet:
     """Depth job end to end: wide table, codes, month, time index, optional conversion, split, scaling.
 
+    Without ``pivot`` every depth keeps rows and series of its own. ``scaled`` and ``encoded`` name the columns to scale and to code.
+
     By default the split is by time; with ``held_out_orchard`` the other orchards train and the
     held-out orchard's series are halved into val and test.
     """
-    wide = materialize(wide_table(tables, strict))
-    return training_set_from_wide(wide, cutoff, vwc, curves, held_out_orchard)
+    table = materialize(wide_table(tables, strict) if pivot else long_table(tables))
+    return training_set_from_table(table, cutoff, vwc, curves, held_out_orchard, scaled, encoded)
 
 
-def training_set_from_wide(wide: DataFrame, cutoff: str = "2009", vwc: bool = False,
-                           curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES,
-                           held_out_orchard: str | None = None) -> TrainingSet:
-    """Codes, month, time index, optional conversion, split and scaling of a (materialized) wide table."""
-    coded, dictionary = encode(wide, ENCODED, list(WIDE_KEYS))
+def training_set_from_table(table: DataFrame, cutoff: str = "2009", vwc: bool = False,
+                            curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES, held_out_orchard: str | None = None,
+                            scaled: Sequence[str] | None = None, encoded: Sequence[str] = ENCODED) -> TrainingSet:
+    """Codes, month, time index, optional conversion, split and scaling of a (materialized) wide or long table."""
+    long = "depth_cm" in table.columns
+    scaled = scaled if scaled is not None else LONG_SCALED if long else SCALED
+    coded, dictionary = encode(table, encoded, [*WIDE_KEYS, "depth_cm"] if long else list(WIDE_KEYS))
     dated = coded.withColumn("month", F.month("measurement_date"))
     indexed = time_index(dated, SERIES, ["measurement_date", LABEL, "irrigation_amount", "ETo", "precip_daily"])
     if vwc:
-        indexed = to_water_content(indexed, curves)
+        indexed = to_water_content(indexed, curves, ["avg_moist"] if long else MOIST_COLUMNS)
     if held_out_orchard is not None:
-        splits, scaler = holdout_split_and_scale(indexed, SERIES, "orchard_id", held_out_orchard, SCALED)
+        splits, scaler = holdout_split_and_scale(indexed, SERIES, "orchard_id", held_out_orchard, scaled)
     else:
-        splits, scaler = split_and_scale(indexed, "measurement_date", LABEL, cutoff, SCALED)
+        splits, scaler = split_and_scale(indexed, "measurement_date", LABEL, cutoff, scaled)
     return TrainingSet(splits, scaler, dictionary, SERIES, "measurement_date")
 
 
@@ -245,7 +259,7 @@ def run_counts(tables: Mapping[str, DataFrame], cutoff: str = "2009") -> DataFra
     wide = materialize(restore_attributes(impute(drop_blank_rows(pivot))))
     n_before = pivot.select("orchard_id", "plot_id", "measurement_year").distinct().count()
     n_after = wide.select("orchard_id", "plot_id", "measurement_year").distinct().count()
-    splits = training_set_from_wide(wide, cutoff).splits
+    splits = training_set_from_table(wide, cutoff).splits
     row = splits.agg(*[F.count_if(F.col("split") == s).alias(f"rows_{s}") for s in ("train", "val", "test")],
                      F.count(F.lit(1)).alias("rows_total"))
     row = row.withColumn("series_dropped_blank_rows", F.lit(n_before - n_after).cast("long"))

@@ -39,7 +39,7 @@ from groveprep.operators.clean import (
 from groveprep.operators.quality import duplicate_keys, enforce_empty
 from groveprep.operators.enrich import broadcast_if_small
 from groveprep.operators.ml import time_index
-from groveprep.operators.temporal import resample, trim_to_label_span
+from groveprep.operators.temporal import SECONDS_PER_DAY, AggSpec, resample, trim_to_label_span
 from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
 from groveprep.runtime import materialize
 from groveprep.sources.tables import PROBE_CHANNELS
@@ -152,7 +152,7 @@ def daily_rollup(curated: DataFrame, trees: DataFrame, daily_meteo: DataFrame) -
 
 
 def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
-                  sample_rate: str = "4h", dense: bool = True) -> DataFrame:
+                  sample_rate: str = "4h", dense: bool = True, scheme: Mapping[str, AggSpec] | None = None) -> DataFrame:
     """Readings joined to half-hourly weather, resampled per tree into bins, dense by default.
 
     Means of the channels and weather measures, summed precipitation (0 for empty bins),
@@ -161,11 +161,16 @@ def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
     list, so they are constant per tree and grouped on; the day derives from the raw time,
     so the last one in time order is the latest. That keeps the aggregation hash-based. Where
     several feeds describe the trees, a bin takes the last treatment stated in it instead.
+    ``scheme`` changes how channels and weather measures are aggregated, e.g. ``{"radiation": "max"}``.
     """
+    changed = dict(scheme or {})
+    if unknown := set(changed) - {*PROBE_CHANNELS, *WEATHER_MEASURES}:
+        raise ValueError(f"not a channel or weather measure: {sorted(unknown)}")
     readings = join_halfhourly_weather(with_tree_plots(curated, trees), weather)
     scheme = {"date": "max"}
     scheme.update({c: "mean" for c in (*PROBE_CHANNELS, *WEATHER_MEASURES[:-1])})
     scheme["precipitation"] = "sum"
+    scheme.update(changed)
     constant = ("treatment", "field_id", "plot_id")
     order = ["datetime", "raw_datetime", "id"]
     if CLAIM in curated.columns:
@@ -222,12 +227,12 @@ def subdaily_features(bins: DataFrame, irrigation: DataFrame, tree_swp: DataFram
 
 
 def prepare(features: DataFrame, time_col: str = "date", window_size: str = "120h",
-            hourly: bool = False) -> DataFrame:
+            hourly: bool = False, stored: bool = False) -> DataFrame:
     """Trim to ``[first label - window, last label]`` (global bounds), add calendar columns and the series id.
 
-    The features are checkpointed first: they feed both the bounds and the kept rows.
+    The features are checkpointed first, unless they are ``stored`` already: they feed both the bounds and the kept rows.
     """
-    trimmed = trim_to_label_span(materialize(features), time_col, LABEL, interval_seconds(window_size))
+    trimmed = trim_to_label_span(features if stored else materialize(features), time_col, LABEL, interval_seconds(window_size))
     parts = calendar_parts(time_col, ("month", "year", "hour") if hourly else ("month", "year"))
     out = trimmed.withColumns(parts)
     return out.withColumn(SERIES, composite_key(["tree_id", "year"]))
@@ -295,11 +300,13 @@ def check_irrigation_keys(df: DataFrame, time_col: str, strict: bool) -> None:
 
 def daily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", window_size: str = "120h",
                    held_out_field: str | None = None, extra_feeds: Sequence[DataFrame] = (),
-                   fill_missing: Mapping[str, object] | None = None, strict: bool = False) -> TrainingSet:
+                   fill_missing: Mapping[str, object] | None = None, strict: bool = False,
+                   scaled: Sequence[str] = DAILY_SCALED, encoded: Sequence[str] = ENCODED) -> TrainingSet:
     """Sub-daily probes rolled up per tree and day with daily weather, irrigation and labels.
 
     ``fill_missing`` fills nulls of the prepared table per column before encoding;
-    ``strict`` fails the run when a tree-day key repeats after the irrigation join.
+    ``strict`` fails the run when a tree-day key repeats after the irrigation join;
+    ``scaled`` and ``encoded`` name the columns to scale and to code.
     """
     tables = {**tables, "vol_water_content": near_labels(tables["vol_water_content"], tables["tree_swp"], window_size)}
     extra_feeds = [near_labels(feed, tables["tree_swp"], window_size) for feed in extra_feeds]
@@ -310,7 +317,7 @@ def daily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", win
     prepared = prepare(features, "date", window_size)
     if fill_missing:
         prepared = fill_constants(prepared, fill_missing)
-    return training_set(prepared, "date", cutoff, DAILY_SCALED, held_out_field=held_out_field)
+    return training_set(prepared, "date", cutoff, scaled, encoded, held_out_field)
 
 
 def coverage_report(curated: DataFrame, step_seconds: int = HALF_HOUR_SECONDS) -> DataFrame:
@@ -337,15 +344,22 @@ def coverage_report(curated: DataFrame, step_seconds: int = HALF_HOUR_SECONDS) -
 def subdaily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", sample_rate: str = "4h",
                       window_size: str = "120h", extra_feeds: Sequence[DataFrame] = (),
                       fill_missing: Mapping[str, object] | None = None, strict: bool = False,
-                      held_out_field: str | None = None) -> TrainingSet:
-    """Probes and half-hourly weather resampled per tree, with irrigation and noon labels."""
+                      held_out_field: str | None = None, scheme: Mapping[str, AggSpec] | None = None,
+                      scaled: Sequence[str] = SUBDAILY_SCALED, encoded: Sequence[str] = ENCODED) -> TrainingSet:
+    """Probes and half-hourly weather resampled per tree, with irrigation and noon labels.
+
+    ``scheme`` changes how columns are aggregated in a bin; ``scaled`` and ``encoded`` name the columns to scale and to code.
+    """
+    if SECONDS_PER_DAY % interval_seconds(sample_rate) == 0:  # else bins are counted from a tree's first reading, which must stay
+        tables = {**tables, "vol_water_content": near_labels(tables["vol_water_content"], tables["tree_swp"], window_size)}
+        extra_feeds = [near_labels(feed, tables["tree_swp"], window_size) for feed in extra_feeds]
     curated = curated_feeds(tables, extra_feeds, keep_order_columns=True)
     weather = curate_halfhourly_weather(tables["halfhourly_meteo"])
     # empty bins have no weather and would be dropped with the features
-    bins = subdaily_bins(curated, tables["trees"], weather, sample_rate, dense=False)
+    bins = subdaily_bins(curated, tables["trees"], weather, sample_rate, dense=False, scheme=scheme)
     check_irrigation_keys(attach_irrigation(bins, tables["irrigation"]), "datetime", strict)
     features = subdaily_features(bins, tables["irrigation"], tables["tree_swp"])
     prepared = prepare(features, "datetime", window_size, hourly=True)
     if fill_missing:
         prepared = fill_constants(prepared, fill_missing)
-    return training_set(prepared, "datetime", cutoff, SUBDAILY_SCALED, held_out_field=held_out_field)
+    return training_set(prepared, "datetime", cutoff, scaled, encoded, held_out_field)

@@ -5,8 +5,8 @@
   checkpoint make it exactly-once: a restart resumes after the last committed micro-batch.
 * :func:`start_bins` - per-tree 4-hour bins (count and channel means) kept in streaming
   state with a watermark on the bin start, so readings up to the allowed lateness still
-  update their bin and older state is evicted. Every micro-batch writes the bins it changed
-  to its own ``batch_id=N`` folder (overwritten if the batch is replayed), and
+  update their bin and older state is evicted. Every micro-batch writes the bins it changed,
+  and now and then all bins, to its own ``batch_id=N`` folder (overwritten if the batch is replayed), and
   :func:`read_bins` returns the latest version of each bin.
 """
 
@@ -52,11 +52,20 @@ def bins_of(feed: DataFrame, sample_rate: str = "4h", lateness: str = "40 days")
 
 
 def start_bins(feed: DataFrame, table_path: str, checkpoint_path: str, sample_rate: str = "4h",
-               lateness: str = "40 days", available_now: bool = True) -> StreamingQuery:
-    """Maintain the bin table: each micro-batch writes the bins it updated under ``batch_id=N``."""
+               lateness: str = "40 days", available_now: bool = True, whole_every: int = 50) -> StreamingQuery:
+    """Maintain the bin table: each micro-batch writes the bins it updated to a folder of its own.
+
+    Every ``whole_every``-th one writes all bins there are, so that readers need no older folder; those can be deleted.
+    """
+    if whole_every < 2:
+        raise ValueError("whole_every must be at least 2")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        whole = batch_id % whole_every == whole_every - 1
+        if whole:
+            earlier = batch.sparkSession.read.parquet(table_path).where(F.col("batch_id") < batch_id)
+            batch = _latest(_recent(earlier).drop("whole").unionByName(batch.withColumn("batch_id", F.lit(batch_id)))).drop("batch_id")
+        batch.write.mode("overwrite").parquet(f"{table_path}/whole={str(whole).lower()}/batch_id={batch_id}")
 
     writer = (bins_of(feed, sample_rate, lateness).writeStream.outputMode("update")
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint_path))
@@ -66,7 +75,16 @@ def start_bins(feed: DataFrame, table_path: str, checkpoint_path: str, sample_ra
 
 def read_bins(spark: SparkSession, table_path: str) -> DataFrame:
     """Current bin table: for each (tree, bin) the version written by the latest micro-batch."""
-    versions = spark.read.parquet(table_path)
-    latest = Window.partitionBy("tree_id", "bin").orderBy(F.col("batch_id").desc())
-    return (versions.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .select("tree_id", F.col("bin").alias("datetime"), "n", *PROBE_CHANNELS))
+    return _latest(_recent(spark.read.parquet(table_path))).select("tree_id", F.col("bin").alias("datetime"), "n", *PROBE_CHANNELS)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """The latest version of each bin."""
+    newest = Window.partitionBy("tree_id", "bin").orderBy(F.col("batch_id").desc())
+    return versions.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")
+
+
+def _recent(versions: DataFrame) -> DataFrame:
+    """The versions from the last folder with all bins onwards."""
+    start = versions.where(F.col("whole") == "true").agg(F.max("batch_id")).first()[0]
+    return versions if start is None else versions.where(F.col("batch_id") >= start)
