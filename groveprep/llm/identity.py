@@ -20,9 +20,15 @@ def given_id(key: str = "doc_id") -> Column:
     return F.when(F.col(key) < MADE, F.col(key))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, followed by as many underscores as it takes to be none of the columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def match(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     """``docs`` joined on the documents' keys to ``keyed``, whose first column holds keys and is left out of the result."""
-    key = "_key"
-    while key in docs.columns:
-        key += "_"
+    key = free_name(docs, "_key")
     return docs.withColumn(key, document_key()).join(keyed.withColumnRenamed(keyed.columns[0], key), key, how).drop(key)

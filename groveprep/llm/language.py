@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groveprep.llm.identity import free_name
 from groveprep.llm.wordhash import slices, utf8
 
 LONGEST_GRAM = 3
@@ -84,18 +85,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.select([c for c in docs.columns if c not in ("lang_pred", "lang_score")])
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    has_letters = free_name(docs, "_letters")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, score = _predict(batch["text"], shared.value)
-            letters = batch["_letters"].to_numpy(zero_copy_only=False)
+            letters = batch[has_letters].to_numpy(zero_copy_only=False)
             names = [shared.value.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)]
-            rest = [c for c in batch.schema.names if c != "_letters"]
+            rest = [c for c in batch.schema.names if c != has_letters]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in rest], pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0))], [*rest, "lang_pred", "lang_score"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if model.languages else F.lit(False)
     schema = docs.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
-    return docs.withColumn("_letters", letters).mapInArrow(predict, schema)
+    return docs.withColumn(has_letters, letters).mapInArrow(predict, schema)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -7,6 +7,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groveprep.llm.identity import free_name
 from groveprep.runtime import materialize
 
 #: Blocks per source. A source's budget is met to half a block, so to one part in 2,048 of the source.
@@ -65,7 +66,8 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
              .where("epoch + 1 <= repeats OR total = 0 OR before + n / 2 <= (repeats - epoch) * total")
              .select("_source", "_block", "epoch", F.when(F.col("total") > 0, F.least((F.col("epoch") + F.col("before") / F.col("total")) / F.col("repeats"), F.lit(1.0)))
                      .otherwise(0.0).alias("place")))
-    return docs.withColumns({"_source": source, "_block": block}).join(dealt, ["_source", "_block"]).select(*docs.columns, "epoch", "place")
+    keys = [free_name(docs, name) for name in ("_source", "_block")]
+    return docs.withColumns(dict(zip(keys, (source, block)))).join(dealt.toDF(*keys, "epoch", "place"), keys).select(*docs.columns, "epoch", "place")
 
 
 def _exponent(totals: DataFrame, entropy: float | None, max_repeats: float | None, budget: int | None) -> float:

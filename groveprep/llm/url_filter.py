@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groveprep.llm.identity import free_name
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -81,5 +83,6 @@ def judge_urls(pages: DataFrame, entries: Iterable[tuple[str, str]], default: st
     part = lambda i: F.coalesce(F.regexp_extract("url", pattern, i), F.lit(""))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     cut = pages.withColumns({"host": F.translate(part(1), upper, upper.lower()), "path": part(2)})
-    found = cut.withColumn("_found", F.pandas_udf(find, "rule string, verdict string")("host", "path"))
-    return found.select(*cut.columns, "_found.rule", "_found.verdict")
+    name = free_name(cut, "_found")
+    found = cut.withColumn(name, F.pandas_udf(find, "rule string, verdict string")("host", "path"))
+    return found.select(*cut.columns, f"{name}.rule", f"{name}.verdict")
