@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, which bounds a task's memory; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
