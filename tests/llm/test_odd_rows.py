@@ -101,6 +101,14 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert kept[55].text.endswith(shared) and kept[56].text == prose(21, 50) and kept[56].n_chars == len(kept[56].text)
 
 
+def test_pipeline_keeps_unlabelled_documents(spark, tmp_path):
+    rows = [*((i, prose(200 + i, 60), None, "s", 1) for i in range(12)), (50, None, None, "s", 1), (51, "12 ?", None, "s", 1)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q1", prose(8, 30))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(r.doc_id for r in out.where("epoch = 0").collect()) == list(range(12))
+
+
 @pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES], ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_stages_take_empty_and_odd_tables(spark, docs, tmp_path, stage):
     spark.createDataFrame([(None, None)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
