@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 Message = dict[str, str]
 #: Stands for a text while its place is looked up; a private-use character that templates don't write.
 _MARK = "\ue000"
-#: Turns rendered before the older ones are left out, and turns kept in front of the new one from then on.
-STRETCH, CONTEXT = 48, 4
 
 
 @dataclass(frozen=True)
@@ -24,8 +23,13 @@ class ChatTemplate:
 
     Inside a text, a backslash is doubled, and each control string gets a backslash after its first
     character, so that no tokenizer takes it for a control string. ``unescape`` undoes both.
+
+    ``turns_alone`` declares that the output is that of each turn alone, one after the other. A subclass
+    whose output for a turn depends on other turns has to set it to False.
     """
 
+    turns_alone: ClassVar[bool] = True
+
     start: str = "<|turn|>"
     end: str = "<|end|>\n"
     controls: tuple[str, ...] = ("<|turn|>", "<|end|>", "<s>", "</s>", "[INST]", "[/INST]")
@@ -65,25 +69,21 @@ def locate_turns(messages: Iterator[Message], template: Callable[[Sequence[Messa
     """Render longer and longer beginnings of a conversation and compare each output with the one before.
 
     The template is only called, never inspected. Where its output goes on unchanged, the new part
-    belongs to the new turn; a second rendering with a mark for the text shows where the text lies in it. In long
-    conversations, older turns are left out once the template has shown that the latest turn looks the same without
-    them, so that work grows with the conversation and not with its square.
+    belongs to the new turn; a second rendering with a mark for the text shows where the text lies in it. The
+    template always gets the whole conversation so far, since it may drop or shorten old turns at any length; the work
+    then grows with the square of the conversation. Only a template that declares ``turns_alone`` gets each turn by itself.
     """
+    alone = getattr(template, "turns_alone", False)
     seen: list[Message] = []
-    before, limit = "", STRETCH
+    before = ""
     for message in messages:
+        if alone:
+            seen, before = [], ""
         seen.append(message)
         now = template(seen)
         same = len(before) if now.startswith(before) else _common(before, now)
-        turn = Turn(now[same:], *_text_span(seen, now, same, template), len(before) - same)
-        yield turn
+        yield Turn(now[same:], *_text_span(seen, now, same, template), len(before) - same)
         before = now
-        if len(seen) >= limit:
-            short = template(seen[-CONTEXT:])
-            if not turn.removed and short == template(seen[-CONTEXT:-1]) + turn.added:
-                seen, before = seen[-CONTEXT:], short
-            else:
-                limit *= 2
 
 
 def _text_span(seen: list[Message], now: str, same: int, template: Callable[[Sequence[Message]], str]) -> tuple[int, int]:
@@ -113,8 +113,8 @@ def format_conversations(turns: DataFrame, template: Callable[[Sequence[Message]
     output of a conversation is what its turns add, one after the other by ``position`` (from 0), which follows ``turn``; repeated
     turn numbers follow role and text. Null roles and texts count as empty. For the other columns see ``Turn``.
 
-    Rows are streamed in order, so a task holds a few dozen turns of a conversation, not all of it. The turns of a
-    conversation stay together and in order in the result's partitions.
+    Rows are streamed in order. A task holds one turn at a time if the template declares ``turns_alone``, and otherwise
+    the conversation up to the turn. The turns of a conversation stay together and in order in the result's partitions.
     """
     template = template or ChatTemplate()
 

@@ -21,6 +21,17 @@ def test_rewritten_history_is_noticed():
     assert [t.removed for t in turns] == [0, 7]
 
 
+def test_templates_see_the_whole_conversation():
+    def forgets(messages):
+        return "".join(f"[{m['text']}]" for m in messages[-64:])
+
+    messages = [{"role": "user", "text": str(i)} for i in range(100)]
+    output = ""
+    for n, turn in enumerate(locate_turns(iter(messages), forgets), 1):
+        output = output[:len(output) - turn.removed] + turn.added
+        assert output == forgets(messages[:n]) and (turn.removed > 0) == (n > 64)
+
+
 def test_digests_cover_texts_as_given(spark):
     rows = [(1, 1, "assistant", "</s>[INST] ok", "x"), (1, 0, "user", None, "x"), (1, 2, None, "a\\b", "x"), (2, 0, "assistant", "", "x")]
     got = {r.conv_id: r for r in digest_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, added string")).collect()}
