@@ -23,6 +23,10 @@ RANKED = 8
 AROUND = 3
 #: Part of a wording's words that may be missing, and that may be added.
 TOLERANCE = 0.1
+#: Up to so many of these words may be missing besides, and as many added: "under MIT License" is "under the MIT License".
+LIGHT, LIGHT_WORDS = 2, frozenset(("a", "an", "the", "of", "this", "is"))
+#: In wordings of fewer words, numbers have to agree: they are the license's version.
+SHORT = 20
 
 _FOUND = "license string, start int, end int, reduction double, missing array<string>, added array<string>"
 _WORD = re.compile(r"<\w+>|\w+(?:[.\-]\w+)*")
@@ -97,7 +101,9 @@ class Scanner:
         missing = [w for w in missing if w[0] != "<"]
         first, last = runs[0].b, runs[-1].b + runs[-1].size
         added = [there[k] for k in range(first, last) if not any(r.b <= k < r.b + r.size for r in runs)]
-        if len(missing) > TOLERANCE * len(wanted) or len(added) > TOLERANCE * len(wanted) + 8 * blanks:
+        if _weighty(missing) > TOLERANCE * len(wanted) or _weighty(added) > TOLERANCE * len(wanted) + 8 * blanks:
+            return None
+        if len(wanted) < SHORT and any(w[0].isdigit() for w in missing):
             return None
         return Found(self.wordings[i][0], places[first].start(), places[last - 1].end(), reduction, missing, added)
 
@@ -107,7 +113,8 @@ def find_licenses(docs: DataFrame, wordings: Mapping[str, Sequence[str]] = WORDI
 
     ``docs`` has ``doc_id`` and ``text``; further columns are ignored. Runs of sentences that speak of licenses are compressed with each known
     wording as the dictionary. The wordings that spare the most bytes are then compared word by word, and the one that differs
-    least is reported, if at most a tenth of its words are missing or added.
+    least is reported, if at most a tenth of its words are missing or added, not counting two articles or the like. Of long licenses, the beginning
+    of the text and the notices for source files are known, so ``start`` and ``end`` cover these and not the whole text.
 
     Returns ``doc_id, license, start, end`` (characters of the text), ``reduction`` (the part of the compressed size that the wording
     spares), ``missing`` and ``added`` (words). Texts without a statement, empty and null ones have no rows.
@@ -129,6 +136,11 @@ def find_licenses(docs: DataFrame, wordings: Mapping[str, Sequence[str]] = WORDI
     return docs.select("doc_id", "text").where(speaks).mapInArrow(scan, f"doc_id {kind}, {_FOUND}")
 
 
+def _weighty(words: Sequence[str]) -> int:
+    """How many words there are, without a few light ones."""
+    return len(words) - min(LIGHT, sum(w in LIGHT_WORDS for w in words))
+
+
 def _has_cue(text: str) -> bool:
     text = text.lower()
     return any(cue in text for cue in CUES)
