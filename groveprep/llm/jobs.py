@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groveprep.llm import decontaminate, language, licenses, line_dedup, mixing, near_duplicates, search, toxicity, url_filter
+from groveprep.llm import decontaminate, filter_audit, language, licenses, line_dedup, mixing, near_duplicates, repeated_passages, search, toxicity, url_filter
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +75,16 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def license_statements(spark: SparkSession, root: str) -> DataFrame:
     """Every license statement in the documents, with its place and how its wording differs from the known one."""
     return licenses.find_licenses(table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order."""
+    return filter_audit.audit_filters(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its bytes, those inside any string of 200 bytes that also begins elsewhere, and a digest of the rest."""
+    cut = repeated_passages.cut_repeats(table(spark, root, "documents").select("doc_id", "text"), keep_first=False)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
