@@ -14,6 +14,7 @@ from groveprep.functions.soil import pressure_to_head as head_cm
 from groveprep.functions.soil import water_retention
 from groveprep.operators import enrich
 from groveprep.plans import depth
+from groveprep.runtime import checkpoint_root
 from groveprep.sources.sql import sql_source
 from groveprep.sources.tables import DEPTH_TABLES, read_table, read_tables
 
@@ -82,8 +83,11 @@ def composite_key_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_series(spark: SparkSession, root: str, min_rows: int = 30) -> DataFrame:
-    """Rows of the depth series with at least ``min_rows`` days, counted over the daily means in the same pass."""
-    means = _means(spark, root)
+    """Rows of the depth series with at least ``min_rows`` days, counted over the daily means in the same pass.
+
+    A series is named by its full key: rows that lack a part of it belong to none.
+    """
+    means = _means(spark, root).dropna(subset=list(depth.SERIES_KEYS))
     counted = means.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*depth.SERIES_KEYS)))
     return counted.where(F.col("_rows") >= min_rows).drop("_rows")
 
@@ -189,6 +193,13 @@ def depth_training_set_vwc(spark: SparkSession, root: str) -> DataFrame:
     return depth.training_set(_tables(spark, root), vwc=True).splits
 
 
+def depth_long_training_set(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Train, val and test rows with a series per soil depth, encoded and scaled; saved with scaler and dictionary."""
+    ts = depth.training_set(_tables(spark, root), pivot=False)
+    ts.save(out_root or f"{checkpoint_root(spark)}/groveprep/datasets", "depth_long")
+    return ts.splits.select("split", *depth.DAY_KEYS, "avg_moist", "avg_soil_temp", *depth.ATTRIBUTES, depth.SERIES, "month", "time_idx")
+
+
 def sql_text_source(spark: SparkSession, root: str) -> DataFrame:
     """The depth extract written as Spark SQL text in a file, run over the named source tables."""
     return sql_source(spark, _tables(spark, root), query_path=str(DEPTH_EXTRACT_SQL))

@@ -3,6 +3,7 @@
 
 from __future__ import annotations
 
+import logging
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,20 +18,17 @@ from groveprep.functions.timestamps import (
     to_calendar_date,
 )
 from groveprep.operators import clean, ml, quality, temporal
-from groveprep.plans import fusion
+from groveprep.plans import fusion, reports
 from groveprep.plans.merged import FLAGGED, TO_DEPTH_NAMES
 from groveprep.plans.common import TrainingSet
 from groveprep.runtime import checkpoint_root, materialize
-from groveprep.sources.files import (
-    DICTIONARY_SCHEMA,
-    SCALER_SCHEMA,
-    SPLITS,
-    dataset_paths,
-    write_fitted,
-)
+from groveprep.sources.files import SPLITS, read_fitted, write_dataset, write_fitted
+from groveprep.sources.published import publish, published
 from groveprep.sources.tables import PROBE_CHANNELS, read_table, read_tables
 
 DAILY_CUTOFF = "2010-07"
+OUTLIER_LOG = "reports/label_outliers/versions"
+log = logging.getLogger(__name__)
 
 
 def curated_tables_root(spark: SparkSession, root: str) -> str:
@@ -152,18 +150,31 @@ def distinct_labels(spark: SparkSession, root: str) -> DataFrame:
     return clean.distinct_rows(s.select(to_calendar_date("date").alias("date"), "tree_id", "avg_swp", "treatment"))
 
 
-def mask_label_outliers(spark: SparkSession, root: str, counted: Observation | None = None) -> DataFrame:
-    """Labels below the floor nulled (rows kept).
+def mask_label_outliers(spark: SparkSession, root: str, counted: Observation | None = None, out_root: str | None = None) -> DataFrame:
+    """Labels below the floor nulled (rows kept), and a report of how many they are.
 
-    The number of masked labels is ``labels_masked`` in the metrics of ``counted``, filled when the result is first computed.
+    The number is logged and saved as ``labels_masked`` (:func:`masked_label_report` reads it). With ``counted``, it is instead left to the caller as a metric of
+    that name, filled when the result is first computed.
     """
     s = _t(spark, root, "tree_swp").select("date", "tree_id", "treatment", "avg_swp")
     masked = clean.mask_below(s, "avg_swp", fusion.LABEL_FLOOR, flag="_masked")
+    total = F.coalesce(F.sum("_masked"), F.lit(0)).cast("long").alias("labels_masked")
     if counted is not None:
-        masked = masked.observe(counted, F.coalesce(F.sum("_masked"), F.lit(0)).alias("labels_masked"))
+        return masked.observe(counted, total).drop("_masked")
+    masked = materialize(masked)
+    report = masked.agg(total, F.count(F.lit(1)).alias("labels"))
+    publish(datasets_root(spark, out_root), OUTLIER_LOG, {"report": (report, "reports/label_outliers/{version}.json")})
+    found = masked_label_report(spark, out_root)
+    log.info("%d of %d labels are below %s and were masked", found["labels_masked"], found["labels"], fusion.LABEL_FLOOR)
     return masked.drop("_masked")
 
 
+def masked_label_report(spark: SparkSession, out_root: str | None = None) -> dict[str, int]:
+    """The numbers of masked and of all labels, as last reported."""
+    path = published(spark, datasets_root(spark, out_root), OUTLIER_LOG)["report"]
+    return spark.read.schema("labels_masked long, labels long").json(path).first().asDict()
+
+
 # -- alignment ------------------------------------------------------------------------------
 
 def tree_attributes_join(spark: SparkSession, root: str) -> DataFrame:
@@ -232,38 +243,36 @@ def time_index(spark: SparkSession, root: str) -> DataFrame:
 def ordinal_encode_categories(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Fit first-appearance codes, save the dictionary as JSON and return it as stored."""
     dictionary = ml.fit_ordinal(_prepared(spark, root), fusion.ENCODED, ["tree_id", "date"])
-    path = saved_dataset_paths(spark, out_root, "daily_categories")["dictionary"]
-    return write_fitted(dictionary, path, DICTIONARY_SCHEMA)
+    return write_fitted(dictionary, datasets_root(spark, out_root), "daily_categories", "dictionary")
 
 
-def _split(spark, root) -> DataFrame:
-    return ml.time_split(_prepared(spark, root), "date", DAILY_CUTOFF)
+def _split(spark, root, cutoff) -> DataFrame:
+    return ml.time_split(_prepared(spark, root), "date", cutoff)
 
 
-def time_split_assign(spark: SparkSession, root: str) -> DataFrame:
+def time_split_assign(spark: SparkSession, root: str, cutoff: str = DAILY_CUTOFF) -> DataFrame:
     """Rows up to the cutoff as train; later rows as both val and test."""
-    return _split(spark, root).select("tree_id", "date", "avg_swp", "split")
+    return _split(spark, root, cutoff).select("tree_id", "date", "avg_swp", "split")
 
 
-def _masked(spark, root) -> DataFrame:
-    return ml.half_month_label_mask(_split(spark, root), "date", fusion.LABEL)
+def _masked(spark, root, cutoff) -> DataFrame:
+    return ml.half_month_label_mask(_split(spark, root, cutoff), "date", fusion.LABEL)
 
 
-def half_month_label_mask(spark: SparkSession, root: str) -> DataFrame:
+def half_month_label_mask(spark: SparkSession, root: str, cutoff: str = DAILY_CUTOFF) -> DataFrame:
     """Split rows with val labels kept on days 1-14 and test labels on days 15-31."""
-    return _masked(spark, root).select("tree_id", "date", "avg_swp", "split")
+    return _masked(spark, root, cutoff).select("tree_id", "date", "avg_swp", "split")
 
 
-def minmax_fit(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def minmax_fit(spark: SparkSession, root: str, out_root: str | None = None, cutoff: str = DAILY_CUTOFF) -> DataFrame:
     """Fit the scaler on train rows, save it as JSON and return it as stored."""
-    train = _split(spark, root).where(F.col("split") == "train")
-    path = saved_dataset_paths(spark, out_root, "daily_ranges")["scaler"]
-    return write_fitted(ml.fit_minmax(train, fusion.DAILY_SCALED), path, SCALER_SCHEMA)
+    train = _split(spark, root, cutoff).where(F.col("split") == "train")
+    return write_fitted(ml.fit_minmax(train, fusion.DAILY_SCALED), datasets_root(spark, out_root), "daily_ranges", "scaler")
 
 
-def minmax_apply(spark: SparkSession, root: str) -> DataFrame:
+def minmax_apply(spark: SparkSession, root: str, cutoff: str = DAILY_CUTOFF) -> DataFrame:
     """Every split scaled to [-1, 1] by the training range, without clipping."""
-    split = _split(spark, root)
+    split = _split(spark, root, cutoff)
     scaler = ml.fit_minmax(split.where(F.col("split") == "train"), fusion.DAILY_SCALED)
     masked = ml.half_month_label_mask(split, "date", fusion.LABEL)
     scaled = ml.apply_minmax(masked, scaler, fusion.DAILY_SCALED)
@@ -276,9 +285,9 @@ def holdout_field_split(spark: SparkSession, root: str, held_out: str = "0") ->
     return ml.holdout_split(_prepared(spark, root), fusion.SERIES, "field_id", held_out)
 
 
-def series_sort(spark: SparkSession, root: str) -> DataFrame:
+def series_sort(spark: SparkSession, root: str, cutoff: str = DAILY_CUTOFF) -> DataFrame:
     """Position of val and test rows in (series, day) order, as the saved files are ordered."""
-    masked = _masked(spark, root).select("split", fusion.SERIES, "date")
+    masked = _masked(spark, root, cutoff).select("split", fusion.SERIES, "date")
     return ml.series_positions(masked, "split", fusion.SERIES, "date")
 
 
@@ -288,10 +297,10 @@ def harmonize_schema(spark: SparkSession, root: str) -> DataFrame:
     return ml.harmonize_schema(trimmed, TO_DEPTH_NAMES, FLAGGED)
 
 
-def run_counts(spark: SparkSession, root: str) -> DataFrame:
+def run_counts(spark: SparkSession, root: str, cutoff: str = DAILY_CUTOFF) -> DataFrame:
     """Rows per split (val and test hold the same rows, so the total counts them twice) and masked labels."""
     flagged = materialize(_daily_features(spark, root, masked_flag="_masked"))
-    split = ml.time_split(fusion.prepare(flagged, stored=True), "date", DAILY_CUTOFF)
+    split = ml.time_split(fusion.prepare(flagged, stored=True), "date", cutoff)
     row = split.agg(*[F.count_if(F.col("split") == s).alias(f"rows_{s}") for s in SPLITS],
                                    F.count(F.lit(1)).alias("rows_total"))
     n_masked = flagged.agg(F.coalesce(F.sum("_masked"), F.lit(0)).cast("long")).scalar()
@@ -358,13 +367,12 @@ def write_training_set(ts: TrainingSet, out_root: str, name: str) -> DataFrame:
 def training_set_write(spark: SparkSession, root: str, out_root: str | None = None,
                        name: str = "fusion_daily") -> DataFrame:
     """Write the daily training set (splits, scaler, dictionary) and report the rows stored per artifact."""
-    out = out_root or f"{checkpoint_root(spark)}/groveprep/datasets"
-    return write_training_set(daily_training(spark, root), out, name)
+    return write_training_set(daily_training(spark, root), datasets_root(spark, out_root), name)
 
 
-def saved_dataset_paths(spark: SparkSession, out_root: str | None = None, name: str = "fusion_daily") -> dict:
-    """Where the daily training set and its fitted state are saved by default."""
-    return dataset_paths(out_root or f"{checkpoint_root(spark)}/groveprep/datasets", name)
+def datasets_root(spark: SparkSession, out_root: str | None = None) -> str:
+    """Where datasets and their fitted state are saved unless a folder is given."""
+    return out_root or f"{checkpoint_root(spark)}/groveprep/datasets"
 
 
 def fusion_daily_holdout_training_set(spark: SparkSession, root: str, held_out: str = "0") -> DataFrame:
@@ -382,5 +390,56 @@ def fusion_feeds_training_set(spark: SparkSession, root: str, out_root: str | No
     """The daily training set from the database feed and the probe exports together; saved with its scaler and dictionary."""
     tables = read_tables(spark, root, fusion_tables())
     ts = fusion.daily_pipeline(tables, DAILY_CUTOFF, extra_feeds=[_t(spark, root, "probe_export")])
-    ts.save(out_root or f"{checkpoint_root(spark)}/groveprep/datasets", "fusion_feeds")
+    ts.save(datasets_root(spark, out_root), "fusion_feeds")
     return ts.splits
+
+
+def label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct label, the rows it stands for, and whether the daily job can use it or why not."""
+    curated = fusion.curate_probe_feed(_t(spark, root, "vol_water_content"))
+    return reports.label_fates(_t(spark, root, "tree_swp"), curated)
+
+
+def probe_feeds_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """The probe database feed against the exports, tree by tree."""
+    return reports.feeds_agreement(_t(spark, root, "vol_water_content"), _t(spark, root, "probe_export"))
+
+
+def plot_water_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly irrigation and rain of each plot and treatment against the evaporative demand of its field."""
+    return reports.water_supply(_t(spark, root, "irrigation"), _t(spark, root, "daily_meteo"))
+
+
+def fusion_label_sequences(spark: SparkSession, root: str, out_root: str | None = None, cutoff: str = DAILY_CUTOFF) -> DataFrame:
+    """Each usable label with the 30 four-hour steps before it, split and scaled; saved with the scaler."""
+    rows, scaler = fusion.label_sequences(read_tables(spark, root, fusion_tables()), cutoff)
+    write_dataset(rows, scaler, None, datasets_root(spark, out_root), "fusion_sequences", sort_by=["tree_id", "datetime"])
+    return rows
+
+
+def fusion_daily_prediction_set(spark: SparkSession, root: str, out_root: str | None = None, trained: str | None = None) -> DataFrame:
+    """Every tree-day prepared for a model, with the scaler and codes saved by the training job; written and returned.
+
+    ``trained`` names the saved daily training set that the model has learned from. Without it, the training job runs first and saves one.
+    """
+    datasets = datasets_root(spark, out_root)
+    if trained is None:
+        trained = "fusion_daily"
+        daily_training(spark, root).save(datasets, trained)
+    scaler, dictionary = read_fitted(spark, datasets, trained)
+    days = fusion.prediction_set(read_tables(spark, root, fusion_tables()), scaler, dictionary)
+    paths = publish(datasets, "processed/daily_prediction/versions", {"days": (days, "processed/daily_prediction/{version}/days.parquet")})
+    return spark.read.parquet(paths["days"])
+
+
+def probe_exports_import(spark: SparkSession, root: str, out_root: str | None = None, export: DataFrame | None = None) -> DataFrame:
+    """The readings of the probe database after the exports were taken into it, written as a table of which earlier versions stay readable.
+
+    The first import starts from the database feed, each later one from the table of the one before. ``export`` is a delivery; by default, all
+    exports beside the feed. Readings that are there already are not added again.
+    """
+    tables, log_folder = out_root or curated_tables_root(spark, root), "merged_readings/versions"
+    earlier = published(spark, tables, log_folder)
+    held = spark.read.parquet(earlier["readings"]) if earlier else fusion.database_readings(_t(spark, root, "vol_water_content"))
+    merged = fusion.import_readings(held, _t(spark, root, "probe_export") if export is None else export)
+    return spark.read.parquet(publish(tables, log_folder, {"readings": (merged, "merged_readings/{version}.parquet")})["readings"])

@@ -128,31 +128,38 @@ def series_positions(df: DataFrame, split_col: str, series_col: str, time_col: s
     return ranked.unionByName(rest)
 
 
-def fit_minmax(train: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Scaler ``(column, min, max, has_nulls)`` from training rows only, nulls skipped. One pass."""
+def fit_minmax(train: DataFrame, cols: Sequence[str], lists: Sequence[str] = ()) -> DataFrame:
+    """Scaler ``(column, min, max, has_nulls)`` from training rows only, nulls skipped. One pass.
+
+    ``lists`` names columns that hold lists of values; their range is that of all values.
+    """
     aggs = []
-    for c in cols:
-        aggs += [F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max"),
-                 (F.count_if(F.col(c).isNull()) > 0).alias(f"{c}__nulls")]
+    for c in (*cols, *lists):
+        low, high, null = (F.array_min(c), F.array_max(c), F.exists(c, lambda x: x.isNull())) if c in lists else (F.col(c), F.col(c), F.col(c).isNull())
+        aggs += [F.min(low).cast("double").alias(f"{c}__min"), F.max(high).cast("double").alias(f"{c}__max"),
+                 (F.count_if(null) > 0).alias(f"{c}__nulls")]
     row = train.agg(*aggs)
-    stack = ", ".join(f"'{c}', `{c}__min`, `{c}__max`, `{c}__nulls`" for c in cols)
-    return row.selectExpr(f"stack({len(cols)}, {stack}) as (column, min, max, has_nulls)")
+    stack = ", ".join(f"'{c}', `{c}__min`, `{c}__max`, `{c}__nulls`" for c in (*cols, *lists))
+    return row.selectExpr(f"stack({len(cols) + len(lists)}, {stack}) as (column, min, max, has_nulls)")
 
 
-def apply_minmax(df: DataFrame, scaler: DataFrame, cols: Sequence[str]) -> DataFrame:
+def apply_minmax(df: DataFrame, scaler: DataFrame, cols: Sequence[str], lists: Sequence[str] = ()) -> DataFrame:
     """``2 * (x - min) / (max - min) - 1`` per fitted column; no clipping; null stays null;
     a column constant in train (max = min) gives null instead of a division error.
 
-    The fitted table has one row per column, so it is read once and applied as literals,
+    In the columns named in ``lists``, every value of the list is scaled. The fitted table has one row per column, so it is read once and applied as literals,
     keeping the scaling inside whole-stage code generation.
     """
-    fitted = {r["column"]: (r["min"], r["max"]) for r in scaler.where(F.col("column").isin(*cols)).collect()}
-    updates = {}
-    for c in cols:
-        lo, hi = fitted.get(c, (None, None))
-        lo_c, hi_c = F.lit(lo).cast("double"), F.lit(hi).cast("double")
-        updates[c] = F.lit(2.0) * F.try_divide(F.col(c) - lo_c, hi_c - lo_c) - F.lit(1.0)
-    return df.withColumns(updates)
+    fitted = {r["column"]: (r["min"], r["max"]) for r in scaler.where(F.col("column").isin(*cols, *lists)).collect()}
+
+    def scale(x: Column, name: str) -> Column:
+        low, high = (F.lit(v).cast("double") for v in fitted.get(name, (None, None)))
+        return F.lit(2.0) * F.try_divide(x - low, high - low) - F.lit(1.0)
+
+    def scale_all(name: str) -> Column:
+        return F.transform(name, lambda x: scale(x, name))
+
+    return df.withColumns({c: scale(F.col(c), c) for c in cols} | {c: scale_all(c) for c in lists})
 
 
 def rename_entries(table: DataFrame, mapping: Mapping[str, str], col: str = "column") -> DataFrame:

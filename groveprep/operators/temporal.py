@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from groveprep.operators.enrich import broadcast_if_small
 from groveprep.functions.timestamps import (
@@ -15,6 +14,7 @@ from groveprep.functions.timestamps import (
     bin_start,
     midnight_origin,
 )
+from groveprep.runtime import materialize
 
 AggSpec = str | Callable[[str], Column]
 
@@ -46,8 +46,13 @@ def _aggregate(name: str, how: AggSpec, order: Column) -> Column:
     raise ValueError(f"unknown aggregation: {how!r}")
 
 
+def first_midnights(df: DataFrame, key: str, ts: str) -> DataFrame:
+    """The midnight before the first row of each series, from which its bins are counted; stored, as it is read more than once."""
+    return materialize(df.groupBy(key).agg(F.min(midnight_origin(ts)).alias("_origin")))
+
+
 def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mapping[str, AggSpec],
-             order_by: Sequence[str], dense: bool = True, constant: Sequence[str] = ()) -> DataFrame:
+             order_by: Sequence[str], dense: bool = True, constant: Sequence[str] = (), origins: DataFrame | None = None) -> DataFrame:
     """Aggregate each series ``key`` into left-closed bins of ``every_seconds`` labelled by their start.
 
     Bins start at midnight of the series' first day. ``scheme`` maps a column to ``mean``,
@@ -60,6 +65,9 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
     key): they are grouped on rather than aggregated, which keeps the aggregation hash-based
     (``last`` over text needs a sort-based aggregate), and are null on empty bins.
 
+    ``origins`` holds the first midnight of each series (:func:`first_midnights`). It only matters where bins don't divide a day, and is
+    looked for in ``df`` if it isn't given; pass it where ``df`` is the result of joins, so that they run once.
+
     The aggregation is partial (map-side) before its shuffle, so a series holding a large
     share of all rows does not land whole in one task; after it, a series has at most one
     row per bin, which bounds the per-series window that finds the gaps.
@@ -69,8 +77,7 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
         rows = df
     else:
         # one row per series; broadcast once its size is checked so a hot series is not one task
-        starts = df.groupBy(key).agg(F.min(midnight_origin(ts)).alias("_origin"))
-        rows = df.join(broadcast_if_small(starts), key)
+        rows = df.join(broadcast_if_small(first_midnights(df, key, ts) if origins is None else origins), key)
         origin = F.col("_origin")
     order = F.struct(*[F.col(c) for c in order_by])
     binned = rows.withColumn("_bin", bin_index(ts, every_seconds, origin))
@@ -95,23 +102,6 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
     return out.select(key, start.alias(ts), *constant, *value_cols)
 
 
-def rollup_by_type(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` (only keys that occur): text columns take their last non-null value
-    in ``order_by`` order, every other column its mean. The aggregation is built from the schema,
-    so new measure columns need no code change."""
-    order = F.struct(*[F.col(c) for c in order_by])
-    aggs = []
-    for field in df.schema.fields:
-        if field.name in keys:
-            continue
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            aggs.append(F.max_by(c, F.when(c.isNotNull(), order)).alias(field.name))
-        else:
-            aggs.append(F.avg(c).alias(field.name))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def label_span(df: DataFrame, time_col: str, label_col: str) -> DataFrame:
     """One row: first and last time carrying a non-null label (both null when there is none)."""
     return df.where(F.col(label_col).isNotNull()).agg(

@@ -178,9 +178,9 @@ def drop_blank_rows(wide: DataFrame) -> DataFrame:
     return drop_series_with_blank_row(wide, ["orchard_id", "plot_id", "measurement_year"], MOIST_COLUMNS)
 
 
-def impute(wide: DataFrame) -> DataFrame:
-    """Missing flags for the moisture columns, then moisture filled with 1 and temperature with -10."""
-    return impute_by_pattern(missing_indicators(wide, MOIST_COLUMNS), WIDE_FILLS)
+def impute(wide: DataFrame, fills: Mapping[str, object] = WIDE_FILLS) -> DataFrame:
+    """Missing flags for the moisture columns, then moisture and temperature filled with constants (1 and -10 by default)."""
+    return impute_by_pattern(missing_indicators(wide, MOIST_COLUMNS), fills)
 
 
 def not_null_report(imputed: DataFrame, strict: bool = False) -> DataFrame:
@@ -188,7 +188,8 @@ def not_null_report(imputed: DataFrame, strict: bool = False) -> DataFrame:
     return enforce_empty(report, "nulls after filling the wide depth table") if strict else report
 
 
-def wide_table(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
+def wide_table(tables: Mapping[str, DataFrame], strict: bool = False, fills: Mapping[str, object] = FILLS,
+               wide_fills: Mapping[str, object] = WIDE_FILLS) -> DataFrame:
     """Extract, fill, screen, pivot, drop blank-row series, flag and fill, rejoin.
 
     The daily table is hash-partitioned once by (orchard, plot): the screening windows, the
@@ -197,18 +198,17 @@ def wide_table(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFra
     A partition holds whole plots, bounded by days x depths, not by the raw reading volume
     (readings were aggregated per day before).
     """
-    daily = fill_defaults(feature_table(tables)).repartition("orchard_id", "plot_id")
-    wide = impute(drop_blank_rows(pivot_depths(screen(daily), carry=ATTRIBUTES)))
+    daily = fill_defaults(feature_table(tables), fills).repartition("orchard_id", "plot_id")
+    wide = impute(drop_blank_rows(pivot_depths(screen(daily), carry=ATTRIBUTES)), wide_fills)
     if strict:
         not_null_report(wide.drop(CARRIED), strict=True)
     return restore_attributes(wide)
 
 
-def long_table(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Extract, fill, screen, flag and fill, without the pivot: one row per plot, depth and day, and a series per depth."""
-    daily = screen(fill_defaults(feature_table(tables)).repartition("orchard_id", "plot_id"))
-    filled = impute_by_pattern(missing_indicators(daily, ["avg_moist"]), WIDE_FILLS)
-    return filled.withColumn(SERIES, composite_key(list(SERIES_KEYS)))
+def long_table(tables: Mapping[str, DataFrame], fills: Mapping[str, object] = FILLS) -> DataFrame:
+    """Extract, fill and screen, without the pivot: one row per plot, depth and day, and a series per depth. Missing readings stay null."""
+    daily = screen(fill_defaults(feature_table(tables), fills).repartition("orchard_id", "plot_id"))
+    return daily.withColumn(SERIES, composite_key(list(SERIES_KEYS)))
 
 
 def to_water_content(df: DataFrame, curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES,
@@ -220,15 +220,18 @@ def to_water_content(df: DataFrame, curves: Mapping[str, RetentionCurve] = ORCHA
 def training_set(tables: Mapping[str, DataFrame], cutoff: str = "2009", vwc: bool = False,
                  curves: Mapping[str, RetentionCurve] = ORCHARD_CURVES, strict: bool = False,
                  held_out_orchard: str | None = None, pivot: bool = True, scaled: Sequence[str] | None = None,
-                 encoded: Sequence[str] = ENCODED) -> TrainingSet:
+                 encoded: Sequence[str] = ENCODED, fills: Mapping[str, object] = FILLS,
+                 wide_fills: Mapping[str, object] = WIDE_FILLS) -> TrainingSet:
     """Depth job end to end: wide table, codes, month, time index, optional conversion, split, scaling.
 
-    Without ``pivot`` every depth keeps rows and series of its own. ``scaled`` and ``encoded`` name the columns to scale and to code.
+    Without ``pivot`` every depth keeps rows and series of its own, and missing readings stay null. ``scaled`` and ``encoded`` name the columns to scale and
+    to code. ``fills`` are the values for missing treatments and irrigation, by column; ``wide_fills`` those for readings still missing after the pivot, by the
+    beginning of the column's name.
 
     By default the split is by time; with ``held_out_orchard`` the other orchards train and the
     held-out orchard's series are halved into val and test.
     """
-    table = materialize(wide_table(tables, strict) if pivot else long_table(tables))
+    table = materialize(wide_table(tables, strict, fills, wide_fills) if pivot else long_table(tables, fills))
     return training_set_from_table(table, cutoff, vwc, curves, held_out_orchard, scaled, encoded)
 
 
@@ -238,7 +241,7 @@ def training_set_from_table(table: DataFrame, cutoff: str = "2009", vwc: bool =
     """Codes, month, time index, optional conversion, split and scaling of a (materialized) wide or long table."""
     long = "depth_cm" in table.columns
     scaled = scaled if scaled is not None else LONG_SCALED if long else SCALED
-    coded, dictionary = encode(table, encoded, [*WIDE_KEYS, "depth_cm"] if long else list(WIDE_KEYS))
+    coded, dictionary = encode(table, encoded, list(DAY_KEYS) if long else list(WIDE_KEYS))
     dated = coded.withColumn("month", F.month("measurement_date"))
     indexed = time_index(dated, SERIES, ["measurement_date", LABEL, "irrigation_amount", "ETo", "precip_daily"])
     if vwc:

@@ -23,6 +23,7 @@ from groveprep.functions.timestamps import (
     bin_index,
     from_epoch_micros,
     calendar_parts,
+    cutoff_instant,
     interval_seconds,
     parse_mixed_timestamps,
     round_to_step,
@@ -38,8 +39,8 @@ from groveprep.operators.clean import (
 )
 from groveprep.operators.quality import duplicate_keys, enforce_empty
 from groveprep.operators.enrich import broadcast_if_small
-from groveprep.operators.ml import time_index
-from groveprep.operators.temporal import SECONDS_PER_DAY, AggSpec, resample, trim_to_label_span
+from groveprep.operators.ml import apply_minmax, apply_ordinal, fit_minmax, rank_in_order, time_index
+from groveprep.operators.temporal import SECONDS_PER_DAY, AggSpec, first_midnights, resample, trim_to_label_span
 from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
 from groveprep.runtime import materialize
 from groveprep.sources.tables import PROBE_CHANNELS
@@ -157,8 +158,8 @@ def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
 
     Means of the channels and weather measures, summed precipitation (0 for empty bins),
     and the last non-null treatment, field, day and plot in (half-hour, raw time, id) order.
-    Treatment and field derive from the tree id and the plot comes from the one-row-per-tree
-    list, so they are constant per tree and grouped on; the day derives from the raw time,
+    Treatment and field derive from the tree id, so they are constant per tree and grouped on; the plot comes from the one-row-per-tree
+    list once the readings are binned; the day derives from the raw time,
     so the last one in time order is the latest. That keeps the aggregation hash-based. Where
     several feeds describe the trees, a bin takes the last treatment stated in it instead.
     ``scheme`` changes how channels and weather measures are aggregated, e.g. ``{"radiation": "max"}``.
@@ -166,18 +167,21 @@ def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
     changed = dict(scheme or {})
     if unknown := set(changed) - {*PROBE_CHANNELS, *WEATHER_MEASURES}:
         raise ValueError(f"not a channel or weather measure: {sorted(unknown)}")
-    readings = join_halfhourly_weather(with_tree_plots(curated, trees), weather)
+    seconds = interval_seconds(sample_rate)
+    origins = None if SECONDS_PER_DAY % seconds == 0 else first_midnights(curated, "tree_id", "datetime")
+    readings = join_halfhourly_weather(curated, weather)
     scheme = {"date": "max"}
     scheme.update({c: "mean" for c in (*PROBE_CHANNELS, *WEATHER_MEASURES[:-1])})
     scheme["precipitation"] = "sum"
     scheme.update(changed)
-    constant = ("treatment", "field_id", "plot_id")
+    constant = ("treatment", "field_id")
     order = ["datetime", "raw_datetime", "id"]
     if CLAIM in curated.columns:
         scheme["treatment"], constant, order = "last", constant[1:], [*order, CLAIM]
-    binned = resample(readings, "tree_id", "datetime", interval_seconds(sample_rate), scheme,
-                      order_by=order, dense=dense, constant=constant)
-    return binned.select(*BIN_COLUMNS)
+    binned = resample(readings, "tree_id", "datetime", seconds, scheme, order_by=order, dense=dense, constant=constant, origins=origins)
+    # the day tells bins with readings from the empty ones, which have no plot either
+    plot = F.when(F.col("date").isNotNull(), F.col("plot_id")).alias("plot_id")
+    return with_tree_plots(binned, trees).select(*[plot if c == "plot_id" else c for c in BIN_COLUMNS])
 
 
 def attach_irrigation(df: DataFrame, irrigation: DataFrame) -> DataFrame:
@@ -203,6 +207,11 @@ def daily_labels(tree_swp: DataFrame) -> DataFrame:
                            integer_text("treatment").alias("treatment")).distinct()
 
 
+def irrigation_totals(irrigation: DataFrame) -> DataFrame:
+    """Irrigation with the gifts of one day, plot, treatment and field summed, so that a day joins one row."""
+    return irrigation.groupBy("date", "plot_id", "field_id", "treatment").agg(F.sum(F.coalesce("irr_mm", F.lit(0.0))).alias("irr_mm"))
+
+
 def noon_labels(tree_swp: DataFrame) -> DataFrame:
     """Daily labels stamped at 12:00 of their day, to match the bin starting at noon."""
     return daily_labels(tree_swp).withColumn("datetime", anchor_at("date", 12)).drop("date")
@@ -363,3 +372,66 @@ def subdaily_pipeline(tables: Mapping[str, DataFrame], cutoff: str = "2010-07",
     if fill_missing:
         prepared = fill_constants(prepared, fill_missing)
     return training_set(prepared, "datetime", cutoff, scaled, encoded, held_out_field)
+
+
+def prediction_set(tables: Mapping[str, DataFrame], scaler: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every tree-day, labelled or not, with the codes and ranges that a training set was fitted with.
+
+    A series or treatment that training never saw has no code (null). Values beyond the training range go beyond -1 and 1.
+    """
+    rollup = daily_rollup(curate_probe_feed(tables["vol_water_content"]), tables["trees"], tables["daily_meteo"])
+    days = attach_irrigation(rollup, irrigation_totals(tables["irrigation"])).withColumns(calendar_parts("date", ("month", "year")))
+    # the index may have to wait for codes: series without one still count their own rows
+    indexed = time_index(days.withColumn(SERIES, composite_key(["tree_id", "year"])), SERIES, ["date"])
+    scaled = [c for c in DAILY_SCALED if c != LABEL]
+    return apply_minmax(apply_ordinal(indexed, dictionary, ENCODED), scaler, scaled)
+
+
+SEQUENCE_MEASURES = (*PROBE_CHANNELS, "avg_temp", "dew_point_kpa", "wind_speed", "radiation", "precipitation", "irr_mm")
+
+
+def label_sequences(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", steps: int = 30, sample_rate: str = "4h") -> tuple[DataFrame, DataFrame]:
+    """Each usable label with the bins that its tree went through before it, as one list per measure, and the fitted scaler.
+
+    The lists hold ``steps`` values, oldest first; the label's own bin isn't among them, and a bin without readings or weather is null.
+    Labels up to ``cutoff`` train; later ones are val on days 1-14 of their month and test on the others. Every label looks for its bins by tree and
+    time, so the join sees ``steps`` rows a label and one row a bin, however dense the readings are.
+    """
+    seconds = interval_seconds(sample_rate)
+    feed = near_labels(tables["vol_water_content"], tables["tree_swp"], f"{steps * seconds // 3600}h")
+    bins = subdaily_bins(curate_probe_feed(feed, keep_order_columns=True), tables["trees"], curate_halfhourly_weather(tables["halfhourly_meteo"]), sample_rate, dense=False)
+    kept = materialize(drop_null_rows(attach_irrigation(bins, irrigation_totals(tables["irrigation"])), ["avg_temp", "avg_humidity"]))
+    usable = noon_labels(tables["tree_swp"]).where((F.col(LABEL) >= LABEL_FLOOR) & ~F.isnan(LABEL))
+    labels = kept.select("tree_id", "datetime", "treatment").join(usable, ["tree_id", "datetime", "treatment"]).distinct()
+
+    key = ["tree_id", "datetime", "treatment", LABEL]
+    ago = labels.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    at = F.expr(f"timestampadd(SECOND, (_step - {steps}) * {seconds}, datetime)")
+    past = kept.select(F.col("tree_id"), F.col("datetime").alias("_at"), *[nan_to_null(c).alias(c) for c in SEQUENCE_MEASURES])
+    rows = ago.withColumn("_at", at).join(past, ["tree_id", "_at"], "left").groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct("_step", *SEQUENCE_MEASURES))).alias("_past"))
+    late = F.when(F.dayofmonth("datetime") <= 14, "val").otherwise("test")
+    split = F.when(F.col("datetime") <= cutoff_instant(cutoff), "train").otherwise(late)
+    rows = materialize(rows.select(split.alias("split"), *key, *[F.col("_past")[c].alias(c) for c in SEQUENCE_MEASURES]))
+    scaler = fit_minmax(rows.where("split = 'train'"), [LABEL], SEQUENCE_MEASURES)
+    return apply_minmax(rows, scaler, [LABEL], SEQUENCE_MEASURES), scaler
+
+
+READING = ("tree_id", "datetime", "treatment", *PROBE_CHANNELS)
+
+
+def database_readings(readings: DataFrame) -> DataFrame:
+    """The probe database feed as it was received, with the treatment of each tree."""
+    treatment = value_by_rule("tree_id", TREATMENT_BY_TREE, DEFAULT_TREATMENT).cast("int")
+    return readings.withColumn("treatment", treatment).select("id", *READING)
+
+
+def import_readings(held: DataFrame, export: DataFrame) -> DataFrame:
+    """``held`` and the readings of ``export`` that it doesn't hold yet, each once, with ids after the highest one.
+
+    Readings are equal if tree, time, treatment and all channels are, null and NaN included. Rows that are held already stay as they are, repeats too.
+    """
+    new = materialize(export.select(*READING).subtract(held.select(*READING)))
+    highest = F.lit(held.agg(F.max("id")).first()[0] or 0)
+    numbered = rank_in_order(new.withColumn("_all", F.lit(0)), ["_all"], READING, "_n")
+    return held.unionByName(numbered.select((highest + 1 + F.col("_n")).alias("id"), *READING))

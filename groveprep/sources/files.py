@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from groveprep.sources.published import publish, published
+
 # Text forms used for zone-less timestamps and dates in CSV exports.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_DATE_FORMAT = "yyyy-MM-dd"
@@ -59,38 +61,41 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_csv_options()).csv(path)
 
 
-def dataset_paths(root: str, name: str) -> dict[str, str]:
-    """Layout of a saved dataset: splits under ``processed/<name>/``, fitted state under ``interim/<name>/``."""
-    base = root.rstrip("/")
-    paths = {s: f"{base}/processed/{name}/{s}.parquet" for s in SPLITS}
-    paths["scaler"] = f"{base}/interim/{name}/scaling_params.json"
-    paths["dictionary"] = f"{base}/interim/{name}/dictionary.json"
+def _log(name: str) -> str:
+    return f"interim/{name}/versions"
+
+
+def dataset_paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Where the last complete version of a saved dataset lies: its splits, ``scaler`` and ``dictionary``, as far as they were saved."""
+    paths = published(spark, root, _log(name))
+    if not paths:
+        raise FileNotFoundError(f"no complete dataset {name!r} under {root}")
     return paths
 
 
 def write_dataset(splits: DataFrame, scaler: DataFrame, dictionary: DataFrame | None, root: str,
                   name: str, split_col: str = "split", sort_by: Sequence[str] = ()) -> dict[str, str]:
-    """Write train, val and test as Parquet plus the scaler and dictionary as JSON.
+    """Write train, val and test as Parquet under ``processed/<name>/``, the scaler and dictionary as JSON under ``interim/<name>/``.
 
-    A rerun replaces earlier output. Val and test are range-partitioned and sorted by
+    A rerun replaces the earlier dataset as a whole, once all of the new one is written. Val and test are range-partitioned and sorted by
     ``sort_by`` (series, time) so their files are in series order; train keeps its order.
     """
-    paths = dataset_paths(root, name)
+    tables = {}
     for s in SPLITS:
         part = splits.where(F.col(split_col) == s).drop(split_col)
         if sort_by and s != "train":
             part = part.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        part.write.mode("overwrite").parquet(paths[s])
-    scaler.write.mode("overwrite").json(paths["scaler"])
+        tables[s] = part, f"processed/{name}/{{version}}/{s}.parquet"
+    tables["scaler"] = scaler, f"interim/{name}/{{version}}/scaling_params.json"
     if dictionary is not None:
-        dictionary.write.mode("overwrite").json(paths["dictionary"])
-    return paths
+        tables["dictionary"] = dictionary, f"interim/{name}/{{version}}/dictionary.json"
+    return publish(root, _log(name), tables)
 
 
 def read_dataset(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None,
                  split_col: str = "split") -> DataFrame:
     """Read saved splits back as one table with a ``split`` column, keeping only ``columns``."""
-    paths = dataset_paths(root, name)
+    paths = dataset_paths(spark, root, name)
     out = None
     for s in SPLITS:
         df = spark.read.parquet(paths[s])
@@ -111,15 +116,18 @@ DICTIONARY_SCHEMA = T.StructType([
 ])
 
 
+FITTED = {"scaler": (SCALER_SCHEMA, "scaling_params"), "dictionary": (DICTIONARY_SCHEMA, "dictionary")}
+
+
 def read_fitted(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Read a saved scaler and dictionary back with their declared schemas."""
-    paths = dataset_paths(root, name)
-    return (spark.read.schema(SCALER_SCHEMA).json(paths["scaler"]),
-            spark.read.schema(DICTIONARY_SCHEMA).json(paths["dictionary"]))
+    """Read a saved scaler and dictionary back with their declared schemas; those of a dataset belong to its splits."""
+    paths = dataset_paths(spark, root, name)
+    return tuple(spark.read.schema(schema).json(paths[kind]) for kind, (schema, _) in FITTED.items())
 
 
-def write_fitted(table: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Save a small fitted table (scaler or dictionary) as JSON, replacing earlier output, and
+def write_fitted(table: DataFrame, root: str, name: str, kind: str) -> DataFrame:
+    """Save a small fitted table (``scaler`` or ``dictionary``) by itself as JSON, replacing an earlier one of that name, and
     return it read back from storage with its declared schema."""
-    table.write.mode("overwrite").json(path)
-    return table.sparkSession.read.schema(schema).json(path)
+    schema, file = FITTED[kind]
+    paths = publish(root, _log(name), {kind: (table, f"interim/{name}/{{version}}/{file}.json")})
+    return table.sparkSession.read.schema(schema).json(paths[kind])

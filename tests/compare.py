@@ -15,7 +15,7 @@ import groveprep
 SQL_DIR = Path(groveprep.__file__).parent / "jobs" / "sql"
 
 TABLES = ("vol_water_content", "trees", "halfhourly_meteo", "daily_meteo", "irrigation", "tree_swp",
-          "soil_moisture", "field_sensor", "station_daily", "irrigation_intervention", "treatment", "swp")
+          "soil_moisture", "field_sensor", "station_daily", "irrigation_intervention", "treatment", "swp", "probe_export")
 
 
 def _norm(v):
@@ -31,11 +31,13 @@ def _norm(v):
         return 0.0 if r == 0 else r
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+    return repr(tuple(_key(v) if isinstance(v, tuple) else round(v, 3) if isinstance(v, float) else v for v in row))
 
 
 def normalize(rows):
@@ -50,24 +52,32 @@ def _close(a, b) -> bool:
         if isinstance(x, float) and isinstance(y, float):
             if not math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6):
                 return False
+        elif isinstance(x, tuple) and isinstance(y, tuple):
+            if not _close(x, y):
+                return False
         elif x != y:
             return False
     return True
 
 
-def oracle_rows(root: str, name: str):
+def oracle_rows(root: str, name: str, changed: dict[str, str] | None = None):
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    res = con.execute((SQL_DIR / f"{name}.sql").read_text())
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    for old, new in (changed or {}).items():
+        assert old in sql, old
+        sql = sql.replace(old, new)
+    res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, res.fetchall()
 
 
-def assert_same(spark_df, root: str, name: str):
-    cols, expected = oracle_rows(root, name)
+def assert_same(spark_df, root: str, name: str, changed: dict[str, str] | None = None):
+    """The rows of ``spark_df`` are those of the statement ``name``, in which ``changed`` replaces constants."""
+    cols, expected = oracle_rows(root, name, changed)
     got = spark_df.collect()
     assert spark_df.columns == cols, f"{name}: columns {spark_df.columns} != {cols}"
     g, e = normalize(got), normalize(expected)

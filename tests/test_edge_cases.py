@@ -219,15 +219,6 @@ def test_parse_mixed_timestamps_floor_and_bad_text(spark):
                    ts("2010-06-01 01:30:00"), None, None]
 
 
-def test_rollup_by_type_last_text_and_mean(spark):
-    df = frame(spark, [("t", dt.date(2010, 1, 1), 1, "a", 1.0), ("t", dt.date(2010, 1, 1), 2, None, 3.0),
-                       ("t", dt.date(2010, 1, 2), 3, "b", None)],
-               [("k", T.StringType()), ("d", T.DateType()), ("o", T.IntegerType()), ("s", T.StringType()),
-                ("v", T.DoubleType())])
-    out = temporal.rollup_by_type(df.drop("o"), ["k", "d"], ["k"]).orderBy("d").collect()
-    assert [(r.s, r.v) for r in out] == [("a", 2.0), ("b", None)]
-
-
 @pytest.mark.parametrize("aqe", ["true", "false"])
 def test_distributed_rank_matches_global_row_number(spark, aqe):
     from pyspark.sql import Window
@@ -242,3 +233,31 @@ def test_distributed_rank_matches_global_row_number(spark, aqe):
         assert bad.count() == 0 and got.count() == 50_000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_bins_of_five_hours_read_the_joined_readings_once(spark):
+    """Bins that don't divide a day start at each tree's first midnight, which is looked for before the weather is joined."""
+    hours = [2, 5, 9, 30, 31, 54]
+    feed = _feed(spark, [(i, "4_1_0", ts("2010-01-01 00:00:00") + dt.timedelta(hours=h), 0.1 * i, 0.2, 0.3, 0.4) for i, h in enumerate(hours)])
+    weather = frame(spark, [(ts("2010-01-01 02:00:00"), 0, *[1.0] * 7)], [("datetime", TS), ("field_id", T.LongType()), *[(c, T.DoubleType()) for c in fusion.WEATHER_MEASURES]])
+    trees = frame(spark, [("4_1_0", 7)], [("tree_id", T.StringType()), ("plot_id", T.LongType())])
+    bins = fusion.subdaily_bins(fusion.curate_probe_feed(feed, keep_order_columns=True), trees, weather, "5h", dense=False)
+    assert bins._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2  # weather and plots, once each
+    got = {(r.datetime - ts("2010-01-01 00:00:00")).total_seconds() / 3600: r.plot_id for r in bins.collect()}
+    assert got == {5.0 * (h // 5): 7 for h in hours}
+
+
+def test_wide_columns_that_keep_nulls_are_reported(spark):
+    wide = frame(spark, [(1, None, 2.0), (2, None, None), (3, 1.0, 3.0)], [("k", T.IntegerType()), ("a", T.DoubleType()), ("b", T.DoubleType())])
+    left = quality.nulls_remaining(wide, ["a", "b"])
+    assert {tuple(r) for r in left.collect()} == {("a", 2), ("b", 1)}
+    with pytest.raises(Exception, match="still empty"):
+        quality.enforce_empty(left, "still empty")
+
+
+def test_splits_are_appended_by_name(spark):
+    one = frame(spark, [("train", 1, "x"), ("val", 2, "y")], [("split", T.StringType()), ("a", T.IntegerType()), ("only_one", T.StringType())])
+    two = frame(spark, [(3, "train"), (1, "test")], [("a", T.IntegerType()), ("split", T.StringType())])
+    both = ml.union_splits(one, two)
+    assert both.columns == ["split", "a", "only_one"]
+    assert sorted(tuple(r) for r in both.collect() if r.only_one is None) == [("test", 1, None), ("train", 3, None)] and both.count() == 4

@@ -45,9 +45,7 @@ def test_reading_exactly_forty_days_late_counts(spark, tmp_path):
     assert {r.datetime: r.n for r in probe_feed.read_bins(spark, str(tmp_path / "bins")).collect()} == {START: 1, START + timedelta(days=40): 2}
 
 
-def test_fitted_state_has_folders_of_its_own(spark):
-    paths = [jobs.saved_dataset_paths(spark, None, name) for name in ("fusion_daily", "daily_categories", "daily_ranges")]
-    assert len({p["scaler"] for p in paths}) == len({p["dictionary"] for p in paths}) == 3
+def test_curated_tables_have_folders_of_their_own(spark):
     assert jobs.curated_tables_root(spark, "/a") != jobs.curated_tables_root(spark, "/b")
 
 

@@ -67,6 +67,12 @@ JOBS = {
     "pivot_not_null_check": dj.pivot_not_null_check,
     "depth_rejoin_after_pivot": dj.depth_rejoin_after_pivot,
     "probe_coverage_report": fj.probe_coverage_report,
+    "label_audit": fj.label_audit,
+    "plot_water_supply": fj.plot_water_supply,
+    "probe_feeds_agreement": fj.probe_feeds_agreement,
+    "depth_long_training_set": dj.depth_long_training_set,
+    "fusion_daily_prediction_set": fj.fusion_daily_prediction_set,
+    "fusion_label_sequences": fj.fusion_label_sequences,
 }
 
 
@@ -84,3 +90,18 @@ def test_sql_text_source_equals_feature_table(spark, sf001):
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     """The same statements over the small tables with nulls, repeated rows and repeated keys."""
     assert_same(JOBS[name](spark, odd), odd, name)
+
+
+@pytest.mark.parametrize("name", ["time_split_assign", "half_month_label_mask", "minmax_fit", "minmax_apply", "series_sort", "run_counts", "fusion_label_sequences"])
+def test_cutoff_inside_the_data(spark, sf001, name):
+    """The tables end before the usual cutoff: with an earlier one, there are val and test rows to compare."""
+    got = JOBS[name](spark, sf001, cutoff="2009-08")
+    if "split" in got.columns:
+        assert {r.split for r in got.select("split").distinct().collect()} == {"train", "val", "test"}
+    assert_same(got, sf001, name, {"TIMESTAMP '2010-07-01 00:00:00'": "TIMESTAMP '2009-08-01 00:00:00'"})
+
+
+def test_dates_inside_the_data(spark, sf001):
+    got = fj.between_dates(spark, sf001, "2009-07-01", "2009-07-03")
+    assert not got.isEmpty()
+    assert_same(got, sf001, "between_dates", {"2010-01-01": "2009-07-01", "2010-03-31": "2009-07-03"})

@@ -76,9 +76,10 @@ def test_filters_reach_the_parquet_scan(spark, sf001):
 
 
 def test_odd_tables_run_through_the_pipelines(spark, odd):
-    assert fj.fusion_daily_training_set(spark, odd).count() >= 0
-    assert dj.depth_training_set(spark, odd).count() >= 0
-    assert fj.fusion_subdaily_bins(spark, odd).count() >= 0
+    daily, pear = ({r.split: r["count"] for r in job(spark, odd).groupBy("split").count().collect()} for job in (fj.fusion_daily_training_set, dj.depth_training_set))
+    assert sum(daily.values()) > 0 and daily.get("val") == daily.get("test") and pear.get("val") == pear.get("test")
+    bins = fj.fusion_subdaily_bins(spark, odd)
+    assert bins.count() == bins.select("tree_id", "datetime").distinct().count() > 0
 
 
 def test_holdout_training_set(spark, sf001):
