@@ -24,11 +24,11 @@ class ChatTemplate:
     Inside a text, a backslash is doubled, and each control string gets a backslash after its first
     character, so that no tokenizer takes it for a control string. ``unescape`` undoes both.
 
-    ``turns_alone`` declares that the output is that of each turn alone, one after the other. A subclass
-    whose output for a turn depends on other turns has to set it to False.
+    ``turns_alone`` may be set where the output is surely that of each turn alone, one after the other: earlier turns are then left out when a turn
+    is rendered, and rewritten history goes unnoticed.
     """
 
-    turns_alone: ClassVar[bool] = True
+    turns_alone: ClassVar[bool] = False
 
     start: str = "<|turn|>"
     end: str = "<|end|>\n"

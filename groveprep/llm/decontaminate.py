@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveprep.llm import sieve
-from groveprep.llm.identity import document_key, given_id, match
+from groveprep.llm.identity import document_key, has_id, match
 from groveprep.llm.wordhash import Words, gram_hashes, words_of
 from groveprep.runtime import materialize
 
@@ -35,7 +35,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     Null and empty texts have no words; documents without a passage have empty arrays. Documents without an id keep a null.
     An item without an id is found like others, but not listed. Rows that repeat an id share their spans and items.
     """
-    return _passages(docs, items).withColumn("doc_id", given_id())
+    return _passages(docs, items).withColumn("doc_id", F.when(F.col("given"), F.col("doc_id"))).drop("given")
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     item_prints = materialize(items.select(F.col("item_id").cast("string"), "text").mapInArrow(_item_prints, f"item_id string, {_PRINTS}"))
     lengths = sorted(r.size for r in item_prints.where(F.col("size") < SPAN).select("size").distinct().collect())
     cells = docs.sparkSession.sparkContext.broadcast(sieve.as_array(sieve.build(item_prints.select("hash"))))
-    found = materialize(docs.select(document_key().alias("doc_id"), "text").mapInArrow(_doc_prints(cells, lengths), f"doc_id long, n_words long, prints array<struct<{_PRINTS.replace(' ', ':').replace(',:', ',')}>>"))
+    found = materialize(docs.select(document_key().alias("doc_id"), has_id().alias("given"), "text").mapInArrow(_doc_prints(cells, lengths), f"doc_id long, given boolean, n_words long, prints array<struct<{_PRINTS.replace(' ', ':').replace(',:', ',')}>>"))
 
     prints = found.select("doc_id", F.inline("prints"))
     met = prints.join(item_prints.select("item_id", "hash", F.col("around").alias("item_around")), "hash")
@@ -64,8 +64,8 @@ def _passages(docs: DataFrame, items: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     which = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     hit = runs.join(which, "doc_id")
-    return found.select("doc_id", "n_words").join(hit, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    return found.select("doc_id", "given", "n_words").join(hit, "doc_id", "left").select(
+        "doc_id", "given", "n_words", F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"))
 
 
@@ -129,7 +129,7 @@ def _doc_prints(cells, lengths: list[int]):
                 owner = np.concatenate(owners)
                 order = np.argsort(owner, kind="stable")
                 offsets = np.searchsorted(owner[order], np.arange(len(words) + 1)).astype(np.int32)
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(words.first, len(words)), "n_words": pa.array(np.diff(words.bounds)),
+                yield pa.record_batch({"doc_id": batch["doc_id"].slice(words.first, len(words)), "given": batch["given"].slice(words.first, len(words)), "n_words": pa.array(np.diff(words.bounds)),
                                        "prints": pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(parts).take(pa.array(order)))})
     return run
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Keys made for documents without an id begin here; ids are smaller.
+#: Keys made for documents without an id begin here, so that they come after all usual ids.
 MADE = 1 << 62
 
 
@@ -15,9 +15,9 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), made)
 
 
-def given_id(key: str = "doc_id") -> Column:
-    """The id that a key stands for; null if the document had none."""
-    return F.when(F.col(key) < MADE, F.col(key))
+def has_id() -> Column:
+    """Whether the document's key is its id. Ids of any size keep this apart from the key."""
+    return F.col("doc_id").isNotNull()
 
 
 def free_name(docs: DataFrame, name: str) -> str:

@@ -101,13 +101,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with all its columns, without the documents that have no text in any language.
+    """``docs`` with all its columns, without the documents that have no text in any language; those that came without ``lang`` get the language found.
 
     A model without languages can't tell them apart, but what has a letter is text in some language and stays.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    found = identify(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    return found.select([F.coalesce(c, "lang_pred").alias(c) if c == "lang" else c for c in docs.columns])
 
 
 def _codes(data: np.ndarray, n: int) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -44,6 +44,9 @@ class Found:
     missing: list[str]
     added: list[str]
 
+    def moved(self, by: int) -> Found:
+        return replace(self, start=self.start + by, end=self.end + by)
+
 
 class Scanner:
     """Compares blocks of text with known wordings. ``<name>`` in a wording stands for up to eight words."""
@@ -55,19 +58,46 @@ class Scanner:
         self.plain = zstandard.ZstdCompressor(level=3, **options)
         self.given = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options)
                       for _, text in self.wordings]
-        self.scan_block = lru_cache(4096)(self._scan_block)  # the same notices come again and again
+        self.best = lru_cache(4096)(self._best)  # the same notices come again and again
+        self.piece = max(4096, 4 * max(len(text) for _, text in self.wordings))
 
     def scan(self, text: str) -> list[Found]:
         """All license statements of a text, in order."""
         out = []
         for run, wider in _blocks(text):
-            at, found = run.start, self.scan_block(text[run])
+            at, found = run.start, self._scan_run(text[run])
             if not found:
-                at, found = wider.start, self.scan_block(text[wider])
-            out += [Found(f.license, f.start + at, f.end + at, f.reduction, f.missing, f.added) for f in found]
+                at, found = wider.start, self._scan_run(text[wider])
+            out += [f.moved(at) for f in found]
+        return out
+
+    def _scan_run(self, run: str) -> list[Found]:
+        """The statements of a run of any length, piece by piece.
+
+        A piece holds four times the longest wording. What begins in its first half ends in it too, so the next piece begins in the second half, or where the last statement ends.
+        """
+        out, at = [], 0
+        while at < len(run):
+            end = len(run) if len(run) - at <= self.piece else _cut(run, at + self.piece // 2, at + self.piece)
+            found = self._scan_piece(run[at:end])
+            out += [f.moved(at) for f in found]
+            if end == len(run):
+                break
+            at = max(at + found[-1].end if found else 0, _cut(run, at + self.piece // 4, at + self.piece // 2))
         return out
 
-    def _scan_block(self, block: str) -> tuple[Found, ...]:
+    def _scan_piece(self, piece: str) -> list[Found]:
+        out, todo = [], [(0, len(piece))]
+        while todo:
+            start, end = todo.pop()
+            found = self.best(piece[start:end])
+            if found:
+                out.append(found.moved(start))
+                todo += [(a, b) for a, b in ((start, start + found.start), (start + found.end, end)) if _has_cue(piece[a:b])]
+        return sorted(out, key=lambda f: f.start)
+
+    def _best(self, block: str) -> Found | None:
+        """The statement in the block that differs least from its wording."""
         data = block.lower().encode("utf-8", "replace")
         alone = len(self.plain.compress(data))
         saved = [(alone - len(c.compress(data)), i) for i, c in enumerate(self.given)]
@@ -76,14 +106,7 @@ class Scanner:
             if gain > 0 and (found := self._compare(block, i, gain / alone)):
                 rank = (len(found.missing) + len(found.added) - len(self.words[i]), i)
                 best = min(best, (rank, found), key=lambda x: x[0]) if best else (rank, found)
-        if not best:
-            return ()
-        found = best[1]
-        after = [Found(f.license, f.start + found.end, f.end + found.end, f.reduction, f.missing, f.added) for f in self._rest(block[found.end:])]
-        return (*self._rest(block[:found.start]), found, *after)
-
-    def _rest(self, block: str) -> tuple[Found, ...]:
-        return self._scan_block(block) if _has_cue(block) else ()
+        return best and best[1]
 
     def _compare(self, block: str, i: int, reduction: float) -> Found | None:
         """The wording's place in the block, if both agree but for a few words."""
@@ -141,6 +164,11 @@ def _weighty(words: Sequence[str]) -> int:
     return len(words) - min(LIGHT, sum(w in LIGHT_WORDS for w in words))
 
 
+def _cut(text: str, first: int, last: int) -> int:
+    """The last end of a line or sentence between two places, or the later place."""
+    return 1 + max(text.rfind("\n", first, last), text.rfind(". ", first, last)) or last
+
+
 def _has_cue(text: str) -> bool:
     text = text.lower()
     return any(cue in text for cue in CUES)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groveprep.llm.identity import document_key, given_id
+from groveprep.llm.identity import document_key, has_id
 from groveprep.llm.wordhash import words_of
 from groveprep.runtime import materialize
 
@@ -26,7 +26,7 @@ FREQUENT = 1 / 32
 QUERY_TERMS = 2_000_000
 _CHUNK = 256
 
-_SHARD = "docs binary, lengths binary, terms binary, starts binary, postings binary, counts binary"
+_SHARD = "docs binary, given binary, lengths binary, terms binary, starts binary, postings binary, counts binary"
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     each term the places and counts of the documents that have it. Every row is one document in one shard, also if its id is null
     or repeated.
     """
-    return materialize(docs.select(document_key().alias("doc_id"), "text").mapInArrow(_index, _SHARD))
+    return materialize(docs.select(document_key().alias("doc_id"), has_id().alias("given"), "text").mapInArrow(_index, _SHARD))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -66,15 +66,15 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         counted = index.select("terms", "starts").mapInArrow(_document_frequencies(shared), "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
         frequency = np.zeros(len(distinct))
         frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
-        idf = np.log1p((totals[0] - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+        idf = np.log1p((totals[0] - frequency + 0.5) / (frequency + 0.5)).astype(np.float64)
         bounds = np.cumsum([0, *map(len, terms)])
         batch = _Queries(part["query_id"].to_numpy(), bounds, np.searchsorted(distinct, np.concatenate([distinct[:0], *terms])).astype(np.int32), distinct, idf)
-        best = index.mapInArrow(_search(spark.sparkContext.broadcast(batch), totals[1] / totals[0], k), "query_id long, doc_id long, score double")
+        best = index.mapInArrow(_search(spark.sparkContext.broadcast(batch), totals[1] / totals[0], k), "query_id long, doc_id long, given boolean, score double")
         found = best if found is None else found.union(best)
     if found is None:
         return spark.createDataFrame([], "query_id long, doc_id long, rank int, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", given_id().alias("doc_id"), "rank", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", F.when(F.col("given"), F.col("doc_id")).alias("doc_id"), "rank", "score")
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class _Queries:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, lengths, terms, places = [], [], [], []
+    ids, given, lengths, terms, places = [], [], [], [], []
 
     def shard() -> pa.RecordBatch:
         every, doc = np.concatenate(terms), np.concatenate(places)
@@ -99,20 +99,21 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.diff(np.append(np.flatnonzero(new), len(every)))
         every, doc = every[new], doc[new]
         first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
-        columns = (np.concatenate(ids), np.concatenate(lengths), every[first], np.append(first, len(every)).astype(np.int64), doc.astype(np.uint16), counts.astype(np.uint32))
-        return pa.record_batch([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["docs", "lengths", "terms", "starts", "postings", "counts"])
+        columns = (np.concatenate(ids), np.concatenate(given), np.concatenate(lengths), every[first], np.append(first, len(every)).astype(np.int64), doc.astype(np.uint16), counts.astype(np.uint32))
+        return pa.record_batch([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["docs", "given", "lengths", "terms", "starts", "postings", "counts"])
 
     n = size = 0
     for batch in batches:
-        doc_ids = batch["doc_id"].to_numpy()
+        doc_ids, has_ids = batch["doc_id"].to_numpy(), batch["given"].to_numpy(zero_copy_only=False)
         for words in words_of(batch["text"]):
             for i in range(0, len(words), SHARD_DOCS):
                 j = min(i + SHARD_DOCS, len(words))
                 if n + j - i > SHARD_DOCS or size > SHARD_WORDS:
                     yield shard()
-                    ids, lengths, terms, places, n, size = [], [], [], [], 0, 0
+                    ids, given, lengths, terms, places, n, size = [], [], [], [], [], 0, 0
                 a, b = words.bounds[i], words.bounds[j]
                 ids.append(doc_ids[words.first + i:words.first + j].astype(np.int64))
+                given.append(has_ids[words.first + i:words.first + j])
                 lengths.append(np.diff(words.bounds[i:j + 1]).astype(np.int64))
                 terms.append(words.hashes[a:b])
                 places.append((words.text[a:b] - i + n).astype(np.int32))
@@ -160,39 +161,41 @@ def _document_frequencies(distinct):
 def _search(queries, mean_length: float, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q: _Queries = queries.value
-        scores, docs = np.zeros((len(q.ids), k), np.float32), np.full((len(q.ids), k), np.iinfo(np.int64).max)
+        scores, docs = np.zeros((len(q.ids), k)), np.full((len(q.ids), k), np.iinfo(np.int64).max)
+        given = np.zeros((len(q.ids), k), bool)
         for batch in batches:
-            for arrays in _arrays(batch, docs=np.int64, lengths=np.int64, terms=np.uint64, starts=np.int64, postings=np.uint16, counts=np.uint32):
-                _search_shard(q, _Shard(*arrays, mean_length), scores, docs)
+            for arrays in _arrays(batch, docs=np.int64, given=bool, lengths=np.int64, terms=np.uint64, starts=np.int64, postings=np.uint16, counts=np.uint32):
+                _search_shard(q, _Shard(*arrays, mean_length), scores, docs, given)
         query, place = np.nonzero(scores > 0)
         if len(query):
-            yield pa.record_batch({"query_id": pa.array(q.ids[query]), "doc_id": pa.array(docs[query, place]), "score": pa.array(scores[query, place].astype(np.float64).round(4))})
+            yield pa.record_batch({"query_id": pa.array(q.ids[query]), "doc_id": pa.array(docs[query, place]), "given": pa.array(given[query, place]), "score": pa.array(scores[query, place])})
     return run
 
 
 class _Shard:
     """A shard with its contributions to BM25: per posting, and per frequent term and document as a matrix with block maxima."""
 
-    def __init__(self, docs, lengths, terms, starts, postings, counts, mean_length: float):
+    def __init__(self, docs, given, lengths, terms, starts, postings, counts, mean_length: float):
         norm = K1 * (1 - B + B * lengths / max(mean_length, 1e-9))
-        self.docs, self.terms, self.starts, self.postings = docs, terms, starts, postings.astype(np.int64)
-        self.gains = (counts * (K1 + 1) / (counts + norm[self.postings])).astype(np.float32)
+        self.docs, self.given, self.terms, self.starts, self.postings = docs, given, terms, starts, postings.astype(np.int64)
+        self.gains = (counts * (K1 + 1) / (counts + norm[self.postings])).astype(np.float64)
         self.blocks = -(-len(docs) // BLOCK)
         sizes = np.diff(starts)
         frequent = np.flatnonzero(sizes >= max(FREQUENT * len(docs), BLOCK))
         self.row = np.full(len(terms), -1)
         self.row[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((len(frequent), self.blocks * BLOCK), np.float32)
+        self.matrix = np.zeros((len(frequent), self.blocks * BLOCK), np.float64)
         for row, t in enumerate(frequent):
             there = slice(starts[t], starts[t + 1])
             self.matrix[row, self.postings[there]] = self.gains[there]
         self.most = self.matrix.reshape(len(frequent), self.blocks, BLOCK).max(2)
 
 
-def _search_shard(q: _Queries, shard: _Shard, scores: np.ndarray, docs: np.ndarray) -> None:
-    """Merge the shard's best documents into ``scores`` and ``docs``, the best so far of each query."""
+def _search_shard(q: _Queries, shard: _Shard, scores: np.ndarray, docs: np.ndarray, given: np.ndarray) -> None:
+    """Merge the shard's best documents into ``scores``, ``docs`` and ``given``, the best so far of each query."""
     k, width = scores.shape[1], shard.blocks * BLOCK
     ids = np.append(shard.docs, np.full(width - len(shard.docs), np.iinfo(np.int64).max))
+    has_id = np.append(shard.given, np.zeros(width - len(shard.docs), bool))
     where = _places(shard.terms, q.distinct)
     for first in range(0, len(q.ids), _CHUNK):
         last = min(first + _CHUNK, len(q.ids))
@@ -206,12 +209,12 @@ def _search_shard(q: _Queries, shard: _Shard, scores: np.ndarray, docs: np.ndarr
         start, size = shard.starts[at[rare]], shard.starts[at[rare] + 1] - shard.starts[at[rare]]
         each = np.repeat(start - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum()) if len(size) else np.empty(0, np.int64)
         have = np.bincount(np.repeat(query[rare], size) * width + shard.postings[each], shard.gains[each] * np.repeat(idf[rare], size), (last - first) * width)
-        have = have.astype(np.float32).reshape(last - first, shard.blocks, BLOCK)
+        have = have.reshape(last - first, shard.blocks, BLOCK)
 
-        weights = np.zeros((last - first, len(shard.matrix)), np.float32)
+        weights = np.zeros((last - first, len(shard.matrix)), np.float64)
         weights[query[~rare], shard.row[at[~rare]]] = idf[~rare]
         bound = have.max(2) + weights @ shard.most
-        best, found = scores[first:last], docs[first:last]
+        best, found, flags = scores[first:last], docs[first:last], given[first:last]
         for block in np.argsort(-bound.sum(0)):
             alive = np.flatnonzero(bound[:, block] >= best[:, -1] - 1e-3)
             if not len(alive):
@@ -224,5 +227,6 @@ def _search_shard(q: _Queries, shard: _Shard, scores: np.ndarray, docs: np.ndarr
                 continue
             every = np.concatenate([best[alive], now], axis=1)
             names = np.concatenate([found[alive], np.broadcast_to(ids[there], now.shape)], axis=1)
+            known = np.concatenate([flags[alive], np.broadcast_to(has_id[there], now.shape)], axis=1)
             order = np.lexsort((names, -every), axis=1)[:, :k]
-            best[alive], found[alive] = np.take_along_axis(every, order, 1), np.take_along_axis(names, order, 1)
+            best[alive], found[alive], flags[alive] = (np.take_along_axis(x, order, 1) for x in (every, names, known))

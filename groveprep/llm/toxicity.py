@@ -25,6 +25,8 @@ HARMLESS = ("trash can", "trash bin", "trash collection", "clown fish", "pond sc
 SHORTEST, LONGEST = 4, 9
 #: Standard errors taken off a weight, so that a term seen in a few toxic texts by chance gets none.
 SURE = 1.64
+#: The most that a text without any evidence can have as its offset: it is never called toxic.
+MUTE = -0.1
 #: A term says something from this weight on: toxic texts hold it e**2 times as often.
 LEAST = 2.0
 
@@ -82,14 +84,17 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000, lexicon_siz
     terms = sample.select("toxic", F.explode(F.pandas_udf(_terms, "array<string>")("text")).alias("term"))
     bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
     weight = F.log(bad / (totals.get(1, 0) + 1)) - F.log(good / (totals.get(0, 0) + 1)) - SURE * F.sqrt(1 / bad + 1 / good)
-    found = (terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-             .withColumn("weight", weight).where(F.col("weight") > LEAST)
-             .orderBy(F.desc(F.col("bad") * F.col("weight")), "term").limit(lexicon_size).collect())
+    weighed = terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).withColumn("weight", weight)
+    for least in (LEAST, 0.0):  # with few labels, no term may be sure enough; then any that leans to toxic texts has to do
+        found = weighed.where(F.col("weight") > least).orderBy(F.desc(F.col("bad") * F.col("weight")), "term").limit(lexicon_size).collect()
+        if found:
+            break
     lexicon = {r.term: r.weight for r in found}
 
     model = ToxicityModel(lexicon, tuple(harmless), 1.0, 0.0)
     seen = sample.select("toxic", _evidence(model)("text").alias("evidence")).toPandas()
-    return ToxicityModel(lexicon, tuple(harmless), *_logistic(seen["evidence"].to_numpy(), seen["toxic"].to_numpy()))
+    slope, offset = _logistic(seen["evidence"].to_numpy(), seen["toxic"].to_numpy())
+    return ToxicityModel(lexicon, tuple(harmless), slope, min(offset, MUTE))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,9 +146,11 @@ def _weigh(text: str, matcher: ahocorasick.Automaton) -> float:
             spared.append((start, end))
         elif weight > words.get(start, 0.0):
             words[start] = weight
-    for a, b in spared:
-        for start in [s for s in words if a <= s < b]:
-            del words[start]
+    if spared and words:
+        starts = np.sort(np.fromiter(words, np.int64, len(words)))
+        for i, j in np.searchsorted(starts, spared).tolist():
+            for start in starts[i:j].tolist():
+                words.pop(start, None)
     return sum(words.values()) / math.log2(8 + len(text) / 6) if words else 0.0
 
 
