@@ -20,11 +20,11 @@ K1, B = 1.2, 0.75
 SHARD_DOCS, SHARD_WORDS = 4096, 3_000_000
 #: Documents per block; each term's largest contribution in a block bounds what the block's documents can score.
 BLOCK = 64
-#: Terms that at least this part of a shard's documents have are scored last, and only in blocks that can still reach the top.
+#: Terms that at least this part of a shard's documents have are kept as rows of a matrix, others as lists.
 FREQUENT = 1 / 32
 #: Queries are sent to the tasks in blocks of up to about so many terms (12 bytes each).
 QUERY_TERMS = 2_000_000
-_CHUNK = 256
+_CHUNK = 128
 
 _SHARD = "docs binary, given binary, lengths binary, terms binary, starts binary, postings binary, counts binary"
 
@@ -47,9 +47,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     the whole index. Equal scores (to 4 digits) rank by ``doc_id``. A query finds no document that shares no word with it; null and empty queries
     find nothing. Queries without an id are left out, and of those that repeat an id, one is asked.
 
-    Each shard is searched by itself, block by block: rare terms are scored first, and frequent
-    ones only where their largest contributions in the block, added to what the block's documents have, can still lead into the query's best
-    ``k``. The best of all shards are merged.
+    Each shard is searched by itself, block by block. The largest contributions of a query's terms in a block add up to a bound, and the block's
+    documents are scored only while that bound can still lead into the query's best ``k``. The best of all shards are merged.
     """
     totals = index.mapInArrow(_totals, "docs long, words long").agg(F.sum("docs"), F.sum("words")).first()
     spark = index.sparkSession
@@ -69,7 +68,10 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         idf = np.log1p((totals[0] - frequency + 0.5) / (frequency + 0.5)).astype(np.float64)
         bounds = np.cumsum([0, *map(len, terms)])
         batch = _Queries(part["query_id"].to_numpy(), bounds, np.searchsorted(distinct, np.concatenate([distinct[:0], *terms])).astype(np.int32), distinct, idf)
-        best = index.mapInArrow(_search(spark.sparkContext.broadcast(batch), totals[1] / totals[0], k), "query_id long, doc_id long, given boolean, score double")
+        sent = spark.sparkContext.broadcast(batch)
+        best = materialize(index.mapInArrow(_search(sent, totals[1] / totals[0], k), "query_id long, doc_id long, given boolean, score double"))
+        shared.destroy()
+        sent.destroy()
         found = best if found is None else found.union(best)
     if found is None:
         return spark.createDataFrame([], "query_id long, doc_id long, rank int, score double")
@@ -173,14 +175,25 @@ def _search(queries, mean_length: float, k: int):
 
 
 class _Shard:
-    """A shard with its contributions to BM25: per posting, and per frequent term and document as a matrix with block maxima."""
+    """A shard with its contributions to BM25, and the largest one of every term in every block.
+
+    Postings of a term in a block are a cell. Frequent terms also have a row in a matrix of terms by documents.
+    """
 
     def __init__(self, docs, given, lengths, terms, starts, postings, counts, mean_length: float):
         norm = K1 * (1 - B + B * lengths / max(mean_length, 1e-9))
-        self.docs, self.given, self.terms, self.starts, self.postings = docs, given, terms, starts, postings.astype(np.int64)
+        self.docs, self.given, self.terms, self.postings = docs, given, terms, postings.astype(np.int64)
         self.gains = (counts * (K1 + 1) / (counts + norm[self.postings])).astype(np.float64)
         self.blocks = -(-len(docs) // BLOCK)
         sizes = np.diff(starts)
+
+        block = postings // BLOCK
+        new = np.append(True, block[1:] != block[:-1])[:len(block)]
+        new[starts[:-1]] = True
+        cells = np.flatnonzero(new)
+        self.cell_starts, self.cell_block, self.cell_most = np.append(cells, len(block)), block[cells], np.maximum.reduceat(self.gains, cells) if len(cells) else self.gains
+        self.term_cells = np.searchsorted(cells, starts)
+
         frequent = np.flatnonzero(sizes >= max(FREQUENT * len(docs), BLOCK))
         self.row = np.full(len(terms), -1)
         self.row[frequent] = np.arange(len(frequent))
@@ -191,6 +204,13 @@ class _Shard:
         self.most = self.matrix.reshape(len(frequent), self.blocks, BLOCK).max(2)
 
 
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of many ranges, one range after the other, and the place of the range that each is from."""
+    size = end - start
+    owner = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(owner)) - (np.cumsum(size) - size - start)[owner], owner
+
+
 def _search_shard(q: _Queries, shard: _Shard, scores: np.ndarray, docs: np.ndarray, given: np.ndarray) -> None:
     """Merge the shard's best documents into ``scores``, ``docs`` and ``given``, the best so far of each query."""
     k, width = scores.shape[1], shard.blocks * BLOCK
@@ -206,21 +226,28 @@ def _search_shard(q: _Queries, shard: _Shard, scores: np.ndarray, docs: np.ndarr
         at, idf = where[term], q.idf[term]
 
         rare = shard.row[at] < 0
-        start, size = shard.starts[at[rare]], shard.starts[at[rare] + 1] - shard.starts[at[rare]]
-        each = np.repeat(start - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum()) if len(size) else np.empty(0, np.int64)
-        have = np.bincount(np.repeat(query[rare], size) * width + shard.postings[each], shard.gains[each] * np.repeat(idf[rare], size), (last - first) * width)
-        have = have.reshape(last - first, shard.blocks, BLOCK)
-
         weights = np.zeros((last - first, len(shard.matrix)), np.float64)
         weights[query[~rare], shard.row[at[~rare]]] = idf[~rare]
-        bound = have.max(2) + weights @ shard.most
+        cell, owner = _ranges(shard.term_cells[at[rare]], shard.term_cells[at[rare] + 1])
+        order = np.argsort(shard.cell_block[cell], kind="stable")
+        cell, owner = cell[order], owner[order]
+        asker, weight, block_of = query[rare][owner], idf[rare][owner], shard.cell_block[cell]
+        by_block = np.searchsorted(block_of, np.arange(shard.blocks + 1))
+        bound = weights @ shard.most + np.bincount(asker * shard.blocks + block_of, shard.cell_most[cell] * weight, (last - first) * shard.blocks).reshape(-1, shard.blocks)
+
         best, found, flags = scores[first:last], docs[first:last], given[first:last]
         for block in np.argsort(-bound.sum(0)):
-            alive = np.flatnonzero(bound[:, block] >= best[:, -1] - 1e-3)
+            alive = np.flatnonzero((bound[:, block] > 0) & (bound[:, block] >= best[:, -1] - 1e-3))
             if not len(alive):
                 continue
-            there = slice(block * BLOCK, block * BLOCK + BLOCK)
-            now = have[alive, block] + weights[alive] @ shard.matrix[:, there]
+            there, cells = slice(block * BLOCK, block * BLOCK + BLOCK), slice(by_block[block], by_block[block + 1])
+            place = np.full(last - first, -1)
+            place[alive] = np.arange(len(alive))
+            row = place[asker[cells]]
+            wanted = row >= 0
+            posting, of = _ranges(shard.cell_starts[cell[cells][wanted]], shard.cell_starts[cell[cells][wanted] + 1])
+            now = np.bincount(row[wanted][of] * BLOCK + shard.postings[posting] % BLOCK, shard.gains[posting] * weight[cells][wanted][of], len(alive) * BLOCK)
+            now = now.reshape(-1, BLOCK) + weights[alive] @ shard.matrix[:, there]
             better = (now >= best[alive, -1:] - 1e-3).any(1)
             alive, now = alive[better], now[better].round(4)
             if not len(alive):
