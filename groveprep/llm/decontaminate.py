@@ -51,9 +51,12 @@ def _passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = materialize(docs.select(document_key().alias("doc_id"), has_id().alias("given"), "text").mapInArrow(_doc_prints(cells, lengths), f"doc_id long, given boolean, n_words long, prints array<struct<{_PRINTS.replace(' ', ':').replace(',:', ',')}>>"))
 
     prints = found.select("doc_id", F.inline("prints"))
-    met = prints.join(item_prints.select("item_id", "hash", F.col("around").alias("item_around")), "hash")
-    hits = materialize(met.select("doc_id", "place", "size", "around", "item_id", "item_around")
-                       .mapInArrow(_extend, "doc_id long, item_id string, start int, end int").distinct())
+    # what many items share, such as a preamble, is met once, and stands for all of them until the end
+    passages = materialize(item_prints.groupBy("hash", "size", "around").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+                           .select("hash", "size", F.col("around").alias("item_around"), "items", F.md5(F.to_json("items")).alias("shared_by")))
+    met = prints.join(passages.drop("items"), ["hash", "size"])
+    hits = materialize(met.select("doc_id", "place", "size", "around", "shared_by", "item_around")
+                       .mapInArrow(_extend, "doc_id long, shared_by string, start int, end int").distinct())
 
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     before = by_start.rowsBetween(Window.unboundedPreceding, -1)
@@ -62,7 +65,8 @@ def _passages(docs: DataFrame, items: DataFrame) -> DataFrame:
             .withColumn("run", F.sum("new").over(by_start))
             .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
-    which = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    which = (hits.select("doc_id", "shared_by").distinct().join(passages.select("shared_by", "items").dropDuplicates(["shared_by"]), "shared_by")
+             .groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     hit = runs.join(which, "doc_id")
     return found.select("doc_id", "given", "n_words").join(hit, "doc_id", "left").select(
         "doc_id", "given", "n_words", F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -152,5 +156,5 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             right = np.cumprod(same[:, _AROUND + GRAM:], axis=1).sum(1)
             start[long], end[long] = place[long] - left, place[long] + GRAM + right
             hit[long] = same[:, _AROUND:_AROUND + GRAM].all(1) & (left + right >= _AROUND)
-        out = pa.record_batch({"doc_id": batch["doc_id"], "item_id": batch["item_id"], "start": pa.array(start.astype(np.int32)), "end": pa.array(end.astype(np.int32))})
+        out = pa.record_batch({"doc_id": batch["doc_id"], "shared_by": batch["shared_by"], "start": pa.array(start.astype(np.int32)), "end": pa.array(end.astype(np.int32))})
         yield out.filter(pa.array(hit))
