@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
@@ -17,8 +18,6 @@ from groveprep.llm.license_texts import WORDINGS
 
 #: Every wording has one of these, so sentences without any need no comparison.
 CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warrant", "public domain")
-#: The wordings with the largest size reductions are compared word by word.
-RANKED = 8
 #: Sentences or lines without a cue that a license may have in a row.
 AROUND = 3
 #: Part of a wording's words that may be missing, and that may be added.
@@ -54,6 +53,7 @@ class Scanner:
     def __init__(self, wordings: Mapping[str, Sequence[str]]):
         self.wordings = [(name, text) for name, texts in wordings.items() for text in texts]
         self.words = [_WORD.findall(text.lower()) for _, text in self.wordings]
+        self.counts = [Counter(w for w in words if w[0] != "<") for words in self.words]
         options = {"write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.plain = zstandard.ZstdCompressor(level=3, **options)
         self.given = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options)
@@ -101,13 +101,19 @@ class Scanner:
         data = block.lower().encode("utf-8", "replace")
         alone = len(self.plain.compress(data))
         saved = [(alone - len(c.compress(data)), i) for i, c in enumerate(self.given)]
+        there = Counter(m[0].lower() for m in _WORD.finditer(block))
         best = None
-        for gain, i in sorted(saved, key=lambda x: (-x[0], x[1]))[:RANKED]:
-            if gain > 0 and (found := self._compare(block, i, gain / alone)):
+        for gain, i in sorted(saved, key=lambda x: (-x[0], x[1])):
+            if gain > 0 and self._enough(i, list((self.counts[i] - there).elements())) and (found := self._compare(block, i, gain / alone)):
                 rank = (len(found.missing) + len(found.added) - len(self.words[i]), i)
                 best = min(best, (rank, found), key=lambda x: x[0]) if best else (rank, found)
         return best and best[1]
 
+    def _enough(self, i: int, missing: Sequence[str]) -> bool:
+        """Whether the wording can still be there without the ``missing`` words."""
+        short = len(self.words[i]) < SHORT and any(w[0].isdigit() for w in missing)
+        return not short and _weighty(missing) <= TOLERANCE * len(self.words[i])
+
     def _compare(self, block: str, i: int, reduction: float) -> Found | None:
         """The wording's place in the block, if both agree but for a few words."""
         wanted, places = self.words[i], list(_WORD.finditer(block))
@@ -124,9 +130,7 @@ class Scanner:
         missing = [w for w in missing if w[0] != "<"]
         first, last = runs[0].b, runs[-1].b + runs[-1].size
         added = [there[k] for k in range(first, last) if not any(r.b <= k < r.b + r.size for r in runs)]
-        if _weighty(missing) > TOLERANCE * len(wanted) or _weighty(added) > TOLERANCE * len(wanted) + 8 * blanks:
-            return None
-        if len(wanted) < SHORT and any(w[0].isdigit() for w in missing):
+        if not self._enough(i, missing) or _weighty(added) > TOLERANCE * len(wanted) + 8 * blanks:
             return None
         return Found(self.wordings[i][0], places[first].start(), places[last - 1].end(), reduction, missing, added)
 
@@ -135,7 +139,7 @@ def find_licenses(docs: DataFrame, wordings: Mapping[str, Sequence[str]] = WORDI
     """The license statements of all documents, one row each.
 
     ``docs`` has ``doc_id`` and ``text``; further columns are ignored. Runs of sentences that speak of licenses are compressed with each known
-    wording as the dictionary. The wordings that spare the most bytes are then compared word by word, and the one that differs
+    wording as the dictionary. Wordings that spare bytes, and whose words are nearly all there, are then compared word by word, and the one that differs
     least is reported, if at most a tenth of its words are missing or added, not counting two articles or the like. Of long licenses, the beginning
     of the text and the notices for source files are known, so ``start`` and ``end`` cover these and not the whole text.
 

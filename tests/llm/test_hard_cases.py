@@ -5,6 +5,7 @@ import random
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from groveprep.llm import decontaminate, licenses, line_dedup, near_duplicates, search, toxicity
@@ -98,6 +99,39 @@ def test_long_texts_take_time_in_proportion():
     assert spent[1] < 10 * spent[0] + 0.5
 
 
+def test_wording_is_found_behind_many_that_compress_better():
+    """Twelve made-up wordings share most of the text, but none is in it word for word; a short one is."""
+    rng = random.Random(5)
+    notice = prose(rng, 80).split()
+    decoys = {f"other-{i}": ["License " + " ".join(prose(rng, 1) if k % 5 == 0 else w for k, w in enumerate(notice))] for i in range(12)}
+    scanner = licenses.Scanner({**decoys, "short": ["Released under the Orchard License"]})
+    assert [f.license for f in scanner.scan(f"License {' '.join(notice)} Released under the Orchard License")] == ["short"]
+
+
+def test_items_with_a_common_preamble(spark):
+    """Documents that hold a preamble get all of its items; one with a question besides, that item's words too."""
+    rng = random.Random(6)
+    preamble, questions = prose(rng, 30), [prose(rng, 15) for _ in range(40)]
+    items = spark.createDataFrame([(f"i,{n}", f"{preamble} {q}") for n, q in enumerate(questions)] + [(None, preamble)], "item_id string, text string")
+    texts = [preamble, f"{preamble} {questions[7]}", questions[7], f"{questions[7]} {questions[8]}", prose(rng, 50)]
+    found = {r.doc_id: r for r in decontaminate.find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()}
+    every = sorted(f"i,{n}" for n in range(40))
+    assert [found[i]["items"] for i in range(5)] == [every, every, ["i,7"], ["i,7", "i,8"], []]
+    assert [sum(s.end - s.start for s in found[i].spans) for i in range(5)] == [30, 45, 15, 30, 0]
+
+
+def test_search_scores_no_block_that_cannot_win():
+    """One document in the first block holds the query's rare words, so that the other blocks' postings are never read."""
+    n, none = 4 * search.BLOCK, np.iinfo(np.int64).max
+    postings = np.concatenate([[0], np.arange(0, n, 16)]).astype(np.uint16)
+    shard = search._Shard(np.arange(n), np.ones(n, bool), np.full(n, 10), np.array([5, 9], np.uint64), np.array([0, 1, len(postings)]), postings, np.ones(len(postings), np.uint32), 10.0)
+    shard.gains[shard.postings >= search.BLOCK] = np.nan  # would spoil the result if read
+    q = search._Queries(np.array([1]), np.array([0, 2]), np.array([0, 1], np.int32), np.array([5, 9], np.uint64), np.array([6.0, 1.0]))
+    scores, docs, given = np.zeros((1, 1)), np.full((1, 1), none), np.zeros((1, 1), bool)
+    search._search_shard(q, shard, scores, docs, given)
+    assert docs.tolist() == [[0]] and scores[0, 0] == pytest.approx(7.0)
+
+
 class Shortening(ChatTemplate):
     """Writes earlier turns in short once there are new ones."""
 
