@@ -20,11 +20,13 @@ K1, B = 1.2, 0.75
 SHARD_DOCS, SHARD_WORDS = 4096, 3_000_000
 #: Documents per block; each term's largest contribution in a block bounds what the block's documents can score.
 BLOCK = 64
-#: Terms that at least this part of a shard's documents have are kept as rows of a matrix, others as lists.
+#: Terms that at least this part of a shard's documents have are kept as columns of a matrix, others as lists.
 FREQUENT = 1 / 32
 #: Queries are sent to the tasks in blocks of up to about so many terms (12 bytes each).
 QUERY_TERMS = 2_000_000
-_CHUNK = 128
+#: Blocks whose documents are scored at once.
+TOGETHER = 64
+_CHUNK = 256
 
 _SHARD = "docs binary, given binary, lengths binary, terms binary, starts binary, postings binary, counts binary"
 
@@ -177,7 +179,8 @@ def _search(queries, mean_length: float, k: int):
 class _Shard:
     """A shard with its contributions to BM25, and the largest one of every term in every block.
 
-    Postings of a term in a block are a cell. Frequent terms also have a row in a matrix of terms by documents.
+    Postings of a term in a block are a cell. Frequent terms also have a column in a matrix of documents by terms, which is
+    kept in 64 bits and, for a first look, in 32.
     """
 
     def __init__(self, docs, given, lengths, terms, starts, postings, counts, mean_length: float):
@@ -197,25 +200,24 @@ class _Shard:
         frequent = np.flatnonzero(sizes >= max(FREQUENT * len(docs), BLOCK))
         self.row = np.full(len(terms), -1)
         self.row[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((len(frequent), self.blocks * BLOCK), np.float64)
-        for row, t in enumerate(frequent):
-            there = slice(starts[t], starts[t + 1])
-            self.matrix[row, self.postings[there]] = self.gains[there]
-        self.most = self.matrix.reshape(len(frequent), self.blocks, BLOCK).max(2)
+        self.matrix = np.zeros((self.blocks * BLOCK, len(frequent)), np.float64)
+        posting, column = _ranges(starts[frequent], starts[frequent + 1])
+        self.matrix[self.postings[posting], column] = self.gains[posting]
+        self.rough = self.matrix.astype(np.float32)
+        self.most = self.matrix.reshape(self.blocks, BLOCK, len(frequent)).max(1)
 
 
 def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of many ranges, one range after the other, and the place of the range that each is from."""
     size = end - start
-    owner = np.repeat(np.arange(len(size)), size)
-    return np.arange(len(owner)) - (np.cumsum(size) - size - start)[owner], owner
+    places = np.arange(size.sum())
+    places -= np.repeat(np.cumsum(size) - size - start, size)
+    return places, np.repeat(np.arange(len(size)), size)
 
 
 def _search_shard(q: _Queries, shard: _Shard, scores: np.ndarray, docs: np.ndarray, given: np.ndarray) -> None:
     """Merge the shard's best documents into ``scores``, ``docs`` and ``given``, the best so far of each query."""
-    k, width = scores.shape[1], shard.blocks * BLOCK
-    ids = np.append(shard.docs, np.full(width - len(shard.docs), np.iinfo(np.int64).max))
-    has_id = np.append(shard.given, np.zeros(width - len(shard.docs), bool))
+    k = scores.shape[1]
     where = _places(shard.terms, q.distinct)
     for first in range(0, len(q.ids), _CHUNK):
         last = min(first + _CHUNK, len(q.ids))
@@ -226,34 +228,53 @@ def _search_shard(q: _Queries, shard: _Shard, scores: np.ndarray, docs: np.ndarr
         at, idf = where[term], q.idf[term]
 
         rare = shard.row[at] < 0
-        weights = np.zeros((last - first, len(shard.matrix)), np.float64)
+        weights = np.zeros((last - first, shard.matrix.shape[1]), np.float64)
         weights[query[~rare], shard.row[at[~rare]]] = idf[~rare]
+        rough = weights.astype(np.float32)
         cell, owner = _ranges(shard.term_cells[at[rare]], shard.term_cells[at[rare] + 1])
-        order = np.argsort(shard.cell_block[cell], kind="stable")
-        cell, owner = cell[order], owner[order]
         asker, weight, block_of = query[rare][owner], idf[rare][owner], shard.cell_block[cell]
-        by_block = np.searchsorted(block_of, np.arange(shard.blocks + 1))
-        bound = weights @ shard.most + np.bincount(asker * shard.blocks + block_of, shard.cell_most[cell] * weight, (last - first) * shard.blocks).reshape(-1, shard.blocks)
+        bound = weights @ shard.most.T + np.bincount(asker * shard.blocks + block_of, shard.cell_most[cell] * weight, (last - first) * shard.blocks).reshape(-1, shard.blocks)
 
         best, found, flags = scores[first:last], docs[first:last], given[first:last]
-        for block in np.argsort(-bound.sum(0)):
-            alive = np.flatnonzero((bound[:, block] > 0) & (bound[:, block] >= best[:, -1] - 1e-3))
+        promising = np.argsort(-bound.sum(0))
+        for blocks in np.split(promising, range(1, shard.blocks, TOGETHER)):  # the first one alone, as its scores spare others
+            live = (bound[:, blocks] > 0) & (bound[:, blocks] >= best[:, -1:] - 1e-3)
+            alive, blocks = np.flatnonzero(live.any(1)), blocks[live.any(0)]
             if not len(alive):
                 continue
-            there, cells = slice(block * BLOCK, block * BLOCK + BLOCK), slice(by_block[block], by_block[block + 1])
-            place = np.full(last - first, -1)
-            place[alive] = np.arange(len(alive))
-            row = place[asker[cells]]
-            wanted = row >= 0
-            posting, of = _ranges(shard.cell_starts[cell[cells][wanted]], shard.cell_starts[cell[cells][wanted] + 1])
-            now = np.bincount(row[wanted][of] * BLOCK + shard.postings[posting] % BLOCK, shard.gains[posting] * weight[cells][wanted][of], len(alive) * BLOCK)
-            now = now.reshape(-1, BLOCK) + weights[alive] @ shard.matrix[:, there]
-            better = (now >= best[alive, -1:] - 1e-3).any(1)
-            alive, now = alive[better], now[better].round(4)
-            if not len(alive):
-                continue
-            every = np.concatenate([best[alive], now], axis=1)
-            names = np.concatenate([found[alive], np.broadcast_to(ids[there], now.shape)], axis=1)
-            known = np.concatenate([flags[alive], np.broadcast_to(has_id[there], now.shape)], axis=1)
-            order = np.lexsort((names, -every), axis=1)[:, :k]
-            best[alive], found[alive], flags[alive] = (np.take_along_axis(x, order, 1) for x in (every, names, known))
+            width = len(blocks) * BLOCK
+            row, column = np.full(last - first, -1), np.full(shard.blocks, -1)
+            row[alive], column[blocks] = np.arange(len(alive)) * width, np.arange(len(blocks)) * BLOCK
+            row, column = row[asker], column[block_of]
+            cells = np.flatnonzero((row >= 0) & (column >= 0))
+            start, end = shard.cell_starts[cell[cells]], shard.cell_starts[cell[cells] + 1]
+            posting = _ranges(start, end)[0]
+            spot = np.repeat(row[cells] + column[cells] - block_of[cells] * BLOCK, end - start)
+            spot += shard.postings[posting]
+            gain = np.repeat(weight[cells], end - start)
+            gain *= shard.gains[posting]
+            exact = np.bincount(spot, gain, len(alive) * width).astype(np.float64, copy=False).reshape(-1, width)
+            columns = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            now = exact + rough[alive] @ shard.rough[columns].T
+
+            # a sum of n products of positive 32-bit numbers is off by less than n + 4 roundings; what may be among the best is added up again in 64 bits
+            off = (len(shard.most.T) + 4) * 2.0 ** -24
+            least = best[alive, -1]
+            if k < width:
+                least = np.maximum(least, np.partition(now, width - k, axis=1)[:, width - k] * (1 - off))
+            who, doc = np.nonzero((now > 0) & (now * (1 + off) >= least[:, None] - 1e-3))
+            for i in range(0, len(who), _CHUNK * 8):
+                some, there = who[i:i + _CHUNK * 8], doc[i:i + _CHUNK * 8]
+                exact[some, there] += np.einsum("ij,ij->i", weights[alive[some]], shard.matrix[columns[there]])
+            _merge(best, found, flags, alive[who], exact[who, doc].round(4), shard.docs[columns[doc]], shard.given[columns[doc]])
+
+
+def _merge(best: np.ndarray, found: np.ndarray, flags: np.ndarray, row: np.ndarray, score: np.ndarray, ids: np.ndarray, given: np.ndarray) -> None:
+    """Let documents with their scores into the best of their rows; equal scores rank by id."""
+    rows, k = np.unique(row), best.shape[1]
+    row = np.concatenate([np.repeat(rows, k), row])
+    score, ids, given = (np.concatenate([old[rows].ravel(), new]) for old, new in ((best, score), (found, ids), (flags, given)))
+    order = np.lexsort((ids, -score, row))
+    starts = np.searchsorted(row[order], rows)
+    top = order[starts[:, None] + np.arange(k)]
+    best[rows], found[rows], flags[rows] = score[top], ids[top], given[top]

@@ -132,6 +132,23 @@ def test_search_scores_no_block_that_cannot_win():
     assert docs.tolist() == [[0]] and scores[0, 0] == pytest.approx(7.0)
 
 
+def test_search_tells_scores_apart_that_32_bits_cannot():
+    """All documents have the same common terms but for one count; their scores differ by less than a 32-bit number of that size can tell."""
+    n, terms = 2 * search.BLOCK, 900
+    counts = np.full((terms, n), 1 << 22, np.uint32)
+    counts[0] += np.random.default_rng(8).permutation(n).astype(np.uint32) * 4000
+    shard = search._Shard(np.arange(n), np.ones(n, bool), np.full(n, 10), np.arange(terms, dtype=np.uint64), np.arange(terms + 1) * n,
+                          np.tile(np.arange(n), terms).astype(np.uint16), counts.ravel(), 10.0)
+    weights = np.full(terms, 1.0)
+    weights[0] = 2e4
+    q = search._Queries(np.array([1]), np.array([0, terms]), np.arange(terms, dtype=np.int32), np.arange(terms, dtype=np.uint64), weights)
+    scores, docs, given = np.zeros((1, 5)), np.full((1, 5), np.iinfo(np.int64).max), np.zeros((1, 5), bool)
+    search._search_shard(q, shard, scores, docs, given)
+    exact = (weights @ (counts * 2.2 / (counts + 1.2))).round(4)
+    assert docs[0].tolist() == np.lexsort((np.arange(n), -exact))[:5].tolist()
+    assert scores[0] == pytest.approx(np.sort(exact)[::-1][:5], abs=1e-4) and given.all()
+
+
 class Shortening(ChatTemplate):
     """Writes earlier turns in short once there are new ones."""
 
