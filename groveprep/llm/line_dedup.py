@@ -44,6 +44,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     sampled from their pairs of neighbouring words. More than nine of ten such lines do, where whole words differ.
 
     Lines that look the same by their sketches and turn out to differ are compared again by sketches of their characters.
+    At last, all lines that agree in a block or key, have like sketches and are still in different groups are compared.
 
     Lines without words always stay. A text that loses every line becomes empty. A null text stays null with 0 lines.
     Rows that repeat an id and text keep the same lines, and so do rows without an id that have the same text; documents without an
@@ -55,10 +56,17 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     lines = materialize(texts.mapInArrow(_sketch_lines, "doc_id long, line int, id long, sketch binary"))
     distinct = materialize(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"),
                                                    F.max("sketch").alias("sketch")))
-    likeness = neighbours.Likeness(keys=_block_keys, alike=_equal_bits, link=BITS - FAR, sure=BITS - 20, same=BITS - 2, width=BITS // 8)
+    likeness = neighbours.Likeness(keys=_block_keys, alike=_equal_bits, link=BITS - FAR, same=BITS - 2, full=BITS, width=BITS // 8)
     pairs = materialize(neighbours.candidate_pairs(distinct, likeness))
-    links = _links(pairs, distinct, texts, similarity)
+    lines_met = _normalised(pairs, distinct, texts)
+    links = _links(pairs.where("a != b"), lines_met, similarity)
     groups = connected_components(links)
+    # what shares a block or key and is still apart
+    apart = (lines_met.join(distinct.select("id", "sketch"), "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+             .select("id", "sketch", "line", F.coalesce("component", "id").alias("component")))
+    more = materialize(neighbours.across_groups(materialize(apart), likeness, lambda a, b: similar(a.to_pylist(), b.to_pylist(), similarity)))
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(more))
 
     # the group's first occurrence stays; for a line in no group, its own first one
     repeated = (distinct.select("id", "first", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -155,9 +163,8 @@ def _equal_bits(many: np.ndarray, one: np.ndarray) -> np.ndarray:
     return BITS - np.bitwise_count(many.view(np.uint64) ^ one.view(np.uint64)).sum(1).astype(np.int64)
 
 
-def _links(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+def _links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs of lines whose edit similarity is high enough, among the candidates and among lines that were led by an unlike one."""
-    lines = _normalised(pairs, distinct, docs)
     checked = materialize(_checked(pairs, lines, similarity))
     links = checked.where("alike").select("a", "b")
     # whoever had the same leader as a line that is unlike it; the leader itself has met them all, so they get fewer each time
@@ -167,8 +174,8 @@ def _links(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, similarity: f
     while not failed.isEmpty():
         salt += 1
         sketches = materialize(lines.join(again, "id", "left_semi").mapInArrow(_character_sketcher(salt), "id long, sketch binary"))
-        likeness = neighbours.Likeness(keys=_band_keys, alike=lambda many, one: (many == one).sum(1), link=BANDS * ROWS // 3, sure=BANDS * ROWS * 3 // 4, same=BANDS * ROWS, width=BANDS * ROWS)
-        checked = materialize(_checked(neighbours.candidate_pairs(sketches, likeness), lines, similarity))
+        likeness = neighbours.Likeness(keys=_band_keys, alike=lambda many, one: (many == one).sum(1), link=BANDS * ROWS // 3, same=BANDS * ROWS, full=BANDS * ROWS, width=BANDS * ROWS)
+        checked = materialize(_checked(neighbours.candidate_pairs(sketches, likeness).where("a != b"), lines, similarity))
         links = links.union(checked.where("alike").select("a", "b"))
         failed = checked.where("led AND NOT alike")
         again = _led_with(failed, checked)

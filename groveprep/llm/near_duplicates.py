@@ -72,8 +72,8 @@ def _classes(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     # one document stands for all that have the same words
     same = materialize(sketches.where("exact IS NOT NULL").groupBy("exact").agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
                        .select("exact", F.col("first.doc_id").alias("id"), F.col("first.sketch").alias("sketch")))
-    likeness = neighbours.Likeness(keys=_band_keys, alike=lambda many, one: (many == one).sum(1), link=int(SAMPLES * similarity) - 13, sure=int(SAMPLES * similarity) - 13, same=SAMPLES - 3, width=SAMPLES)
-    pairs = materialize(neighbours.candidate_pairs(same, likeness).select("a", "b"))
+    likeness = neighbours.Likeness(keys=_band_keys, alike=lambda many, one: (many == one).sum(1), link=int(SAMPLES * similarity) - 13, sure=int(SAMPLES * similarity) - 13, same=SAMPLES - 3, full=SAMPLES, width=SAMPLES)
+    pairs = materialize(neighbours.candidate_pairs(same, likeness).where("a != b").select("a", "b"))
     links = _confirm(pairs, docs, weights, shingle, similarity)
     groups = connected_components(links)
 

@@ -1,11 +1,13 @@
-"""Candidate pairs among sketches that share a bucket, without comparing all members of a bucket.
-
-Every sketch falls into several buckets. Inside a bucket, members come one after the other and are
-compared with the leaders found so far: a member links to the leaders it resembles most, and
-becomes a leader itself unless it is nearly the same as one. Leaders that most likely are alike form a family, linked to each other one way or another, so a
-few links to a family stand for all; every family that a member resembles gets its own. This happens first within each input
-partition and then, for the leaders that are left, across partitions. A bucket that holds a large
-part of all rows is thus reduced where its rows lie, before anything is shuffled.
+"""Candidate pairs among sketches that share a bucket, without checking all members of a bucket against each other.
+
+Every sketch falls into several buckets. First, inside a bucket, members come one after the other, are
+compared with the leaders found so far and link to the most similar ones; a member becomes a leader itself unless it is nearly the same as one.
+This happens within each input partition and then, for the leaders that are left, across partitions, so a bucket that holds a large
+part of all rows is reduced where its rows lie, before anything is shuffled.
+
+These links join most of what belongs together. Once they are checked, :func:`across_groups` compares all that is left: members of a
+bucket that are still in different groups. Where that would cost too much, a member can link to several leaders instead: those that most likely are alike
+form a family, and every family that the member resembles gets its own links.
 """
 
 from __future__ import annotations
@@ -16,8 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-#: A member links to so many leaders of each family in a bucket, the most similar ones.
+from groveprep.runtime import materialize
+
+#: With families, a member links to so many leaders of each one in a bucket, the most similar ones.
 LINKS = 3
 #: In buckets of up to so many members, all are compared with one another.
 FEW = 4
@@ -30,26 +35,30 @@ class Likeness:
 
     ``keys`` maps sketches (one per row) to bucket keys (rows by buckets). Only the first ``width`` bytes of a sketch take part in comparisons; ``alike`` gives the
     likeness of sketches to one other, or row by row to as many, ``link`` is the least likeness worth an exact check,
-    ``sure`` that from which an exact check mostly succeeds, and ``same`` that from which a member needs no leadership of its own.
+    ``same`` that from which a member needs no leadership of its own, and ``full`` that of equal sketches.
+    With ``sure``, the likeness from which an exact check mostly succeeds, leaders form families.
     """
 
     keys: Callable[[np.ndarray], np.ndarray]
     alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
     link: int
-    sure: int
     same: int
+    full: int
     width: int
+    sure: int | None = None
 
 
 def candidate_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """Distinct pairs ``a < b`` of ids whose sketches share a bucket and look alike, and whether ``b`` was ``led`` by ``a``.
+    """Distinct pairs ``a <= b`` of ids whose sketches share a bucket and look alike, and whether ``b`` was ``led`` by ``a``.
+
+    A pair of an id with itself says that others in a bucket may be like it; whoever has no pair is like nobody.
 
     A led member was nearly the same as its leader and met no later members. If a closer look tells the two
     apart, it has to be compared with others again. The smallest id is never led.
 
     ``sketches`` has the columns ``id`` (long, unique) and ``sketch`` (binary, all of one length).
-    Buckets of up to four members have all their like pairs checked; in larger ones each
-    member meets its most similar leaders of every family, in each of its buckets.
+    Buckets of up to four members have all their like pairs returned; in larger ones each
+    member gets its most similar leader, or those of every family, in each of its buckets. The others are left to :func:`across_groups`.
     """
     def within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,31 +72,99 @@ def candidate_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
             yield from _emit(keys[order], ids[rows[order]], sketch, rows[order], likeness)
 
     def across_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # the last key's rows may go on in the next batch
-        for batch in batches:
-            linked = np.asarray(batch["other"].is_valid())
-            if linked.any():
-                yield batch.filter(pa.array(linked))
-                batch = batch.filter(pa.array(~linked))
-            if not len(batch):
-                continue
-            last, keys = batch["key"][-1].as_py(), batch["key"].to_numpy()
-            cut = int(np.searchsorted(keys, last))
-            if held and (cut or held[-1]["key"][-1].as_py() != last):
-                done = pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()
-                held = []
-                for part in done:
-                    yield from _pairs_only(part, likeness)
-            elif cut:
-                yield from _pairs_only(batch.slice(0, cut), likeness)
-            held.append(batch.slice(cut))
-        if held:
-            for part in pa.Table.from_batches(held).combine_chunks().to_batches():
-                yield from _pairs_only(part, likeness)
+        def leaders() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                linked = np.asarray(batch["other"].is_valid())
+                if linked.any():
+                    links.append(batch.filter(pa.array(linked)))
+                yield batch.filter(pa.array(~linked))
+
+        links: list[pa.RecordBatch] = []
+        for bucket in _whole_buckets(leaders()):
+            yield from links
+            links.clear()
+            yield from _emit(bucket["key"].to_numpy(), bucket["id"].to_numpy(), _matrix(bucket["sketch"]), np.arange(len(bucket)), likeness, leaders=False)
+        yield from links
 
     local = sketches.select("id", "sketch").mapInArrow(within_partition, _SCHEMA)
     met = local.repartition("key").sortWithinPartitions("key", "id").mapInArrow(across_partitions, _SCHEMA)
-    return met.selectExpr("least(id, other) a", "greatest(id, other) b", "led").where("a != b").distinct()
+    return met.selectExpr("least(id, other) a", "greatest(id, other) b", "led").distinct()
+
+
+def across_groups(sketches: DataFrame, likeness: Likeness, agree: Callable[[pa.Array, pa.Array], np.ndarray] | None = None) -> DataFrame:
+    """All pairs ``a < b`` that share a bucket, look alike and are in different groups.
+
+    ``sketches`` has ``id``, ``sketch`` and ``component``, the smallest id of the group. If it has a column ``line`` too, ``agree`` tells for two arrays of lines
+    which pairs are alike; only those are returned, and as soon as two groups are linked, their members aren't compared any more.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                keys = likeness.keys(_matrix(batch["sketch"]))
+                row = pa.array(np.repeat(np.arange(len(batch)), keys.shape[1]))
+                yield pa.record_batch({"key": pa.array(keys.reshape(-1)), "id": batch["id"].take(row), "component": batch["component"].take(row)})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _whole_buckets(batches):
+            yield from _compare_groups(bucket, likeness, agree)
+
+    dealt = materialize(sketches.select("id", "component", "sketch").mapInArrow(deal, "key long, id long, component long"))
+    mixed = dealt.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    rows = dealt.join(mixed, "key", "left_semi").select("key", "id").join(sketches, "id")
+    return rows.repartition("key").sortWithinPartitions("key", "component", "id").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _compare_groups(rows: pa.RecordBatch, likeness: Likeness, agree: Callable[[pa.Array, pa.Array], np.ndarray] | None) -> Iterator[pa.RecordBatch]:
+    keys, ids, sketch = rows["key"].to_numpy(), rows["id"].to_numpy(), _matrix(rows["sketch"])
+    short, every = np.ascontiguousarray(sketch[:, :likeness.width]), likeness.keys(sketch)
+    group = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+
+    def checked(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+        if agree is not None:
+            still = group[one] != group[other]
+            one, other = one[still], other[still]
+            alike = agree(rows["line"].take(pa.array(one)), rows["line"].take(pa.array(other)))
+            one, other = one[alike], other[alike]
+            for x, y in zip(one.tolist(), other.tolist()):
+                if group[x] != group[y]:
+                    group[group == group[y]] = group[x]
+        pair = np.sort([ids[one], ids[other]], axis=0)
+        return pa.record_batch({"a": pa.array(pair[0]), "b": pa.array(pair[1])})
+
+    at, apart, enough = np.arange(len(keys)), 0, 256
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    while len(at):  # every row with the next one of its bucket, then with the one after that, and so on
+        apart += 1
+        at = at[at + apart < len(keys)]
+        at = at[keys[at + apart] == keys[at]]
+        found = at[group[at] != group[at + apart]]
+        found = found[likeness.alike(short[found], short[found + apart]) >= likeness.link] if len(found) else found
+        if len(found):
+            # a pair that shares several buckets is compared in the first of them
+            same = every[found] == every[found + apart]
+            found = found[every[found, same.argmax(1)] == keys[found]]
+            waiting.append((found, found + apart))
+        if waiting and (sum(len(x) for x, _ in waiting) >= enough or not len(at)):
+            yield checked(*(np.concatenate(side) for side in zip(*waiting)))
+            waiting, enough = [], min(2 * enough, 1 << 14)  # the first links spare most comparisons
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, sorted by key, in batches that end where a key does."""
+    held: list[pa.RecordBatch] = []  # the last key's rows may go on in the next batch
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = batch["key"][-1].as_py()
+        cut = int(np.searchsorted(batch["key"].to_numpy(), last))
+        if held and (cut or held[-1]["key"][-1].as_py() != last):
+            yield from pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()
+            held = []
+        elif cut:
+            yield batch.slice(0, cut)
+        held.append(batch.slice(cut))
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -97,12 +174,6 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]].reshape(len(column), -1)
 
 
-def _pairs_only(batch: pa.RecordBatch, likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    keys, sketch = batch["key"].to_numpy(), _matrix(batch["sketch"])
-    for out in _emit(keys, batch["id"].to_numpy(), sketch, np.arange(len(keys)), likeness, leaders=False):
-        yield out
-
-
 def _best_of_each(near: np.ndarray, alike: np.ndarray, family: np.ndarray) -> np.ndarray:
     """Of the leaders ``near``, the most similar ones of each family."""
     if len(near) <= LINKS:
@@ -118,7 +189,9 @@ def _emit(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, rows: np.ndarra
     """Links found within runs of equal keys and, if wanted, the leaders of every run."""
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     sizes = np.diff(np.append(starts, len(keys)))
-    leads = np.ones(len(keys), bool)
+    leads, met = np.ones(len(keys), bool), np.zeros(len(keys), bool)
+    # who is like a led member may be a little less like its leader, which may be led in turn across partitions
+    reach = likeness.link - 2 * (likeness.full - likeness.same)
     left, right, led_by = [], [], []
     few = np.repeat((sizes > 1) & (sizes <= FEW), sizes)
     for apart in range(1, FEW):  # small runs all at once
@@ -128,13 +201,21 @@ def _emit(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, rows: np.ndarra
         right.extend((later - apart)[alike >= likeness.link].tolist())
         led_by.extend((alike[alike >= likeness.link] >= likeness.same).tolist())
         leads[later[alike >= likeness.same]] = False
+        met[later[alike >= reach]] = met[later[alike >= reach] - apart] = True
     for start, size in zip(starts[sizes > FEW].tolist(), sizes[sizes > FEW].tolist()):
         members = sketch[rows[start:start + size]]
         led, places, family, n = np.empty_like(members), np.empty(size, np.int64), np.arange(size), 1
         led[0], places[0] = members[0], start
         for i in range(1, size):
             alike = likeness.alike(led[:n], members[i])
-            best = _best_of_each(np.flatnonzero(alike >= likeness.link), alike, family)
+            near = np.flatnonzero(alike >= reach)
+            if len(near):
+                met[start + i] = met[places[near]] = True
+            best = near[alike[near] >= likeness.link]
+            if likeness.sure is not None:
+                best = _best_of_each(best, alike, family)
+            elif len(best) > 1:
+                best = best[[alike[best].argmax()]]
             left.extend([start + i] * len(best))
             right.extend(places[best].tolist())
             led_by.extend((alike[best] >= likeness.same).tolist())
@@ -142,12 +223,15 @@ def _emit(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, rows: np.ndarra
                 leads[start + i] = False
             else:
                 led[n], places[n] = members[i], start + i
-                kin = np.unique(family[best[alike[best] >= likeness.sure]])
+                kin = np.unique(family[best[alike[best] >= likeness.sure]]) if likeness.sure is not None else best[:0]
                 if len(kin):
                     family[n] = kin[0]
                     if len(kin) > 1:
                         family[:n][np.isin(family[:n], kin)] = kin[0]
                 n += 1
+    met[left] = met[right] = False  # a pair says as much
+    alone = np.flatnonzero(met).tolist()
+    left, right, led_by = left + alone, right + alone, led_by + [False] * len(alone)
     schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("sketch", pa.binary()), ("other", pa.int64()), ("led", pa.bool_())])
     if left:
         yield pa.record_batch([pa.array(keys[left]), pa.array(ids[left]), pa.nulls(len(left), pa.binary()), pa.array(ids[right]), pa.array(led_by, pa.bool_())], schema=schema)

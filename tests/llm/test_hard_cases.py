@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from groveprep.llm import decontaminate, licenses, line_dedup, near_duplicates, search, toxicity
+from groveprep.llm import decontaminate, licenses, line_dedup, near_duplicates, neighbours, search, toxicity
 from groveprep.llm.chat import ChatTemplate, digest_conversations
 from groveprep.llm.license_texts import WORDINGS
 from tests.llm.test_texts import prose
@@ -37,6 +37,16 @@ def test_chain_of_similar_lines_leaves_one(spark):
     assert [r.doc_id for r in line_dedup.dedup_lines(docs).where("n_dropped = 0").collect()] == [0]
 
 
+def test_no_link_in_a_bucket_is_lost(spark):
+    """Twenty sketches share a bucket and all look alike, but only the first and the last line are; others are more similar to either by their sketches."""
+    likeness = neighbours.Likeness(keys=lambda sketch: sketch[:, :1].astype(np.int64), alike=lambda many, one: (many == one).sum(1), link=4, same=30, full=32, width=32)
+    rows = [(i, bytearray([1] * 8 + [j if j < 3 * i else 99 for j in range(24)]), i, "twin" if i in (0, 19) else str(i)) for i in range(20)]
+    sketches = spark.createDataFrame(rows, "id long, sketch binary, component long, line string").repartition(3)
+    found = neighbours.across_groups(sketches, likeness, lambda a, b: np.array([x == y for x, y in zip(a.to_pylist(), b.to_pylist())], bool))
+    assert [tuple(r) for r in found.collect()] == [(0, 19)]
+    assert neighbours.across_groups(sketches, likeness).count() == 190
+
+
 def test_nine_of_ten_similar_lines_are_found(spark):
     """Pairs of lines just above the threshold, among many others."""
     rng = random.Random(2)
