@@ -34,3 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = materialize(small.union(smallest).distinct())
+
+
+def merge_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node, component``, as :func:`connected_components` returns them) joined by ``links`` between components; a node without a group is its own."""
+    merged = connected_components(links).toDF("component", "whole")
+    return groups.join(merged, "component", "full").select(F.coalesce("node", "component").alias("node"), F.coalesce("whole", "component").alias("component"))

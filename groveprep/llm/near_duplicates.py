@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groveprep.llm import neighbours, sieve
-from groveprep.llm.components import connected_components
+from groveprep.llm.components import connected_components, merge_components
 from groveprep.llm.identity import document_key, has_id, match
 from groveprep.llm.wordhash import Words, gram_hashes, mix, slices, utf8, words_of
 from groveprep.runtime import materialize
@@ -72,10 +72,17 @@ def _classes(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     # one document stands for all that have the same words
     same = materialize(sketches.where("exact IS NOT NULL").groupBy("exact").agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
                        .select("exact", F.col("first.doc_id").alias("id"), F.col("first.sketch").alias("sketch")))
-    likeness = neighbours.Likeness(keys=_band_keys, alike=lambda many, one: (many == one).sum(1), link=int(SAMPLES * similarity) - 13, sure=int(SAMPLES * similarity) - 13, same=SAMPLES - 3, full=SAMPLES, width=SAMPLES)
-    pairs = materialize(neighbours.candidate_pairs(same, likeness).where("a != b").select("a", "b"))
-    links = _confirm(pairs, docs, weights, shingle, similarity)
-    groups = connected_components(links)
+    likeness = neighbours.Likeness(keys=_band_keys, alike=lambda many, one: (many == one).sum(1), link=int(SAMPLES * similarity) - 13, same=SAMPLES - 3, full=SAMPLES, width=SAMPLES)
+    pairs = materialize(neighbours.candidate_pairs(same, likeness).select("a", "b"))
+    groups = connected_components(_confirm(pairs.where("a != b"), docs, weights, shingle, similarity))
+    # what shares a band and is still apart
+    met = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+    apart = materialize(same.select("id", "sketch").join(met, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                        .select("id", "sketch", F.coalesce("component", "id").alias("component")))
+    more = materialize(neighbours.across_groups(apart, likeness, lines=docs.select(F.col("doc_id").alias("id"), F.col("text").alias("line")),
+                                                prepare=_agreement(weights, shingle, similarity)))
+    if not more.isEmpty():
+        groups = materialize(merge_components(groups, more))
 
     joined = (same.select("exact", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("exact", F.coalesce("component", "id").alias("class_id")))
@@ -218,6 +225,33 @@ def _confirm(pairs: DataFrame, docs: DataFrame, weights, shingle: int, similarit
     return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _agreement(weights, shingle: int, similarity: float) -> Callable[[pa.Array], neighbours.Agree]:
+    """Tells, for given texts, which pairs of them reach the similarity."""
+    def of(texts: pa.Array) -> neighbours.Agree:
+        keys, weight = _weighted(texts, weights.value, shingle)
+        row = (keys >> _KEY_BITS).astype(np.int64)
+        bounds, total = np.searchsorted(row, np.arange(len(texts) + 1)), np.bincount(row, weight, len(texts))
+        known, place = np.unique(keys & np.uint64((1 << 44) - 1), return_inverse=True)
+        mine = np.zeros(len(known))
+
+        def agree(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            passed = np.zeros(len(one), bool)
+            cuts = np.append(np.flatnonzero(np.append(True, one[1:] != one[:-1])), len(one)).tolist() if len(one) else []
+            for start, end in zip(cuts, cuts[1:]):  # a text against all it is paired with
+                own = slice(bounds[one[start]], bounds[one[start] + 1])
+                mine[place[own]] = weight[own]
+                for i in range(start, end, 256):
+                    them = other[i:min(i + 256, end)]
+                    sizes = bounds[them + 1] - bounds[them]
+                    at = np.arange(sizes.sum()) + np.repeat(bounds[them] - np.cumsum(sizes) + sizes, sizes)
+                    shared = np.bincount(np.repeat(np.arange(len(them)), sizes), np.minimum(mine[place[at]], weight[at]), len(them))
+                    passed[i:i + len(them)] = shared / np.maximum(total[one[start]] + total[them] - shared, 1e-9) >= similarity
+                mine[place[own]] = 0
+            return passed
+        return agree
+    return of
+
+
 def _weighted(texts: pa.Array, weights: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and shingle as one sorted key, and the shingle's weight."""
     keys, values = [], []

@@ -6,8 +6,7 @@ This happens within each input partition and then, for the leaders that are left
 part of all rows is reduced where its rows lie, before anything is shuffled.
 
 These links join most of what belongs together. Once they are checked, :func:`across_groups` compares all that is left: members of a
-bucket that are still in different groups. Where that would cost too much, a member can link to several leaders instead: those that most likely are alike
-form a family, and every family that the member resembles gets its own links.
+bucket that are still in different groups.
 """
 
 from __future__ import annotations
@@ -22,10 +21,14 @@ from pyspark.sql import functions as F
 
 from groveprep.runtime import materialize
 
-#: With families, a member links to so many leaders of each one in a bucket, the most similar ones.
-LINKS = 3
 #: In buckets of up to so many members, all are compared with one another.
 FEW = 4
+#: Larger buckets are compared part by part, each pair of parts in a place of its own.
+PART = 2000
+#: So many pairs are looked at together.
+TOGETHER = 1 << 15
+#: Tells for two arrays of row numbers which pairs agree.
+Agree = Callable[[np.ndarray, np.ndarray], np.ndarray]
 _SCHEMA = "key long, id long, sketch binary, other long, led boolean"
 
 
@@ -36,7 +39,6 @@ class Likeness:
     ``keys`` maps sketches (one per row) to bucket keys (rows by buckets). Only the first ``width`` bytes of a sketch take part in comparisons; ``alike`` gives the
     likeness of sketches to one other, or row by row to as many, ``link`` is the least likeness worth an exact check,
     ``same`` that from which a member needs no leadership of its own, and ``full`` that of equal sketches.
-    With ``sure``, the likeness from which an exact check mostly succeeds, leaders form families.
     """
 
     keys: Callable[[np.ndarray], np.ndarray]
@@ -45,7 +47,6 @@ class Likeness:
     same: int
     full: int
     width: int
-    sure: int | None = None
 
 
 def candidate_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
@@ -58,7 +59,7 @@ def candidate_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
 
     ``sketches`` has the columns ``id`` (long, unique) and ``sketch`` (binary, all of one length).
     Buckets of up to four members have all their like pairs returned; in larger ones each
-    member gets its most similar leader, or those of every family, in each of its buckets. The others are left to :func:`across_groups`.
+    member gets its most similar leader in each of its buckets. The others are left to :func:`across_groups`.
     """
     def within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,62 +92,107 @@ def candidate_pairs(sketches: DataFrame, likeness: Likeness) -> DataFrame:
     return met.selectExpr("least(id, other) a", "greatest(id, other) b", "led").distinct()
 
 
-def across_groups(sketches: DataFrame, likeness: Likeness, agree: Callable[[pa.Array, pa.Array], np.ndarray] | None = None) -> DataFrame:
-    """All pairs ``a < b`` that share a bucket, look alike and are in different groups.
+def across_groups(sketches: DataFrame, likeness: Likeness, agree: Callable[[pa.Array, pa.Array], np.ndarray] | None = None, *,
+                  lines: DataFrame | None = None, prepare: Callable[[pa.Array], Agree] | None = None) -> DataFrame:
+    """All pairs ``a < b`` that share a bucket, look alike and are in different groups; or, if texts have to agree too, the links between groups that follow.
 
-    ``sketches`` has ``id``, ``sketch`` and ``component``, the smallest id of the group. If it has a column ``line`` too, ``agree`` tells for two arrays of lines
-    which pairs are alike; only those are returned, and as soon as two groups are linked, their members aren't compared any more.
+    ``sketches`` has ``id``, ``sketch`` and ``component``, the smallest id of the group. ``agree`` tells for two arrays of texts which pairs agree; or ``prepare``
+    takes the texts of some rows and returns a function that tells it for two arrays of row numbers. Texts are the column ``line`` of ``sketches`` or of ``lines``,
+    by ``id``. Links are pairs of components. As soon as two groups are linked within a bucket, their members
+    aren't compared there any more, and only what looks like a member of another group has its text sent to buckets.
     """
+    if agree is not None:
+        def prepare(texts: pa.Array) -> Agree:
+            return lambda one, other: agree(texts.take(pa.array(one)), texts.take(pa.array(other)))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 keys = likeness.keys(_matrix(batch["sketch"]))
                 row = pa.array(np.repeat(np.arange(len(batch)), keys.shape[1]))
-                yield pa.record_batch({"key": pa.array(keys.reshape(-1)), "id": batch["id"].take(row), "component": batch["component"].take(row)})
+                yield pa.record_batch({"bucket": pa.array(keys.reshape(-1)), "id": batch["id"].take(row), "component": batch["component"].take(row)})
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in _whole_buckets(batches):
-            yield from _compare_groups(bucket, likeness, agree)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_buckets(batches):
+            ids = rows["id"].to_numpy()
+            for one, other in _alike_apart(rows, likeness, np.arange(len(rows))):
+                yield pa.record_batch({"a": pa.array(np.minimum(ids[one], ids[other])), "b": pa.array(np.maximum(ids[one], ids[other]))})
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_buckets(batches):
+            found = np.zeros(len(rows), bool)
+            for one, other in _alike_apart(rows, likeness, np.arange(len(rows))):
+                found[one] = found[other] = True
+            yield rows.select(_PLACE).filter(pa.array(found))
 
-    dealt = materialize(sketches.select("id", "component", "sketch").mapInArrow(deal, "key long, id long, component long"))
-    mixed = dealt.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    rows = dealt.join(mixed, "key", "left_semi").select("key", "id").join(sketches, "id")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_buckets(batches):
+            yield _links_between(rows, likeness, prepare(rows["line"]))
+
+    dealt = materialize(sketches.select("id", "component", "sketch").mapInArrow(deal, "bucket long, id long, component long"))
+    mixed = (dealt.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x < y")
+             .select("bucket", F.ceil(F.col("n") / PART).alias("parts")))
+    places = (dealt.join(mixed, "bucket").withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
+              .select("bucket", "id", "part", F.explode(F.expr("sequence(0L, parts - 1)")).alias("with"))
+              .select(F.xxhash64("bucket", F.least("part", "with"), F.greatest("part", "with")).alias("key"), "bucket", "id", "part", (F.col("part") == F.col("with")).alias("own")))
+    near = places.join(sketches.select("id", "component", "sketch"), "id").repartition("key").sortWithinPartitions("key", "component", "id")
+    if prepare is None:
+        return near.mapInArrow(pairs, "a long, b long").distinct()
+    near = materialize(near.mapInArrow(look, "key long, bucket long, id long, part long, own boolean"))
+    rows = near.join(sketches.select("id", "component", "sketch"), "id").join((sketches if lines is None else lines).select("id", "line"), "id")
     return rows.repartition("key").sortWithinPartitions("key", "component", "id").mapInArrow(compare, "a long, b long").distinct()
 
 
-def _compare_groups(rows: pa.RecordBatch, likeness: Likeness, agree: Callable[[pa.Array, pa.Array], np.ndarray] | None) -> Iterator[pa.RecordBatch]:
-    keys, ids, sketch = rows["key"].to_numpy(), rows["id"].to_numpy(), _matrix(rows["sketch"])
+_PLACE = ["key", "bucket", "id", "part", "own"]
+
+
+def _alike_apart(rows: pa.RecordBatch, likeness: Likeness, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows with one key that are of different components, in different groups when their turn comes, and look alike.
+
+    Rows are sorted by key and component. Where a bucket is compared part by part, rows of one part only meet where both are in their ``own`` place.
+    """
+    keys, component, bucket = (rows[c].to_numpy() for c in ("key", "component", "bucket"))
+    part, own, sketch = rows["part"].to_numpy(), rows["own"].to_numpy(zero_copy_only=False), _matrix(rows["sketch"])
     short, every = np.ascontiguousarray(sketch[:, :likeness.width]), likeness.keys(sketch)
-    group = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
-
-    def checked(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-        if agree is not None:
-            still = group[one] != group[other]
-            one, other = one[still], other[still]
-            alike = agree(rows["line"].take(pa.array(one)), rows["line"].take(pa.array(other)))
-            one, other = one[alike], other[alike]
-            for x, y in zip(one.tolist(), other.tolist()):
-                if group[x] != group[y]:
-                    group[group == group[y]] = group[x]
-        pair = np.sort([ids[one], ids[other]], axis=0)
-        return pa.record_batch({"a": pa.array(pair[0]), "b": pa.array(pair[1])})
-
-    at, apart, enough = np.arange(len(keys)), 0, 256
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
-    while len(at):  # every row with the next one of its bucket, then with the one after that, and so on
-        apart += 1
-        at = at[at + apart < len(keys)]
-        at = at[keys[at + apart] == keys[at]]
-        found = at[group[at] != group[at + apart]]
-        found = found[likeness.alike(short[found], short[found + apart]) >= likeness.link] if len(found) else found
-        if len(found):
-            # a pair that shares several buckets is compared in the first of them
-            same = every[found] == every[found + apart]
-            found = found[every[found, same.argmax(1)] == keys[found]]
-            waiting.append((found, found + apart))
-        if waiting and (sum(len(x) for x, _ in waiting) >= enough or not len(at)):
-            yield checked(*(np.concatenate(side) for side in zip(*waiting)))
-            waiting, enough = [], min(2 * enough, 1 << 14)  # the first links spare most comparisons
+    new_key = np.append(keys[1:] != keys[:-1], True)
+    ends, kin = np.flatnonzero(new_key) + 1, np.flatnonzero(new_key | np.append(component[1:] != component[:-1], True)) + 1
+    at = np.arange(len(rows))
+    first, last = kin[np.searchsorted(kin, at, "right")], ends[np.searchsorted(ends, at, "right")]
+    before = np.append(0, np.cumsum(last - first))  # pairs of earlier rows
+    for start in range(0, int(before[-1]), TOGETHER):
+        pair = np.arange(start, min(start + TOGETHER, before[-1]))
+        one = np.searchsorted(before, pair, "right") - 1
+        other = first[one] + pair - before[one]
+        meet = (group[one] != group[other]) & (own[one] | (part[one] != part[other]))
+        one, other = one[meet], other[meet]
+        alike = likeness.alike(short[one], short[other]) >= likeness.link
+        one, other = one[alike], other[alike]
+        # a pair that shares several buckets is compared in the first of them
+        same = every[one] == every[other]
+        here = every[one, same.argmax(1)] == bucket[one]
+        if here.any():
+            yield one[here], other[here]
+
+
+def _links_between(rows: pa.RecordBatch, likeness: Likeness, agree: Agree) -> pa.RecordBatch:
+    """The links between components that join all groups of ``rows`` with agreeing members."""
+    component = rows["component"].to_numpy()
+    group = np.unique(component, return_inverse=True)[1]
+    links, enough = [], 256
+    for one, other in _alike_apart(rows, likeness, group):
+        done = 0
+        while done < len(one):  # the first links spare most comparisons
+            x, y = one[done:done + enough], other[done:done + enough]
+            done, enough = done + enough, 2 * enough
+            still = group[x] != group[y]
+            x, y = x[still], y[still]
+            alike = agree(x, y)
+            for i, j in zip(x[alike].tolist(), y[alike].tolist()):
+                if group[i] != group[j]:
+                    links.append((component[i], component[j]))
+                    group[group == group[j]] = group[i]
+    pairs = np.sort(np.array(links, np.int64).reshape(-1, 2), axis=1)
+    return pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,16 +220,6 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]].reshape(len(column), -1)
 
 
-def _best_of_each(near: np.ndarray, alike: np.ndarray, family: np.ndarray) -> np.ndarray:
-    """Of the leaders ``near``, the most similar ones of each family."""
-    if len(near) <= LINKS:
-        return near
-    near = near[np.lexsort((-alike[near], family[near]))]
-    kin = family[near]
-    starts = np.flatnonzero(np.append(True, kin[1:] != kin[:-1]))
-    return near[np.arange(len(near)) - np.repeat(starts, np.diff(np.append(starts, len(near)))) < LINKS]
-
-
 def _emit(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, rows: np.ndarray, likeness: Likeness,
           leaders: bool = True) -> Iterator[pa.RecordBatch]:
     """Links found within runs of equal keys and, if wanted, the leaders of every run."""
@@ -204,7 +240,7 @@ def _emit(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, rows: np.ndarra
         met[later[alike >= reach]] = met[later[alike >= reach] - apart] = True
     for start, size in zip(starts[sizes > FEW].tolist(), sizes[sizes > FEW].tolist()):
         members = sketch[rows[start:start + size]]
-        led, places, family, n = np.empty_like(members), np.empty(size, np.int64), np.arange(size), 1
+        led, places, n = np.empty_like(members), np.empty(size, np.int64), 1
         led[0], places[0] = members[0], start
         for i in range(1, size):
             alike = likeness.alike(led[:n], members[i])
@@ -212,9 +248,7 @@ def _emit(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, rows: np.ndarra
             if len(near):
                 met[start + i] = met[places[near]] = True
             best = near[alike[near] >= likeness.link]
-            if likeness.sure is not None:
-                best = _best_of_each(best, alike, family)
-            elif len(best) > 1:
+            if len(best) > 1:
                 best = best[[alike[best].argmax()]]
             left.extend([start + i] * len(best))
             right.extend(places[best].tolist())
@@ -223,11 +257,6 @@ def _emit(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, rows: np.ndarra
                 leads[start + i] = False
             else:
                 led[n], places[n] = members[i], start + i
-                kin = np.unique(family[best[alike[best] >= likeness.sure]]) if likeness.sure is not None else best[:0]
-                if len(kin):
-                    family[n] = kin[0]
-                    if len(kin) > 1:
-                        family[:n][np.isin(family[:n], kin)] = kin[0]
                 n += 1
     met[left] = met[right] = False  # a pair says as much
     alone = np.flatnonzero(met).tolist()

@@ -4,8 +4,10 @@ import math
 import random
 import time
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from groveprep.llm import decontaminate, licenses, line_dedup, near_duplicates, neighbours, search, toxicity
@@ -47,6 +49,30 @@ def test_no_link_in_a_bucket_is_lost(spark):
     assert neighbours.across_groups(sketches, likeness).count() == 190
 
 
+def test_similar_documents_among_many_that_are_nearly_so(spark):
+    """Versions of one text: most pairs are a little less similar than it takes, so that few links join them."""
+    rng = random.Random(5)
+    base = prose(rng, 300).split()
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(300), 4):
+            words[at] = f"word{i}x{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    weights = near_duplicates._shingle_weights(docs, 5)
+    keys, weight = near_duplicates._weighted(pa.array(texts), weights, 5)
+    shingles = [dict(zip((keys[keys >> np.uint64(44) == i] & np.uint64((1 << 44) - 1)).tolist(), weight[keys >> np.uint64(44) == i].tolist())) for i in range(len(texts))]
+    classes = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        shared = sum(shingles[a][h] for h in shingles[a].keys() & shingles[b].keys())
+        if shared / (sum(shingles[a].values()) + sum(shingles[b].values()) - shared) >= 0.8:
+            classes = [min(classes[a], classes[b]) if c in (classes[a], classes[b]) else c for c in classes]
+    assert 20 < len(set(classes)) < len(texts) - 20
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == classes
+
+
 def test_nine_of_ten_similar_lines_are_found(spark):
     """Pairs of lines just above the threshold, among many others."""
     rng = random.Random(2)
