@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groveprep.llm import neighbours, sieve
-from groveprep.llm.components import connected_components
+from groveprep.llm.components import connected_components, merge_components
 from groveprep.llm.identity import document_key, match
 from groveprep.llm.wordhash import Words, mix, words_of
 from groveprep.runtime import materialize
@@ -62,11 +62,11 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     links = _links(pairs.where("a != b"), lines_met, similarity)
     groups = connected_components(links)
     # what shares a block or key and is still apart
-    apart = (lines_met.join(distinct.select("id", "sketch"), "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-             .select("id", "sketch", "line", F.coalesce("component", "id").alias("component")))
-    more = materialize(neighbours.across_groups(materialize(apart), likeness, lambda a, b: similar(a.to_pylist(), b.to_pylist(), similarity)))
+    apart = materialize(distinct.select("id", "sketch").join(lines_met.select("id"), "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                        .select("id", "sketch", F.coalesce("component", "id").alias("component")))
+    more = materialize(neighbours.across_groups(apart, likeness, lines=lines_met, prepare=lambda lines: _agreement(lines, similarity)))
     if not more.isEmpty():
-        groups = connected_components(groups.toDF("a", "b").union(more))
+        groups = materialize(merge_components(groups, more))
 
     # the group's first occurrence stays; for a line in no group, its own first one
     repeated = (distinct.select("id", "first", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -232,6 +232,36 @@ def _checked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     return both.select("a", "b", "led", F.pandas_udf(alike, "boolean")("line_a", "line_b").alias("alike"))
 
 
+def _agreement(lines: pa.Array, similarity: float) -> neighbours.Agree:
+    """Tells which pairs of ``lines`` are similar.
+
+    An edit changes one character and at most two pairs of neighbouring characters, so lines whose counts of these differ too much need no closer look.
+    """
+    texts = lines.to_pylist()
+    sizes = np.array([len(x) for x in texts])
+    counts = np.zeros((2, len(texts), 128), np.uint8)
+    for i, text in enumerate(texts):
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        counts[0, i] = np.minimum(np.bincount(chars & 127, minlength=128), 255)
+        counts[1, i] = np.minimum(np.bincount((chars[:-1] * 37 + chars[1:]) & 127, minlength=128), 255)
+
+    def agree(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        longest = np.maximum(sizes[one], sizes[other])
+        alike = np.abs(sizes[one] - sizes[other]) <= (1 - similarity) * longest + 1e-9
+        for per_edit, count in zip((1, 2), counts):
+            left = np.flatnonzero(alike)
+            for i in range(0, len(left), 4096):
+                at = left[i:i + 4096]
+                a, b = count[one[at]], count[other[at]]
+                both = np.minimum(a, b)
+                surplus = np.maximum((a - both).sum(1, np.int32), (b - both).sum(1, np.int32))
+                alike[at] = surplus <= per_edit * ((1 - similarity) * longest[at] + 1e-9)
+        left = np.flatnonzero(alike)
+        alike[left] = similar([texts[i] for i in one[left].tolist()], [texts[i] for i in other[left].tolist()], similarity)
+        return alike
+    return agree
+
+
 def similar(left: Iterable[str], right: Iterable[str], least: float) -> np.ndarray:
     """Whether the ``edit_similarity`` of each pair of strings reaches ``least``, for many pairs at once."""
     alike, unsure = [], []
