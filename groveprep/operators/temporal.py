@@ -68,6 +68,8 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
     ``origins`` holds the first midnight of each series (:func:`first_midnights`). It only matters where bins don't divide a day, and is
     looked for in ``df`` if it isn't given; pass it where ``df`` is the result of joins, so that they run once.
 
+    Where bins divide a day, ``df`` may bring their numbers along as ``_bin``, so that rows which it holds together by bin stay where they are.
+
     The aggregation is partial (map-side) before its shuffle, so a series holding a large
     share of all rows does not land whole in one task; after it, a series has at most one
     row per bin, which bounds the per-series window that finds the gaps.
@@ -80,7 +82,7 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
         rows = df.join(broadcast_if_small(first_midnights(df, key, ts) if origins is None else origins), key)
         origin = F.col("_origin")
     order = F.struct(*[F.col(c) for c in order_by])
-    binned = rows.withColumn("_bin", bin_index(ts, every_seconds, origin))
+    binned = rows if origin is None and "_bin" in rows.columns else rows.withColumn("_bin", bin_index(ts, every_seconds, origin))
     group = [key, "_bin"] + (["_origin"] if origin is not None else [])
     aggs = [_aggregate(c, how, order) for c, how in scheme.items() if c != key]
     out = binned.groupBy(*group, *constant).agg(*aggs)

@@ -116,13 +116,23 @@ def with_tree_plots(curated: DataFrame, trees: DataFrame) -> DataFrame:
     return curated.join(broadcast_if_small(trees.select("tree_id", "plot_id")), "tree_id", "left")
 
 
-def join_halfhourly_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
+def join_halfhourly_weather(readings: DataFrame, weather: DataFrame, bin_seconds: int | None = None) -> DataFrame:
     """Left join curated weather on (half-hour, field), the field text read as an integer.
 
     A twice-logged weather record joins twice; no match keeps the reading with null weather.
+
+    With ``bin_seconds``, readings and weather meet by field and bin, and the half-hour is compared there. The result keeps both keys, ``_field_key`` and ``_bin``:
+    whoever groups by them finds the rows of a bin together and needs no second shuffle of all readings.
     """
     w = weather.withColumnRenamed("datetime", "_wtime").withColumnRenamed("field_id", "_wfield")
     keyed = readings.withColumn("_field_key", integer_of_text("field_id"))
+    if bin_seconds is not None:
+        w = w.select("*", bin_index("_wtime", bin_seconds).alias("_wbin")).withColumn("_wfield", F.col("_wfield").cast(keyed.schema["_field_key"].dataType))
+        keyed = keyed.withColumn("_bin", bin_index("datetime", bin_seconds))
+        # the half-hour is no key of the join, or it would deal the rows of a bin to many places
+        cond = ((keyed["_bin"] == w["_wbin"]) & (keyed["_field_key"] == w["_wfield"])
+                & (keyed["datetime"] >= w["_wtime"]) & (keyed["datetime"] <= w["_wtime"]))
+        return keyed.join(w, cond, "left").drop("_wtime", "_wfield", "_wbin")
     # SQL equality written as a null-safe match guarded on the reading side: no not-null filter
     # is inferred for the weather side, so its parsed time is computed once, not twice
     cond = (keyed["datetime"].eqNullSafe(w["_wtime"]) & keyed["_field_key"].eqNullSafe(w["_wfield"])
@@ -168,8 +178,9 @@ def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
     if unknown := set(changed) - {*PROBE_CHANNELS, *WEATHER_MEASURES}:
         raise ValueError(f"not a channel or weather measure: {sorted(unknown)}")
     seconds = interval_seconds(sample_rate)
-    origins = None if SECONDS_PER_DAY % seconds == 0 else first_midnights(curated, "tree_id", "datetime")
-    readings = join_halfhourly_weather(curated, weather)
+    even = SECONDS_PER_DAY % seconds == 0
+    origins = None if even else first_midnights(curated, "tree_id", "datetime")
+    readings = join_halfhourly_weather(curated, weather, seconds if even else None)
     scheme = {"date": "max"}
     scheme.update({c: "mean" for c in (*PROBE_CHANNELS, *WEATHER_MEASURES[:-1])})
     scheme["precipitation"] = "sum"
@@ -178,6 +189,8 @@ def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
     order = ["datetime", "raw_datetime", "id"]
     if CLAIM in curated.columns:
         scheme["treatment"], constant, order = "last", constant[1:], [*order, CLAIM]
+    if even:
+        constant = (*constant, "_field_key")
     binned = resample(readings, "tree_id", "datetime", seconds, scheme, order_by=order, dense=dense, constant=constant, origins=origins)
     # the day tells bins with readings from the empty ones, which have no plot either
     plot = F.when(F.col("date").isNotNull(), F.col("plot_id")).alias("plot_id")
