@@ -89,21 +89,26 @@ def resample(df: DataFrame, key: str, ts: str, every_seconds: int, scheme: Mappi
     sum_cols = [c for c, how in scheme.items() if how in ("sum", "count") and c != key]
     value_cols = [c for c in scheme if c not in (key, ts)]
     if dense:
-        # one pass: each bin row also emits the empty bins up to the next non-empty one;
-        # only the bin's own row keeps its values
-        w = Window.partitionBy(key).orderBy("_bin")
-        # never before the bin itself, where a series has several rows for one
-        nxt = F.greatest(F.coalesce(F.lead("_bin").over(w) - 1, F.col("_bin")), F.col("_bin"))
-        out = (out.withColumn("_last", nxt)
-               .withColumn("_own", F.col("_bin"))
-               .withColumn("_bin", F.explode(F.sequence(F.col("_bin"), F.col("_last")))))
-        own = F.col("_bin") == F.col("_own")
-        out = out.withColumns({c: F.when(own, F.col(c)) for c in (*constant, *value_cols)})
+        out = with_empty_bins(out, key, (*constant, *value_cols))
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in sum_cols})
     start = bin_start(F.col("_bin"), every_seconds, origin)
     return out.select(key, start.alias(ts), *constant, *value_cols)
 
 
+def with_empty_bins(bins: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """``bins`` and, for each series ``key``, a row for every number ``_bin`` missing between its first and last one; ``values`` are null there."""
+    # one pass: each bin row also emits the empty bins up to the next non-empty one;
+    # only the bin's own row keeps its values
+    w = Window.partitionBy(key).orderBy("_bin")
+    # never before the bin itself, where a series has several rows for one
+    nxt = F.greatest(F.coalesce(F.lead("_bin").over(w) - 1, F.col("_bin")), F.col("_bin"))
+    out = (bins.withColumn("_last", nxt)
+           .withColumn("_own", F.col("_bin"))
+           .withColumn("_bin", F.explode(F.sequence(F.col("_bin"), F.col("_last")))))
+    own = F.col("_bin") == F.col("_own")
+    return out.withColumns({c: F.when(own, F.col(c)) for c in values})
+
+
 def label_span(df: DataFrame, time_col: str, label_col: str) -> DataFrame:
     """One row: first and last time carrying a non-null label (both null when there is none)."""
     return df.where(F.col(label_col).isNotNull()).agg(

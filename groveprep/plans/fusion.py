@@ -14,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groveprep.functions.keys import composite_key, integer_of_text, integer_text, last_token, value_by_rule
 from groveprep.functions.timestamps import (
     anchor_at,
     bin_index,
+    bin_start,
     from_epoch_micros,
     calendar_parts,
     cutoff_instant,
@@ -40,7 +41,7 @@ from groveprep.operators.clean import (
 from groveprep.operators.quality import duplicate_keys, enforce_empty
 from groveprep.operators.enrich import broadcast_if_small
 from groveprep.operators.ml import apply_minmax, apply_ordinal, fit_minmax, rank_in_order, time_index
-from groveprep.operators.temporal import SECONDS_PER_DAY, AggSpec, first_midnights, resample, trim_to_label_span
+from groveprep.operators.temporal import SECONDS_PER_DAY, AggSpec, first_midnights, resample, trim_to_label_span, with_empty_bins
 from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
 from groveprep.runtime import materialize
 from groveprep.sources.tables import PROBE_CHANNELS
@@ -173,14 +174,14 @@ def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
     so the last one in time order is the latest. That keeps the aggregation hash-based. Where
     several feeds describe the trees, a bin takes the last treatment stated in it instead.
     ``scheme`` changes how channels and weather measures are aggregated, e.g. ``{"radiation": "max"}``.
+
+    Means and sums over bins that divide a day need no join of all readings with the weather, see :func:`summed_bins`.
     """
     changed = dict(scheme or {})
     if unknown := set(changed) - {*PROBE_CHANNELS, *WEATHER_MEASURES}:
         raise ValueError(f"not a channel or weather measure: {sorted(unknown)}")
     seconds = interval_seconds(sample_rate)
     even = SECONDS_PER_DAY % seconds == 0
-    origins = None if even else first_midnights(curated, "tree_id", "datetime")
-    readings = join_halfhourly_weather(curated, weather, seconds if even else None)
     scheme = {"date": "max"}
     scheme.update({c: "mean" for c in (*PROBE_CHANNELS, *WEATHER_MEASURES[:-1])})
     scheme["precipitation"] = "sum"
@@ -189,14 +190,63 @@ def subdaily_bins(curated: DataFrame, trees: DataFrame, weather: DataFrame,
     order = ["datetime", "raw_datetime", "id"]
     if CLAIM in curated.columns:
         scheme["treatment"], constant, order = "last", constant[1:], [*order, CLAIM]
+    elif even and all(scheme[c] in ("mean", "sum") for c in (*PROBE_CHANNELS, *WEATHER_MEASURES)):
+        return _with_bin_plots(summed_bins(curated, weather, seconds, scheme, dense), trees)
+    origins = None if even else first_midnights(curated, "tree_id", "datetime")
+    readings = join_halfhourly_weather(curated, weather, seconds if even else None)
     if even:
         constant = (*constant, "_field_key")
     binned = resample(readings, "tree_id", "datetime", seconds, scheme, order_by=order, dense=dense, constant=constant, origins=origins)
+    return _with_bin_plots(binned, trees)
+
+
+def _with_bin_plots(binned: DataFrame, trees: DataFrame) -> DataFrame:
     # the day tells bins with readings from the empty ones, which have no plot either
     plot = F.when(F.col("date").isNotNull(), F.col("plot_id")).alias("plot_id")
     return with_tree_plots(binned, trees).select(*[plot if c == "plot_id" else c for c in BIN_COLUMNS])
 
 
+def summed_bins(curated: DataFrame, weather: DataFrame, seconds: int, scheme: Mapping[str, str], dense: bool) -> DataFrame:
+    """Readings joined to half-hourly weather and resampled per tree, where ``scheme`` takes means and sums only and bins divide a day.
+
+    Readings are summed per tree and bin before they meet the weather, so bins are shuffled instead of readings. Each bin counts its readings by
+    half-hour, which says how much the weather of each half-hour weighs. Readings of a half-hour that was logged several times count as often.
+    """
+    slots = -(-seconds // HALF_HOUR_SECONDS)  # half-hours that a bin can hold
+    half_hour = bin_index("datetime", HALF_HOUR_SECONDS)
+    # weather between two half-hours meets no reading
+    on_grid = F.col("datetime") == round_to_step("datetime", HALF_HOUR_SECONDS)
+    logged = weather.select(F.col("field_id").cast("long").alias("_field_key"), F.when(on_grid, half_hour).alias("_half_hour"),
+                            bin_index("datetime", seconds).alias("_bin"), *WEATHER_MEASURES)
+    repeated = logged.groupBy("_field_key", "_half_hour").agg(F.count(F.lit(1)).alias("_times")).where("_times > 1")
+
+    readings = (curated.withColumns({"_field_key": integer_of_text("field_id"), "_half_hour": half_hour, "_bin": bin_index("datetime", seconds)})
+                .join(broadcast_if_small(materialize(repeated)), ["_field_key", "_half_hour"], "left"))
+    key = ["tree_id", "_bin", "treatment", "field_id", "_field_key"]
+    slot = F.pmod("_half_hour", F.lit(slots))
+    times = F.coalesce("_times", F.lit(1))
+    summed = readings.groupBy(*key).agg(
+        F.max("date").alias("date"), F.array(*[F.count_if(slot == i) for i in range(slots)]).alias("_seen"), *_weighted(PROBE_CHANNELS, scheme, times))
+
+    seen = F.get("_seen", slot.cast("int"))
+    out = summed.join(logged, ["_field_key", "_bin"], "left").groupBy(*key).agg(
+        *[F.max(c).alias(c) for c in ("date", *PROBE_CHANNELS)], *_weighted(WEATHER_MEASURES, scheme, F.when(seen > 0, seen)))
+    measures = (*PROBE_CHANNELS, *WEATHER_MEASURES)
+    if dense:
+        out = with_empty_bins(out, "tree_id", ("treatment", "field_id", "date", *measures))
+    out = out.withColumns({c: F.coalesce(c, F.lit(0.0)) for c in measures if scheme[c] == "sum"})
+    return out.select("tree_id", bin_start(F.col("_bin"), seconds).alias("datetime"), "treatment", "field_id", "date", *measures)
+
+
+def _weighted(cols: Sequence[str], scheme: Mapping[str, str], weight: Column) -> list[Column]:
+    """The sum or mean of each column, whichever ``scheme`` says, with rows counting ``weight`` times."""
+    out = []
+    for c in cols:
+        total = F.sum(F.col(c) * weight)
+        out.append((total if scheme[c] == "sum" else F.try_divide(total, F.sum(F.when(F.col(c).isNotNull(), weight)))).alias(c))
+    return out
+
+
 def attach_irrigation(df: DataFrame, irrigation: DataFrame) -> DataFrame:
     """Left join irrigation on (day, plot, treatment, field) compared as integers; 0 when none.
 
