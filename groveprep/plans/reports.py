@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groveprep.functions.keys import integer_of_text
 from groveprep.functions.timestamps import to_calendar_date
 from groveprep.operators.clean import nan_to_null
 from groveprep.plans.fusion import LABEL, LABEL_FLOOR, curate_probe_feed
 from groveprep.sources.tables import PROBE_CHANNELS
 
+# Readings whose half-hours one task sums up at a time, at about 500 bytes each.
+READINGS_PER_TASK = 500_000
+
 
 def label_fates(tree_swp: DataFrame, curated: DataFrame, floor: float = LABEL_FLOOR) -> DataFrame:
     """Each distinct label with the number of rows it stands for and why the daily training set can or can't use it.
@@ -31,19 +35,22 @@ def feeds_agreement(readings: DataFrame, export: DataFrame) -> DataFrame:
     on how many shared days an export states another treatment.
 
     Both feeds are appended and reduced to one row per tree and half-hour in the same aggregation, so that a
-    half-hour of either feed alone needs no outer join.
+    half-hour of either feed alone needs no outer join. Few readings share a half-hour, so sums in the tasks that read them would save nothing and
+    fill their memory. The readings are brought together first, in as many tasks as their number asks for.
     """
+    tasks = (readings.count() + export.count()) // READINGS_PER_TASK + 1
     both = (curate_probe_feed(readings).withColumn("_export", F.lit(False))
             .unionByName(curate_probe_feed(export, drop_invalid=False).withColumn("_export", F.lit(True))))
     own, other = ~F.col("_export"), F.col("_export")
-    slots = both.groupBy("tree_id", "datetime").agg(
+    slots = both.select("tree_id", "datetime", "_export", *PROBE_CHANNELS).repartition(tasks, "tree_id", "datetime").groupBy("tree_id", "datetime").agg(
         F.count_if(own).alias("_own"), F.count_if(other).alias("_other"),
         *[F.avg(F.when(side, F.col(c))).alias(f"{name}_{c}") for c in PROBE_CHANNELS for name, side in (("_own", own), ("_other", other))])
     shared = (F.col("_own") > 0) & (F.col("_other") > 0)
     apart = [F.avg(F.abs(F.col(f"_own_{c}") - F.col(f"_other_{c}"))).alias(c.replace("vmc", "diff")) for c in PROBE_CHANNELS]
     trees = slots.groupBy("tree_id").agg(F.sum("_own").alias("n_feed"), F.sum("_other").alias("n_export"), F.count_if(shared).alias("n_shared"), *apart)
     # the database feed's treatment is one per tree: an export names another one if its least or greatest differs
-    stated = both.groupBy("tree_id", "date").agg(
+    # numbers instead of text, whose greatest value takes a sort of all readings
+    stated = both.withColumn("treatment", integer_of_text("treatment")).groupBy("tree_id", "date").agg(
         F.max(F.when(own, F.col("treatment"))).alias("_own"), F.min(F.when(other, F.col("treatment"))).alias("_least"),
         F.max(F.when(other, F.col("treatment"))).alias("_most"))
     differs = (F.col("_least") != F.col("_own")) | (F.col("_most") != F.col("_own"))

@@ -1,11 +1,12 @@
 """Two probe feeds for one tree, late readings, separate outputs and pruned scans; small readings are made up for the tests."""
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from groveprep.jobs import fusion as jobs
-from groveprep.plans import fusion
+from groveprep.plans import fusion, reports
 from groveprep.sources import read_tables
 from groveprep.sources.tables import SCHEMAS
 from groveprep.streaming import probe_feed
@@ -62,3 +63,15 @@ def test_pruning_by_label_dates_changes_nothing(spark, sf001, monkeypatch):
     whole = fusion.daily_pipeline(tables, "2009-08").splits
     rounded = lambda df: sorted(str([round(x, 9) if isinstance(x, float) else x for x in r]) for r in df.collect())
     assert rounded(got) == rounded(whole)
+
+
+def test_feeds_are_compared_in_tasks_of_bounded_size(spark, capsys, monkeypatch):
+    tables, export, _ = _tables(spark)
+    monkeypatch.setattr(reports, "READINGS_PER_TASK", 2)
+    found = reports.feeds_agreement(tables["vol_water_content"], export)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(tree_id#\d+, datetime#\d+, 4\), REPARTITION_BY_NUM", plan)
+    assert "SortAggregate" not in plan  # it would sort all readings
+    row = found.first()
+    assert (row.n_feed, row.n_export, row.n_shared, row.diff_10, row.n_treatment_days) == (3, 4, 0, None, 1)
