@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from groveprep.llm import decontaminate, language, licenses, line_dedup, mixing, near_duplicates, search, toxicity, url_filter
+from groveprep.llm import components, decontaminate, language, licenses, line_dedup, mixing, near_duplicates, search, toxicity, url_filter
 from groveprep.llm.components import connected_components
 from groveprep.llm.license_texts import WORDINGS
+from groveprep.runtime import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -65,6 +66,29 @@ def test_components(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 160)}}
 
 
+def test_rounds_over_a_small_graph_take_few_tasks(spark, monkeypatch):
+    stored = []
+
+    def recorded(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(components, "materialize", recorded)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    links = spark.createDataFrame([(i, i + 1) for i in range(30) if i % 10 != 9], "x long, y long")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        few = {tuple(r) for r in connected_components(links).collect()}
+        assert len(stored) > 2 and all(df.rdd.getNumPartitions() == 2 for df in stored[1:])
+        monkeypatch.setattr(components, "SMALL", 0)
+        assert {tuple(r) for r in connected_components(links).collect()} == few == {(i, i // 10 * 10) for i in range(30)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_line_dedup(spark):
     rng = random.Random(4)
     line, other, third = prose(rng, 300), prose(rng, 30), prose(rng, 25)
