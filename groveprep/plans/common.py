@@ -54,14 +54,14 @@ def encode(df: DataFrame, cols: Sequence[str], order_by: Sequence[str]) -> tuple
 
 
 def split_and_scale(df: DataFrame, time_col: str, label_col: str, cutoff: str,
-                    scaled_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+                    scaled_cols: Sequence[str], stored: bool = False) -> tuple[DataFrame, DataFrame]:
     """Time split with half-month label masking, then min-max scaling fitted on train only.
 
-    The split table is checkpointed because it feeds both the scaler fit and its application;
-    the scaler itself is one small aggregate over it, evaluated once as a scalar subquery.
+    The split table is checkpointed because it feeds both the scaler fit and its application, unless ``df`` is ``stored``
+    already: then splitting it again costs less than writing its later rows twice. The scaler itself is one small aggregate over it, evaluated once as a scalar subquery.
     """
     split = half_month_label_mask(time_split(df, time_col, cutoff), time_col, label_col)
-    split = materialize(split)
+    split = split if stored else materialize(split)
     scaler = fit_minmax(split.where(F.col("split") == "train"), scaled_cols)
     return apply_minmax(split, scaler, scaled_cols), scaler
 

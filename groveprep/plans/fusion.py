@@ -43,7 +43,7 @@ from groveprep.operators.enrich import broadcast_if_small
 from groveprep.operators.ml import apply_minmax, apply_ordinal, fit_minmax, rank_in_order, time_index
 from groveprep.operators.temporal import SECONDS_PER_DAY, AggSpec, first_midnights, resample, trim_to_label_span, with_empty_bins
 from groveprep.plans.common import TrainingSet, encode, holdout_split_and_scale, split_and_scale
-from groveprep.runtime import materialize
+from groveprep.runtime import materialize, store
 from groveprep.sources.tables import PROBE_CHANNELS
 
 HALF_HOUR_SECONDS = 1800
@@ -259,7 +259,7 @@ def attach_irrigation(df: DataFrame, irrigation: DataFrame) -> DataFrame:
              .withColumn("_treat_key", integer_of_text("treatment").cast("int")))
     cond = ((keyed["date"] == irr["_idate"]) & (keyed["plot_id"] == irr["_iplot"])
             & (keyed["_field_key"] == irr["_ifield"]) & (keyed["_treat_key"] == irr["_itreat"]))
-    joined = keyed.join(irr, cond, "left")
+    joined = keyed.join(broadcast_if_small(irr), cond, "left")
     return (joined.withColumn("irr_mm", F.coalesce(F.col("irr_mm"), F.lit(0.0)))
             .select(*df.columns, "irr_mm"))
 
@@ -293,7 +293,7 @@ def subdaily_features(bins: DataFrame, irrigation: DataFrame, tree_swp: DataFram
                       masked_flag: str | None = None) -> DataFrame:
     """Bins with the day's irrigation and noon labels; bins without weather are removed."""
     with_irr = attach_irrigation(bins, irrigation)
-    labelled = with_irr.join(noon_labels(tree_swp), ["datetime", "tree_id", "treatment"], "left")
+    labelled = with_irr.join(broadcast_if_small(noon_labels(tree_swp)), ["datetime", "tree_id", "treatment"], "left")
     kept = drop_null_rows(labelled.select(*BIN_COLUMNS, "irr_mm", LABEL), ["avg_temp", "avg_humidity"])
     return mask_below(kept, LABEL, LABEL_FLOOR, masked_flag)
 
@@ -302,9 +302,9 @@ def prepare(features: DataFrame, time_col: str = "date", window_size: str = "120
             hourly: bool = False, stored: bool = False) -> DataFrame:
     """Trim to ``[first label - window, last label]`` (global bounds), add calendar columns and the series id.
 
-    The features are checkpointed first, unless they are ``stored`` already: they feed both the bounds and the kept rows.
+    The features are written first, unless they are ``stored`` already: they feed both the bounds and the kept rows.
     """
-    trimmed = trim_to_label_span(features if stored else materialize(features), time_col, LABEL, interval_seconds(window_size))
+    trimmed = trim_to_label_span(features if stored else store(features), time_col, LABEL, interval_seconds(window_size))
     parts = calendar_parts(time_col, ("month", "year", "hour") if hourly else ("month", "year"))
     out = trimmed.withColumns(parts)
     return out.withColumn(SERIES, composite_key(["tree_id", "year"]))
@@ -319,15 +319,15 @@ def training_set(prepared: DataFrame, time_col: str = "date", cutoff: str = "201
     with half-month label masks). With ``held_out_field`` the split is by field instead: the
     other fields train, the held-out field's series are halved into val and test.
     """
-    # checkpoint after the time index: it feeds the dictionary fit, the codes and the split
-    indexed = materialize(time_index(prepared, SERIES, [time_col, LABEL, "irr_mm"]))
+    # written after the time index: it feeds the dictionary fit, the codes and the split
+    indexed = store(time_index(prepared, SERIES, [time_col, LABEL, "irr_mm"]))
     if held_out_field is not None:
         # codes are taken before the split in both modes; series ids stay text for the hold-out order
         splits, scaler = holdout_split_and_scale(indexed, SERIES, "field_id", held_out_field, scaled)
         coded, dictionary = encode(splits, encoded, ["tree_id", time_col])
         return TrainingSet(coded, scaler, dictionary, SERIES, time_col)
     coded, dictionary = encode(indexed, encoded, ["tree_id", time_col])
-    splits, scaler = split_and_scale(coded, time_col, LABEL, cutoff, scaled)
+    splits, scaler = split_and_scale(coded, time_col, LABEL, cutoff, scaled, stored=True)
     return TrainingSet(splits, scaler, dictionary, SERIES, time_col)
 
 

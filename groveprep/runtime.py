@@ -44,3 +44,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as Parquet in the shared checkpoint folder, and read it back.
+
+    For tables with about as many rows as the data has bins or days: columns take a fraction of the space that :func:`materialize` needs for whole rows,
+    and readers take only the columns they use. Partitions and their order aren't kept.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groveprep.plans import fusion
-from groveprep.sources.tables import PROBE_CHANNELS
+from groveprep.sources.tables import PROBE_CHANNELS, SCHEMAS
 
 
 def test_readings_are_shuffled_once(spark, capsys):
@@ -73,3 +73,22 @@ def test_readings_are_summed_before_they_are_shuffled(spark, capsys):
     plan = capsys.readouterr().out.splitlines()
     first = max(i for i, line in enumerate(plan) if re.search(r"Exchange hashpartitioning\(tree_id", line))
     assert "partial_sum" in plan[first + 1]
+
+
+def test_bins_stay_where_they_are_for_irrigation_and_labels(spark, capsys):
+    # one bin, gift and label made up for the test
+    noon = datetime(2010, 1, 1, 12)
+    kinds = {"tree_id": "string", "datetime": "timestamp_ntz", "treatment": "string", "field_id": "string", "date": "date", "plot_id": "long"}
+    bins = spark.createDataFrame([("1_1_0", noon, "3", "0", noon.date(), 7, *[1.0] * 11)], ", ".join(f"{c} {kinds.get(c, 'double')}" for c in fusion.BIN_COLUMNS))
+    irrigation = spark.createDataFrame([(noon.date(), 7, 0, 3, 2.5)], SCHEMAS["irrigation"])
+    labels = spark.createDataFrame([(noon, "1_1_0", -1.5, 3)], SCHEMAS["tree_swp"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features = fusion.subdaily_features(bins, irrigation, labels)
+        features.explain()
+        found = features.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert [(r.irr_mm, r.avg_swp) for r in found] == [(2.5, -1.5)]
