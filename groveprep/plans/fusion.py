@@ -463,9 +463,9 @@ def label_sequences(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", st
     seconds = interval_seconds(sample_rate)
     feed = near_labels(tables["vol_water_content"], tables["tree_swp"], f"{steps * seconds // 3600}h")
     bins = subdaily_bins(curate_probe_feed(feed, keep_order_columns=True), tables["trees"], curate_halfhourly_weather(tables["halfhourly_meteo"]), sample_rate, dense=False)
-    kept = materialize(drop_null_rows(attach_irrigation(bins, irrigation_totals(tables["irrigation"])), ["avg_temp", "avg_humidity"]))
+    kept = store(drop_null_rows(attach_irrigation(bins, irrigation_totals(tables["irrigation"])), ["avg_temp", "avg_humidity"]))
     usable = noon_labels(tables["tree_swp"]).where((F.col(LABEL) >= LABEL_FLOOR) & ~F.isnan(LABEL))
-    labels = kept.select("tree_id", "datetime", "treatment").join(usable, ["tree_id", "datetime", "treatment"]).distinct()
+    labels = kept.select("tree_id", "datetime", "treatment").join(broadcast_if_small(usable), ["tree_id", "datetime", "treatment"]).distinct()
 
     key = ["tree_id", "datetime", "treatment", LABEL]
     ago = labels.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
@@ -475,7 +475,7 @@ def label_sequences(tables: Mapping[str, DataFrame], cutoff: str = "2010-07", st
         F.sort_array(F.collect_list(F.struct("_step", *SEQUENCE_MEASURES))).alias("_past"))
     late = F.when(F.dayofmonth("datetime") <= 14, "val").otherwise("test")
     split = F.when(F.col("datetime") <= cutoff_instant(cutoff), "train").otherwise(late)
-    rows = materialize(rows.select(split.alias("split"), *key, *[F.col("_past")[c].alias(c) for c in SEQUENCE_MEASURES]))
+    rows = store(rows.select(split.alias("split"), *key, *[F.col("_past")[c].alias(c) for c in SEQUENCE_MEASURES]))
     scaler = fit_minmax(rows.where("split = 'train'"), [LABEL], SEQUENCE_MEASURES)
     return apply_minmax(rows, scaler, [LABEL], SEQUENCE_MEASURES), scaler
 
